@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from spyhop.entities.linked import trade_entities
 from spyhop.entities.population import Population
-from spyhop.entities.transactions import day_number, observed_trades
+from spyhop.entities.transactions import observed_trades
 from spyhop.features.definitions import Feature, choose
 from spyhop.features.encoding import filled_matrix
+from spyhop.features.primitives import MAX, MEAN, NUM_UNIQUE, SUM
 from spyhop.features.synthesis import synthesize
-from spyhop.functions.numbers import or_zero, ratio
 
 # Every aggregate of the single trades, and a short list that leads most models.
 TRADE_FEATURES = (
@@ -29,10 +29,8 @@ TRADE_FEATURES = (
 )
 LEADING_FEATURES = ("age", "trade_count", "sum_amount", "sum_fee", "max_amount")
 
-ACTIVITY_FEATURES = ("trade_count", "active_days", "sum_fee", "mean_amount", "max_amount")
-SUBTOTAL_SCHEMA = (
-    "trades bigint, fees decimal(34,2), amounts decimal(34,2), amount_count bigint, "
-    "top_amount decimal(14,2)"
+ACTIVITY_SCHEMA = (
+    "trade_count bigint, active_days bigint, sum_fee double, mean_amount double, max_amount double"
 )
 
 
@@ -54,59 +52,44 @@ def trade_profiles(
     return filled_matrix(entities, "users", features, keep)
 
 
-def trade_subtotals() -> list[Column]:
-    """Aggregates of trades that can be added up further; see ``SUBTOTAL_SCHEMA``."""
-    return [
-        F.count("*").alias("trades"),
-        F.sum("fee").alias("fees"),
-        F.sum("amount").alias("amounts"),
-        F.count("amount").alias("amount_count"),
-        F.max("amount").alias("top_amount"),
-    ]
-
+def activity_features(days: int) -> list[Column]:
+    """The columns of ``ACTIVITY_SCHEMA``, as aggregates of a user's trades in their first ``days``.
 
-def merged_subtotals() -> list[Column]:
-    """Aggregates that turn several rows of subtotals into one."""
-    sums = [F.sum(name).alias(name) for name in ("trades", "fees", "amounts", "amount_count")]
-    return [*sums, F.max("top_amount").alias("top_amount")]
+    Active days are counted as bits, one per calendar day since signup, so that all five figures
+    come from a single ``groupBy`` without a distinct count.
+    """
+    inside = f"ts < signup_ts + INTERVAL {days:d} DAYS"
+    day = "datediff(date(ts), date(signup_ts))"
+    words = [f"if({inside} AND {day} DIV 64 = {n}, {day} % 64, NULL)" for n in range(days // 64 + 1)]
+    fee, amount = f"if({inside}, fee, NULL)", f"if({inside}, amount, NULL)"
 
+    def figure(template: str, value: str) -> Column:
+        return F.expr(f"coalesce({template.replace('{x}', value)}, 0)")
 
-def activity_features() -> list[Column]:
-    """The ``ACTIVITY_FEATURES``, as aggregates over one row of subtotals per active day."""
     return [
-        F.sum("trades").alias("trade_count"),
-        F.count("*").alias("active_days"),
-        or_zero(F.sum("fees")).cast("double").alias("sum_fee"),
-        ratio(F.sum("amounts").cast("double"), F.sum("amount_count")).alias("mean_amount"),
-        or_zero(F.max("top_amount")).cast("double").alias("max_amount"),
+        F.expr(f"count_if({inside}) AS trade_count"),
+        sum(figure(NUM_UNIQUE.small_code_sql, word) for word in words).alias("active_days"),
+        figure(SUM.sql, fee).alias("sum_fee"),
+        figure(MEAN.sql, amount).alias("mean_amount"),
+        figure(MAX.sql, amount).alias("max_amount"),
     ]
 
 
 def activity_by_window_length(population: Population, trades: DataFrame, weeks: int) -> DataFrame:
     """Every user's activity over their first 1 to ``weeks`` weeks, one row per ``window_weeks``.
 
-    Trades are read once, for the longest window. Only their daily subtotals are repeated for the
-    windows that hold them.
+    Trades are read once, for the longest window, and no trade is repeated for the others.
     """
-    longest = replace(population, observed_days=7 * weeks)
-    subtotals = (
-        observed_trades(longest, trades)
-        .groupBy(
-            "user_id",
-            F.col("ts").cast("date").alias("day"),
-            (F.floor(day_number() / 7) + 1).cast("int").alias("week"),
-        )
-        .agg(*trade_subtotals())
-    )
+    windows = F.array(*[F.struct(*activity_features(7 * week)) for week in range(1, weeks + 1)])
     activity = (
-        subtotals.repartition("user_id")
-        .withColumn("window_weeks", F.explode(F.sequence("week", F.lit(weeks))))
-        .groupBy("user_id", "window_weeks", "day")
-        .agg(*merged_subtotals())
-        .groupBy("user_id", "window_weeks")
-        .agg(*activity_features())
+        observed_trades(replace(population, observed_days=7 * weeks), trades)
+        .groupBy("user_id")
+        .agg(windows.alias("windows"))
     )
-    windows = population.users.select(
-        "user_id", F.explode(F.sequence(F.lit(1), F.lit(weeks))).alias("window_weeks")
+    return (
+        population.users.join(activity, "user_id", "left")
+        .withColumn("window_weeks", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
+        .withColumn("window", F.element_at("windows", F.col("window_weeks")))
+        .select("user_id", "window_weeks", "window.*")
+        .fillna(0)
     )
-    return windows.join(activity, ["user_id", "window_weeks"], "left").fillna(0, ACTIVITY_FEATURES)

@@ -12,6 +12,7 @@ from spyhop.entities.labels import WHALE_NAMES
 from spyhop.functions.numbers import or_zero
 from spyhop.operators.skew import broadcast_if_small
 from spyhop.periods import RollingCalendar
+from spyhop.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.5
 
@@ -99,7 +100,7 @@ def nudge_decisions(
 ) -> DataFrame:
     """Apply each group's most profitable threshold to all its ``scores``, labelled or not."""
     best = most_profitable(threshold_outcomes(cases, by), by, nudge)
-    thresholds = broadcast_if_small(best.select(*by, "threshold", "profitable"))
+    thresholds = broadcast_if_small(materialize(best.select(*by, "threshold", "profitable")))
     score, threshold = F.col("score"), or_zero("threshold")
     return scores.join(thresholds, list(by), "left").select(
         *scores.columns,

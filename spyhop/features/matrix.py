@@ -1,6 +1,6 @@
 """Compute feature definitions as a matrix with one row per row of the target entity.
 
-All aggregates over one descendant table share one ``groupBy`` and one join, and all copies from
+All aggregates over one descendant table share one or two ``groupBy`` steps, and all copies from
 one parent share one join. Shuffles therefore grow with the links used, not with the features.
 """
 
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +26,11 @@ from spyhop.features.definitions import (
 from spyhop.features.schema import EntitySet, Kind, Link
 from spyhop.functions.quoting import identifier, literal
 from spyhop.operators.reshape import decimals_as_doubles
-from spyhop.operators.skew import broadcast_if_small, find_hot_keys
+from spyhop.operators.skew import broadcast_if_small, find_hot_keys, join_parents, look_up_parents
 from spyhop.scratch import materialize
 
 _PARENT = "_parent_key"
+_MAX_REPEATED_BUFFERS = 20
 
 
 def feature_matrix(
@@ -57,31 +59,12 @@ def _with_features(
     repeated = [n for n, count in Counter(names_of(features)).items() if count > 1]
     if repeated:
         raise ValueError(f"several features of {name} are named {', '.join(repeated)}")
-
-    by_path, by_link = defaultdict(list), defaultdict(list)
-    joined = {}
-    for feature in dict.fromkeys(map(_beneath_row_steps, features)):
-        if isinstance(feature, Aggregated):
-            by_path[feature.path].append(feature)
-        elif isinstance(feature, Inherited):
-            by_link[feature.link].append(feature)
-
-    def attach(rows: DataFrame, other: DataFrame, column: str, group: list[Feature]) -> DataFrame:
-        joined.update({feature: f"_joined_{len(joined) + i}" for i, feature in enumerate(group)})
-        return rows.join(other.toDF(column, *map(joined.get, group)), column, "left")
-
-    entity = entities[name]
-    rows = entity.rows
-    for path, group in by_path.items():
-        rows = attach(rows, _aggregates(entities, path, group), entity.key[0], group)
-    for link, group in by_link.items():
-        rows = attach(rows, _parent_features(entities, link, group), link.column, group)
-
-    stored_types = dict(entity.rows.dtypes)
+    rows, joined = _join_relatives(entities, name, features)
+    stored_types = dict(entities[name].rows.dtypes)
 
     def sql(feature: Feature) -> str:
         match feature:
-            case Stored() if stored_types[feature.column] in ("double", "float"):
+            case Stored() if stored_types.get(feature.column) in ("double", "float"):
                 column = identifier(feature.column)
                 return f"if(abs({column}) < double('inf'), {column}, NULL)"
             case Stored():
@@ -100,6 +83,47 @@ def _with_features(
     )
 
 
+def _join_relatives(
+    entities: EntitySet, name: str, features: Sequence[Feature]
+) -> tuple[DataFrame, dict[Feature, str]]:
+    """The entity's rows with all that the features need from other tables, and its columns."""
+    by_path, by_link, columns = defaultdict(list), defaultdict(list), {}
+    for position, feature in enumerate(dict.fromkeys(map(_beneath_row_steps, features))):
+        columns[feature] = f"_joined_{position}"
+        if isinstance(feature, Aggregated):
+            by_path[feature.path].append(feature)
+        elif isinstance(feature, Inherited):
+            by_link[feature.link].append(feature)
+
+    entity = entities[name]
+    rows = entity.rows
+    for path, on_path in by_path.items():
+        for group in _aggregation_groups(on_path):
+            summary = _aggregates(entities, path, group).toDF(*entity.key, *map(columns.get, group))
+            rows = rows.join(summary, entity.key[0], "left")
+    for link, group in sorted(by_link.items(), key=lambda i: i[0].column not in entity.hot_parents):
+        parents = _parent_features(entities, link, group).toDF(link.column, *map(columns.get, group))
+        rows = look_up_parents(rows, parents, link.column, entity.hot_parents.get(link.column, ()))
+    return rows, columns
+
+
+def _aggregation_groups(features: list[Aggregated]) -> list[list[Aggregated]]:
+    """All aggregates of a path together, unless distinct counts would make that too wide.
+
+    Beside a distinct count, Spark keeps the buffers of all other aggregates once per distinct
+    value instead of once per parent. With many of them, a second, narrow pass is cheaper.
+    """
+    distinct = [feature for feature in features if "DISTINCT" in _template(feature).upper()]
+    others = [feature for feature in features if feature not in distinct]
+    return [others, distinct] if len(others) * len(distinct) > _MAX_REPEATED_BUFFERS else [features]
+
+
+def _template(feature: Aggregated) -> str:
+    primitive = feature.primitive
+    cheaper = primitive.small_code_sql if _has_small_codes(feature.source) else None
+    return cheaper or primitive.sql
+
+
 def _beneath_row_steps(feature: Feature) -> Feature:
     while isinstance(feature, (Transformed, Indicator)):
         feature = feature.source
@@ -114,7 +138,8 @@ def _parent_features(entities: EntitySet, link: Link, features: Sequence[Inherit
     """The parent's key and the source of each feature.
 
     A popular parent makes this join lopsided, so the parent is broadcast where its size allows.
-    Spark judges a plain table by its files; a parent with derived features is measured.
+    Spark judges a plain table by its files. A parent with derived features is stored and measured;
+    if it is too large, being stored is what lets adaptive execution split the join's hot parts.
     """
     parent = entities[link.parent]
     sources = _sources(features)
@@ -124,18 +149,22 @@ def _parent_features(entities: EntitySet, link: Link, features: Sequence[Inherit
         return F.broadcast(rows)
     if all(isinstance(_beneath_row_steps(source), Stored) for source in sources):
         return rows
-    return broadcast_if_small(rows)
+    return broadcast_if_small(materialize(rows))
 
 
 def _descendants(entities: EntitySet, path: tuple[Link, ...], sources: list[Feature]) -> DataFrame:
     """The rows at the end of ``path``, with their sources and the key of the row at its start."""
     last = entities[path[-1].child]
     shortcut = last.ancestor_keys.get(path[0].parent) if len(path) > 1 else None
-    rows = _with_features(entities, last.name, sources, {shortcut or path[-1].column: _PARENT})
-    for link in () if shortcut else reversed(path[:-1]):
-        middle = entities[link.child]
-        step = middle.rows.select(middle.key[0], link.column).toDF(_PARENT, "_next_key")
-        rows = rows.join(step, _PARENT).drop(_PARENT).withColumnRenamed("_next_key", _PARENT)
+    if shortcut:
+        return _with_features(entities, last.name, sources, {shortcut: _PARENT})
+    rows = _with_features(entities, last.name, sources, {path[-1].column: _PARENT})
+    for lower, upper in pairwise(reversed(path)):
+        middle = entities[upper.child]
+        step = middle.rows.select(middle.key[0], upper.column).toDF(_PARENT, "_next_key")
+        hot = entities[lower.child].hot_parents.get(lower.column, ())
+        rows = join_parents(rows, step, _PARENT, hot_keys=hot)
+        rows = rows.drop(_PARENT).withColumnRenamed("_next_key", _PARENT)
     return rows
 
 
@@ -153,20 +182,18 @@ def _aggregates(
     types = dict(rows.dtypes)
 
     def sql(feature: Aggregated) -> str:
-        primitive, source = feature.primitive, feature.source
+        source = feature.source
         if source is None:
-            return primitive.sql
+            return _template(feature)
         value = identifier(source.name)
         if source.kind is Kind.NUMERIC and not types[source.name].startswith("decimal"):
             value = f"double({value})"
-        if primitive.for_hot_parents:
+        if feature in gathering:
             value = f"if(_is_hot, NULL, {value})"
-        cheaper = primitive.small_code_sql if _has_small_codes(source) else None
-        return (cheaper or primitive.sql).replace("{x}", value)
+        return _template(feature).replace("{x}", value)
 
     slots = {feature: f"_value_{position}" for position, feature in enumerate(features)}
-    packed = F.expr(f"struct({', '.join(f'{sql(f)} AS {slots[f]}' for f in features)})")
-    summary = rows.groupBy(_PARENT).agg(packed.alias("_all")).select(_PARENT, "_all.*")
+    summary = rows.groupBy(_PARENT).agg(*[F.expr(f"{sql(f)} AS {slots[f]}") for f in features])
     if not hot:
         return summary
 
@@ -175,16 +202,16 @@ def _aggregates(
         return feature.primitive.for_hot_parents(values, [_PARENT]).select(_PARENT, "value")
 
     results = map_concurrently(rows.sparkSession, for_hot_parents, gathering)
-    for feature, result in zip(gathering, results):
+    for feature, one_row_per_hot_parent in zip(gathering, results):
         summary = (
-            summary.join(F.broadcast(result), _PARENT, "left")
+            summary.join(F.broadcast(one_row_per_hot_parent), _PARENT, "left")
             .withColumn(slots[feature], F.coalesce("value", slots[feature]))
             .drop("value")
         )
     return summary
 
 
-def _has_small_codes(feature: Feature) -> bool:
+def _has_small_codes(feature: Feature | None) -> bool:
     while isinstance(feature, Inherited):
         feature = feature.source
     return isinstance(feature, Transformed) and feature.primitive.small_codes

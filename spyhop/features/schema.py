@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import Enum
 from graphlib import TopologicalSorter
@@ -43,6 +43,8 @@ class Entity:
             ``signup_ts``, its month is ``signup_month``.
         ancestor_keys: For a grandparent, by name, a column that already holds its key. This
             saves the join that would otherwise fetch it.
+        hot_parents: For a link column, the values that very many rows share. Joins to those
+            parents are kept from piling up in one task; see :mod:`spyhop.operators.skew`.
         bounded: The row count has a small bound whatever the data, so it may be broadcast.
     """
 
@@ -52,6 +54,7 @@ class Entity:
     kinds: Mapping[str, Kind | None] = field(default_factory=dict)
     stems: Mapping[str, str] = field(default_factory=dict)
     ancestor_keys: Mapping[str, str] = field(default_factory=dict)
+    hot_parents: Mapping[str, Sequence] = field(default_factory=dict)
     bounded: bool = False
 
 

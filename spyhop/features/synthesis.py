@@ -33,10 +33,8 @@ def synthesize(
     is never aggregated back to that parent. Keys, raw times and free text are not features.
     """
 
-    def transformed(source: Feature, stem: str) -> Iterator[Feature]:
-        for primitive in transforms:
-            if primitive.accepts is source.kind:
-                yield Transformed(_name(stem, primitive.name), primitive, source)
+    def applicable(source: Feature) -> list[Transform]:
+        return [primitive for primitive in transforms if primitive.accepts is source.kind]
 
     def aggregated(entity: str, depth: int) -> Iterator[Feature]:
         for path in entities.descendant_paths(entity) if depth > 0 else ():
@@ -52,10 +50,13 @@ def synthesize(
         stored = [Stored(_name(c), c, kind) for c, kind in entities.column_kinds(entity).items()]
         yield from stored
         for source in stored:
-            yield from transformed(source, entities[entity].stems.get(source.column, source.name))
+            stem = entities[entity].stems.get(source.column, source.name)
+            for primitive in applicable(source):
+                yield Transformed(_name(stem, primitive.name), primitive, source)
         yield from aggregated(entity, depth)
         for source in aggregated(entity, depth - 1):
-            yield from transformed(source, source.name)
+            for primitive in applicable(source):
+                yield Transformed(_name(primitive.name, source.name), primitive, source)
         for link in entities.parent_links(entity) if depth > 0 else ():
             if link != came_by:
                 for source in features(link.parent, depth - 1):

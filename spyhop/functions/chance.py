@@ -12,6 +12,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spyhop.functions.quoting import identifier, literal
+
 DEFAULT_SEED = 0
 
 _DOUBLE_BITS = 53
@@ -20,18 +22,26 @@ _DOUBLE_BITS = 53
 _POISSON_STEPS = tuple(itertools.accumulate(math.exp(-1) / math.factorial(k) for k in range(12)))
 
 
-def random_bits(seed: int, purpose: str, *keys: Column | str) -> Column:
+def random_bits(seed: int, purpose: str, key: str) -> Column:
     """64 random bits as a bigint."""
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys)
+    return F.expr(_bits(seed, purpose, key))
 
 
-def uniform(seed: int, purpose: str, *keys: Column | str) -> Column:
+def uniform(seed: int, purpose: str, key: str) -> Column:
     """A uniform double in [0, 1)."""
-    top_bits = F.shiftrightunsigned(random_bits(seed, purpose, *keys), 64 - _DOUBLE_BITS)
-    return top_bits / float(2**_DOUBLE_BITS)
+    return F.expr(_uniform(seed, purpose, key))
 
 
-def bootstrap_count(seed: int, purpose: str, *keys: Column | str) -> Column:
+def bootstrap_count(seed: int, purpose: str, key: str) -> Column:
     """How often a row occurs in a sample drawn with replacement, as large as the whole."""
-    draw = uniform(seed, purpose, *keys)
-    return F.size(F.filter(F.lit(list(_POISSON_STEPS)), lambda step: step <= draw))
+    draw = _uniform(seed, purpose, key)
+    cases = " ".join(f"WHEN {draw} < {step}D THEN {n}" for n, step in enumerate(_POISSON_STEPS))
+    return F.expr(f"CASE {cases} ELSE {len(_POISSON_STEPS)} END")
+
+
+def _bits(seed: int, purpose: str, key: str) -> str:
+    return f"xxhash64({literal(f'{purpose}:{seed}')}, {identifier(key)})"
+
+
+def _uniform(seed: int, purpose: str, key: str) -> str:
+    return f"shiftrightunsigned({_bits(seed, purpose, key)}, {64 - _DOUBLE_BITS}) / {2**_DOUBLE_BITS}D"

@@ -21,10 +21,10 @@ from spyhop.functions.quoting import identifier
 from spyhop.models.problems import Problem
 from spyhop.scratch import materialize
 
-VECTOR = "_vector"
+_VECTOR = "_vector"
 _RESULT = "_result"
 
-_MAX_ROWS_PER_TASK = 250_000
+_MAX_ROWS_PER_TASK = 50_000
 _MIN_ROWS_PER_TASK = 2_000
 _TASKS_FOR_SMALL_FITS = 8
 
@@ -49,10 +49,9 @@ class Forest:
 
     def outputs(self, rows: DataFrame, name: str = "outputs") -> DataFrame:
         """Add an array with the probability of each class, or with the one predicted amount."""
-        vectors = rows if VECTOR in rows.columns else with_vector(rows, self.inputs)
         result = vector_to_array(F.col(_RESULT)) if self.problem.class_names else F.array(_RESULT)
-        scored = self.model.transform(vectors).withColumn(name, result)
-        return scored.drop(_RESULT) if VECTOR in rows.columns else scored.drop(_RESULT, VECTOR)
+        scored = self.model.transform(_with_vector(rows, self.inputs)).withColumn(name, result)
+        return scored.drop(_RESULT) if _VECTOR in rows.columns else scored.drop(_RESULT, _VECTOR)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``. The forest travels to the rows, so nothing is shuffled."""
@@ -85,20 +84,9 @@ def arrange(examples: DataFrame, rows: int, fits: int = 1, key: str = "user_id")
     return materialize(examples.repartition(partitions, key).sortWithinPartitions(key))
 
 
-def with_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Add the feature vector that forests read.
-
-    Values are cut to single precision. That hides the last-digit noise that the order of summation
-    leaves in a double, which would otherwise move split points from run to run.
-    """
-    types = dict(rows.dtypes)
-    values = (
-        f"float(greatest(least({identifier(name)}, 3e38), -3e38))"
-        if types[name] == "double"
-        else f"float({identifier(name)})"
-        for name in inputs
-    )
-    return rows.withColumn(VECTOR, array_to_vector(F.expr(f"array({', '.join(values)})")))
+def packed(examples: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """The examples with their inputs packed once, for many forests that all read those inputs."""
+    return _with_vector(examples, inputs).select("user_id", "label", _VECTOR)
 
 
 def can_learn(examples: DataFrame, problem: Problem) -> bool:
@@ -119,13 +107,13 @@ def fit_forest(
     Each tree draws its own bootstrap sample, unless ``sample_counts`` gives the sample to use.
     """
     options = {
-        "featuresCol": VECTOR,
+        "featuresCol": _VECTOR,
         "numTrees": settings.trees,
         "maxDepth": settings.max_depth,
         "maxBins": settings.max_bins,
         "seed": settings.seed,
     }
-    columns = [F.col(VECTOR)]
+    columns = [F.col(_VECTOR)]
     if sample_counts is not None:
         examples = examples.where(sample_counts > 0)
         columns.append(sample_counts.alias("_weight"))
@@ -149,12 +137,30 @@ def fit_forest(
             featureSubsetStrategy="onethird", predictionCol=_RESULT, **options
         )
 
-    model = estimator.fit(with_vector(examples, inputs).select(*columns))
+    model = estimator.fit(_with_vector(examples, inputs).select(*columns))
     if problem.class_names:
         _drop_training_summary(model, examples.sparkSession)
     return Forest(problem, tuple(inputs), model)
 
 
+def _with_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Add the feature vector that forests read, unless the rows are packed already.
+
+    Values are cut to single precision. That hides the last-digit noise that the order of summation
+    leaves in a double, which would otherwise move split points from run to run.
+    """
+    types = dict(rows.dtypes)
+    if _VECTOR in types:
+        return rows
+    values = (
+        f"float(greatest(least({identifier(name)}, 3e38), -3e38))"
+        if types[name] == "double"
+        else f"float({identifier(name)})"
+        for name in inputs
+    )
+    return rows.withColumn(_VECTOR, array_to_vector(F.expr(f"array({', '.join(values)})")))
+
+
 def _drop_training_summary(model: RandomForestClassificationModel, spark: SparkSession) -> None:
     """The summary holds the session, which cannot be sent to tasks once ``observe`` was used."""
     model._java_obj.setSummary(spark._jvm.scala.Option.empty())

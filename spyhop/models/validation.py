@@ -17,7 +17,7 @@ from spyhop.evaluation.metrics import (
 )
 from spyhop.functions.chance import bootstrap_count
 from spyhop.functions.numbers import deviation
-from spyhop.models.forest import Forest, ForestSettings, arrange, fit_forest, with_vector
+from spyhop.models.forest import Forest, ForestSettings, arrange, fit_forest, packed
 from spyhop.models.problems import Problem
 from spyhop.operators.reshape import small_frame, union_all
 from spyhop.operators.sampling import FOLDS, assign_folds
@@ -36,9 +36,7 @@ def cross_predict(
     one fit per fold, and the fits run side by side. Materialize the examples first.
     """
     strata = ["label"] if problem.class_names else []
-    dealt = assign_folds(
-        examples.select("user_id", "label", *inputs), "user_id", strata, folds, settings.seed
-    )
+    dealt = assign_folds(packed(examples, inputs), "user_id", strata, folds, settings.seed)
     dealt = arrange(dealt, examples.count(), fits=folds)
 
     def predict_fold(fold: int) -> DataFrame:
@@ -75,17 +73,18 @@ def out_of_bag_predict(
 
     MLlib does not tell which rows a tree drew. So each tree is fitted by itself, on a bootstrap
     sample that follows from the user's key, and all trees then score the rows in one pass without
-    a shuffle. Pass the examples through :func:`spyhop.models.forest.arrange` first.
+    a shuffle. Materialize the examples first.
     """
     counts = [bootstrap_count(settings.seed, f"bag {n}", "user_id") for n in range(settings.trees)]
-    sample_sizes = examples.agg(*map(F.sum, counts)).first()
+    rows, *sample_sizes = examples.agg(F.count("*"), *map(F.sum, counts)).first()
+    examples = arrange(packed(examples, inputs), rows, fits=settings.trees)
     numbers = [number for number, size in enumerate(sample_sizes) if size]
 
     def fit_tree(number: int) -> Forest:
         one_tree = replace(settings, trees=1, seed=settings.seed + number)
         return fit_forest(examples, inputs, problem, one_tree, sample_counts=counts[number])
 
-    scored = with_vector(examples, inputs).drop(*inputs)
+    scored = examples
     for number, tree in zip(numbers, map_concurrently(examples.sparkSession, fit_tree, numbers)):
         scored = tree.outputs(scored, f"_tree_{number}")
 

@@ -8,17 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spyhop.functions.quoting import identifier
-from spyhop.scratch import materialize
 
+# The session setting for the number of rows from which a key is hot, and its default.
+HOT_KEY_SETTING = "spark.spyhop.hotKeyRows"
 HOT_KEY_ROWS = 50_000
+
 MAX_HOT_KEYS = 10_000
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_BYTES = 16 * 2**20
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
-def find_hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
-    """The values of ``key`` with about ``min_rows`` rows or more, judged from a sample.
+def find_hot_keys(rows: DataFrame, key: str) -> list:
+    """The values of ``key`` with about ``HOT_KEY_ROWS`` rows or more, judged from a sample.
 
     The answer only chooses between two exact ways to process a key, so a miss costs time and
     never rows. At most ``MAX_HOT_KEYS`` are returned; any key beyond them holds less than that
@@ -26,6 +28,7 @@ def find_hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> li
     """
     if rows.isStreaming:
         return []
+    min_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     sampled = rows.select(F.col(key).alias("key")).sample(fraction, seed=0).dropna()
     hot = sampled.groupBy("key").count().where(F.col("count") >= min_rows * fraction)
@@ -83,19 +86,35 @@ def join_few_parents(
     return joined.dropDuplicates([key, *distinct_on]) if distinct_on else joined
 
 
+def look_up_parents(
+    children: DataFrame, parents: DataFrame, key: str, hot_keys: Sequence = ()
+) -> DataFrame:
+    """Left-join ``children`` to ``parents``, with the hot keys' parents broadcast.
+
+    Children with a null key go the same way, since a shuffle would pile them up too.
+    """
+    if not hot_keys:
+        return children.join(parents, key, "left")
+    is_hot = F.col(key).isin(list(hot_keys))
+    crowded = children.where(is_hot | F.isnull(key))
+    return (
+        children.where(~is_hot)
+        .join(parents, key, "left")
+        .unionByName(crowded.join(F.broadcast(parents.where(is_hot)), key, "left"))
+    )
+
+
 def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute and measure one side of a join, and mark it for broadcast if it fits.
+    """Measure one side of a join, and mark it for broadcast if it fits.
 
-    Spark cannot know the size of an aggregate beforehand, and would shuffle the other side before
-    finding it small. A side that does not fit is left to a shuffle join between two plain
-    inputs, the form in which adaptive execution splits hot partitions.
+    Spark cannot know the size of a derived table beforehand, and would shuffle the other side
+    before finding it small. Measuring reads the frame, so materialize a costly one first.
     """
-    stored = materialize(frame)
     text_bytes = " + ".join(
         f"coalesce(octet_length(CAST({identifier(name)} AS STRING)), 0L)"
-        for name, kind in stored.dtypes
+        for name, kind in frame.dtypes
         if kind.startswith(("string", "binary", "array", "map", "struct"))
     )
-    row_bytes = f"{8 * (len(stored.columns) + 1)}L + {text_bytes or 0}"
-    size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(stored) if size <= max_bytes else stored
+    row_bytes = f"{8 * (len(frame.columns) + 1)}L + {text_bytes or 0}"
+    size = frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return F.broadcast(frame) if size <= max_bytes else frame

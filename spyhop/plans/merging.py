@@ -10,6 +10,7 @@ from spyhop.entities.transactions import DAILY_KEY, DAILY_SCHEMA, daily_totals,
 from spyhop.evaluation.logged import latest_prediction
 from spyhop.functions.numbers import is_finite
 from spyhop.functions.times import moment
+from spyhop.operators.skew import broadcast_if_small
 from spyhop.scratch import materialize
 from spyhop.sources.store import StoredTable, TableStore
 
@@ -40,11 +41,13 @@ def merge_trades(store: TableStore, population: Population, trades: DataFrame, l
         return
 
     in_span = F.col("loaded_ts").between(moment(first_loaded), moment(last_loaded))
-    fresh = arrived.join(store.read(COUNTED_TRADES).where(in_span), "trade_id", "anti")
-    added = daily_totals(fresh).withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
+    counted = broadcast_if_small(store.read(COUNTED_TRADES).where(in_span).select("trade_id"))
+    fresh = arrived.join(counted, "trade_id", "anti")
+    added = materialize(daily_totals(fresh))
     stored = store.lookup(DAILY, added).where(F.col("trade_date").between(first_day, last_day))
     merged = (
-        stored.unionByName(added)
+        added.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
+        .unionByName(stored)
         .groupBy(*DAILY_KEY)
         .agg(
             *[F.sum(name).alias(name) for name in ("trade_count", "amount", "fee")],
@@ -72,19 +75,18 @@ def merge_scores(store: TableStore, predictions: DataFrame) -> None:
     repetition matters. Rows without a finite prediction are ignored. Only changes are written.
     """
     key = list(CURRENT_SCORES.key)
-    arrived = predictions.where(is_finite(F.col("class_prediction"))).select(
-        *key, F.col("report_date").alias("first_report_date"), "report_date", "class_prediction"
+    arrived = materialize(
+        predictions.where(is_finite(F.col("class_prediction")))
+        .groupBy(key)
+        .agg(F.min("report_date").alias("earliest"), latest_prediction().alias("latest"))
     )
-    values = F.struct("first_report_date", "report_date", "class_prediction")
-    stored = store.lookup(CURRENT_SCORES, arrived.select(key).distinct())
-    merged = (
-        arrived.unionByName(stored.withColumn("before", values), allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(
-            F.min("first_report_date").alias("first_report_date"),
-            latest_prediction().alias("latest"),
-            F.max("before").alias("before"),
-        )
-        .select(*key, "first_report_date", "latest.*", "before")
+    stored_first = F.col("first_report_date")
+    stored_latest = F.when(stored_first.isNotNull(), F.struct("report_date", "class_prediction"))
+    first, latest = F.least(stored_first, "earliest"), F.greatest(stored_latest, "latest")
+    changed = (
+        arrived.join(store.lookup(CURRENT_SCORES, arrived), key, "left")
+        .where(~(first.eqNullSafe(stored_first) & latest.eqNullSafe(stored_latest)))
+        .select(*key, first.alias("first_report_date"), latest.alias("latest"))
+        .select(*key, "first_report_date", "latest.*")
     )
-    store.commit(add={CURRENT_SCORES: merged.where(~values.eqNullSafe(F.col("before")))})
+    store.commit(add={CURRENT_SCORES: changed})

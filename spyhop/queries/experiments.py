@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spyhop.concurrency import PARALLEL_JOBS
 from spyhop.entities.labels import labels_to_date
 from spyhop.entities.population import Population
 from spyhop.entities.profiles import TRADE_FEATURES, trade_profiles
+from spyhop.evaluation.metrics import regression_metrics
 from spyhop.evaluation.thresholds import decide
 from spyhop.features.definitions import Feature, choose, names_of, save_definitions
 from spyhop.features.encoding import encode
@@ -53,7 +53,7 @@ def feature_elimination_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whale_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whale forest on the trade aggregates in five stratified folds; each needs both classes."""
-    examples = materialize(_trade_examples(RawTables.in_folder(spark, data_dir)))
+    examples = _trade_examples(RawTables.in_folder(spark, data_dir), Problem.BINARY)
     users, whales = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     predictions = validation.cross_predict(examples, TRADE_FEATURES, Problem.BINARY)
     figures = validation.binary_fold_figures(predictions)
@@ -67,8 +67,7 @@ def whale_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_bag_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's whale score from only the trees that never saw them, and its accuracy."""
-    tables = RawTables.in_folder(spark, data_dir)
-    examples = arrange(_trade_examples(tables), tables["app_users"].count(), fits=PARALLEL_JOBS)
+    examples = _trade_examples(RawTables.in_folder(spark, data_dir), Problem.BINARY)
     scores = materialize(validation.out_of_bag_predict(examples, TRADE_FEATURES, Problem.BINARY))
     is_right = decide(F.col("prediction")) == F.col("label")
     accuracy = scores.agg(F.avg(is_right.cast("int"))).first()[0]
@@ -77,18 +76,30 @@ def out_of_bag_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _whale_labels(tables: RawTables, population: Population) -> DataFrame:
-    return labels_to_date(population, tables["trades"]).select("user_id", Problem.BINARY.target())
+def out_of_bag_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's predicted value from only the trees that never saw them, and its R squared."""
+    problem = Problem.REGRESSION
+    examples = _trade_examples(RawTables.in_folder(spark, data_dir), problem)
+    values = materialize(validation.out_of_bag_predict(examples, TRADE_FEATURES, problem))
+    r2 = regression_metrics(values.dropna(subset="prediction")).first().r2
+    return values.withColumnRenamed("prediction", "oob_value").withColumn(
+        "oob_r2", F.lit(r2).cast("double")
+    )
 
 
-def _trade_examples(tables: RawTables) -> DataFrame:
-    population = Population.of(tables["app_users"])
+def _labels(tables: RawTables, population: Population, problem: Problem) -> DataFrame:
+    return labels_to_date(population, tables["trades"]).select("user_id", problem.target())
+
+
+def _trade_examples(tables: RawTables, problem: Problem) -> DataFrame:
+    population = Population.of(tables["app_users"]).with_hot_users_of(tables["trades"])
     matrix = trade_profiles(population, tables["trades"], TRADE_FEATURES)
-    return matrix.join(_whale_labels(tables, population), "user_id")
+    return materialize(matrix.join(_labels(tables, population, problem), "user_id"))
 
 
 def _all_feature_examples(tables: RawTables) -> tuple[DataFrame, list[Feature]]:
     population = Population.of(tables["app_users"])
     matrix, features = all_features(tables, population)
-    labelled = TrainingSettings().split(matrix.join(_whale_labels(tables, population), "user_id"))
-    return encode(arrange(labelled, population.users.count()), features, EXAMPLE_COLUMNS)
+    labelled = matrix.join(_labels(tables, population, Problem.BINARY), "user_id")
+    examples = arrange(TrainingSettings().split(labelled), population.users.count())
+    return encode(examples, features, EXAMPLE_COLUMNS)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,9 +26,10 @@ from spyhop.features.definitions import (
 )
 from spyhop.features.matrix import feature_matrix as compute_matrix
 from spyhop.features.primitives import MEDIAN, MODE, Aggregation, Transform
-from spyhop.features.schema import EntitySet, Kind
+from spyhop.features.schema import Entity, EntitySet, Kind
 from spyhop.features.synthesis import synthesize
 from spyhop.operators.reshape import stack_features
+from spyhop.operators.skew import find_hot_keys
 from spyhop.plans.training import all_features
 from spyhop.queries.standard import TRAINING_SIGNUPS
 from spyhop.scratch import materialize, new_folder
@@ -160,7 +160,12 @@ def second_parent_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of every single trade: its calendar parts and details of its user and instrument."""
     tables = RawTables.in_folder(spark, data_dir)
-    trades = replace(linked.trades_entity(tables["trades"].dropDuplicates(["trade_id"])), stems={})
+    trades = Entity(
+        "trades",
+        tables["trades"].dropDuplicates(["user_id", "trade_id"]),
+        key=("trade_id",),
+        hot_parents={"user_id": find_hot_keys(tables["trades"], "user_id")},
+    )
     entities = EntitySet(
         [
             linked.users_entity(tables["app_users"]),

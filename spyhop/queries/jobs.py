@@ -102,10 +102,12 @@ def rolling_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five reasons each for the ten test users at the ends of the whale model's top feature."""
-    training = _train(spark, data_dir, Problem.BINARY)
-    if training.model is None:
-        return small_frame(spark, [], f"side string, place int, user_id bigint, {EXPLANATION_SCHEMA}")
-    return reports.explain_extreme_users(training)
+    return _extreme_explanations(_train(spark, data_dir, Problem.BINARY))
+
+
+def tier_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five reasons each for the ten test users at the ends of the tier model's top feature."""
+    return _extreme_explanations(_train(spark, data_dir, Problem.MULTICLASS))
 
 
 def explain_scored_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,6 +167,13 @@ def _score(spark: SparkSession, data_dir: str, problem: Problem) -> DataFrame:
         ).records
 
 
+def _extreme_explanations(training: Training) -> DataFrame:
+    if training.model is None:
+        schema = f"side string, place int, user_id bigint, {EXPLANATION_SCHEMA}"
+        return small_frame(training.examples.sparkSession, [], schema)
+    return reports.explain_extreme_users(training)
+
+
 def _report_table(training: Training, name: str, schema: str) -> DataFrame:
     spark = training.examples.sparkSession
     if training.model is None:

@@ -13,6 +13,7 @@ from spyhop.features.definitions import choose
 from spyhop.features.encoding import filled_matrix
 from spyhop.features.schema import Entity, EntitySet, Link
 from spyhop.features.synthesis import synthesize
+from spyhop.operators.skew import find_hot_keys
 from spyhop.periods import DateRange
 from spyhop.scratch import materialize
 from spyhop.sources.tables import RawTables
@@ -25,12 +26,13 @@ SPEND_TIERS = ValueTiers(medium=100_000, high=600_000)
 def order_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's orders, order lines and nation, as direct, stacked and inherited features."""
     tables = RawTables.in_folder(spark, data_dir)
+    huge_orders = find_hot_keys(tables["lineitem"], "l_orderkey")
     entities = EntitySet(
         [
             Entity("nations", tables["customer"].select("c_nationkey").distinct(), ("c_nationkey",)),
             Entity("customers", tables["customer"], ("c_custkey",)),
             Entity("orders", tables["orders"], ("o_orderkey",)),
-            Entity("lines", tables["lineitem"]),
+            Entity("lines", tables["lineitem"], hot_parents={"l_orderkey": huge_orders}),
         ],
         [
             Link("nations", "customers", "c_nationkey", role="nation"),

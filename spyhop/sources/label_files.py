@@ -48,27 +48,25 @@ def parse_label_lines(lines: DataFrame) -> DataFrame:
     Every comma separates fields. A field loses the spaces around it, then one pair of enclosing
     quotes. An empty label is null, and so is every field of a line that breaks the format.
     """
-    pieces = F.split("line_text", ",", len(_FIELDS) + 1)
-
-    def field(position: int) -> Column:
-        return F.regexp_replace(F.trim(F.get("_pieces", position)), r'(?s)\A"(.*)"\z', "$1")
-
-    texts = (
-        lines.where(F.trim("line_text") != "")
-        .withColumn("_pieces", pieces)
-        .withColumns({name: field(position) for position, name in enumerate(_FIELD_NAMES)})
-        .where(F.col("user_id") != "user_id")
-    )
-    is_valid = F.size("_pieces") == len(_FIELDS)
-    for name, pattern, _ in _FIELDS:
-        is_valid &= F.col(name).rlike(rf"\A{pattern}\z")
-
-    def typed(name: str, data_type: str) -> Column:
-        text = F.substring(name, 1, 1) if data_type == "int" else F.col(name)
-        return F.when(F.col("is_valid"), text.try_cast(data_type)).alias(name)
-
-    return texts.withColumn("is_valid", is_valid).select(
-        *lines.columns, "is_valid", *[typed(name, data_type) for name, _, data_type in _FIELDS]
+    line = F.col("line_text")
+    is_header = line.rlike(rf"\A{_as_field('user_id')}(,|\z)")
+    is_valid = line.rlike(rf"\A{','.join(_as_field(pattern) for _, pattern, _ in _FIELDS)}\z")
+    # In a valid line, spaces and quotes can only be the wrapping of a field.
+    fields = F.when(F.col("is_valid"), F.split(F.translate(line, ' "', ""), ","))
+
+    def typed(position: int, name: str, data_type: str) -> Column:
+        text = F.get("_fields", position)
+        return (text.substr(1, 1) if data_type == "int" else text).try_cast(data_type).alias(name)
+
+    return (
+        lines.where((F.trim(line) != "") & ~is_header)
+        .withColumn("is_valid", is_valid)
+        .withColumn("_fields", fields)
+        .select(
+            *lines.columns,
+            "is_valid",
+            *[typed(n, name, data_type) for n, (name, _, data_type) in enumerate(_FIELDS)],
+        )
     )
 
 
@@ -93,3 +91,8 @@ def ingest_label_lines(lines: DataFrame, folder: str) -> DataFrame:
         invalid.withColumn("is_valid", F.lit(False)), allowMissingColumns=True
     )
     return stored.select("line_id", "file_name", "is_valid", *_FIELD_NAMES)
+
+
+def _as_field(pattern: str) -> str:
+    """``pattern``, bare or in quotes, with spaces around it that are never backtracked into."""
+    return f' *+(?:"{pattern}"|{pattern}) *+'

@@ -5,16 +5,22 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spyhop.concurrency import map_concurrently
 from spyhop.operators.reshape import conform, small_frame
+from spyhop.operators.skew import broadcast_if_small
 from spyhop.sources.files import Journal
 
-MAX_PARTS_OF_KEYED_TABLE = 16
+PARTS_PER_LEVEL = 8
+
+
+class _Part(TypedDict):
+    path: str
+    level: int
 
 
 @dataclass(frozen=True)
@@ -45,12 +51,18 @@ class TableStore:
         return self._state["notes"]
 
     def read(self, table: StoredTable) -> DataFrame:
-        return self._newest(table, self._all_versions(table))
+        return self._newest(table, self._read_parts(table, self._parts(table)))
+
+    def lookup(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+        """The stored rows that share their key with one of ``rows``; materialize those first.
 
-    def lookup(self, table: StoredTable, keys: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``keys``."""
-        key = list(table.key)
-        return self._newest(table, self._all_versions(table).join(keys.select(key), key, "semi"))
+        The keys of a small batch are broadcast, so the table is only scanned, never shuffled.
+        """
+        key, parts = list(table.key), self._parts(table)
+        if not parts:
+            return self.read(table)
+        wanted = broadcast_if_small(rows.select(key))
+        return self._newest(table, self._read_parts(table, parts).join(wanted, key, "semi"))
 
     def commit(
         self,
@@ -59,36 +71,41 @@ class TableStore:
         notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Add rows to some tables and replace the rows of others, in one step."""
-        add, replace = dict(add or {}), dict(replace or {})
-        for table in list(add):
-            if table.key and len(self._parts(table)) >= MAX_PARTS_OF_KEYED_TABLE:
-                versions = self._all_versions(table).unionByName(self._stamp(table, add.pop(table)))
-                replace[table] = self._newest(table, versions)
-
-        changes = {**add, **replace}
-        written = map_concurrently(self._spark, lambda t: self._write(t, changes[t]), changes)
-        parts = dict(self._state["parts"])
-        for table, part in zip(changes, written):
-            parts[table.name] = [part] if table in replace else [*self._parts(table), part]
-
-        state = {"parts": parts, "notes": {**self.notes, **(notes or {})}}
+        changes = [
+            *[(table, rows, self._parts(table)) for table, rows in (add or {}).items()],
+            *[(table, rows, []) for table, rows in (replace or {}).items()],
+        ]
+        written = map_concurrently(self._spark, lambda change: self._extend(*change), changes)
+        parts = {table.name: parts for (table, _, _), parts in zip(changes, written)}
+        state = {"parts": self._state["parts"] | parts, "notes": {**self.notes, **(notes or {})}}
         self._journal.append(state)
         self._state = state
 
-    def _parts(self, table: StoredTable) -> list[str]:
+    def _parts(self, table: StoredTable) -> list[_Part]:
         return self._state["parts"].get(table.name, [])
 
-    def _write(self, table: StoredTable, rows: DataFrame) -> str:
-        part = f"{table.name}/{self._journal.length + 1:08d}-{uuid.uuid4().hex[:8]}"
-        self._stamp(table, rows).write.parquet(f"{self._folder}/{part}")
-        return part
+    def _extend(self, table: StoredTable, rows: DataFrame, parts: list[_Part]) -> list[_Part]:
+        """Write ``rows`` after ``parts`` and return the table's new list of parts.
+
+        Whenever ``PARTS_PER_LEVEL`` parts of one level have gathered, they are written as one part
+        of the next. A long-running job thus keeps few parts and rewrites each row only rarely.
+        """
+        kept, level = parts, 0
+        while sum(part["level"] == level for part in kept) == PARTS_PER_LEVEL - 1:
+            kept, level = [part for part in kept if part["level"] > level], level + 1
+        if level:
+            folded = self._read_parts(table, parts[len(kept) :])
+            rows = self._newest(table, folded.unionByName(self._stamp(table, rows)))
+        path = f"{table.name}/{self._journal.length + 1:08d}-{uuid.uuid4().hex[:8]}"
+        self._stamp(table, rows).write.parquet(f"{self._folder}/{path}")
+        return [*kept, {"path": path, "level": level}]
 
     def _stamp(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         return conform(rows, table.schema).withColumn("_version", F.lit(self._journal.length + 1))
 
-    def _all_versions(self, table: StoredTable) -> DataFrame:
+    def _read_parts(self, table: StoredTable, parts: list[_Part]) -> DataFrame:
         schema = f"{table.schema}, _version int"
-        paths = [f"{self._folder}/{part}" for part in self._parts(table)]
+        paths = [f"{self._folder}/{part['path']}" for part in parts]
         if not paths:
             return small_frame(self._spark, [], schema)
         return self._spark.read.schema(schema).parquet(*paths)

@@ -7,10 +7,8 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from spyhop.functions.times import watermark_time
 from spyhop.sources.store import StoredTable, TableStore
 
 # Used unless the session says otherwise. State lives on disk, not on the heap, and no job here
@@ -20,6 +18,7 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -68,17 +67,3 @@ def commit_batches(
         store.commit(changes.add, changes.replace, {**changes.notes, "batch": number})
 
     return stream.writeStream.foreachBatch(commit)
-
-
-def distinct_in_load_order(trades: DataFrame) -> DataFrame:
-    """Drop the copies from a stream of trades that arrives in ``loaded_ts`` order.
-
-    A copy has the ``loaded_ts`` of its original, so ids need only be remembered for the current
-    load, and the state stays small. A row more than an hour out of order would be dropped.
-    """
-    return (
-        trades.withColumn("_loaded", watermark_time(F.col("loaded_ts")))
-        .withWatermark("_loaded", "1 hour")
-        .dropDuplicates(["trade_id", "_loaded"])
-        .drop("_loaded")
-    )

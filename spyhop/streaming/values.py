@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spyhop.entities.labels import ValueTiers
 from spyhop.functions.numbers import or_zero
+from spyhop.functions.times import watermark_time
 from spyhop.scratch import materialize
 from spyhop.sources.store import StoredTable, TableStore
-from spyhop.streaming.runner import Changes, commit_batches, distinct_in_load_order, start
+from spyhop.streaming.runner import Changes, commit_batches, start
 
 USER_VALUES = StoredTable(
     "user_values",
@@ -35,13 +36,27 @@ def maintain_value_labels(
 
     def changes_for(batch: DataFrame, store: TableStore) -> Changes:
         loads = batch.groupBy("user_id", "loaded_ts").agg(F.sum("fee").alias("fees"))
-        loads = materialize(loads).join(users.select("user_id"), "user_id", "semi")
+        loads = materialize(loads.join(users.select("user_id"), "user_id", "semi"))
         return Changes(add={USER_VALUES: _advance(store.lookup(USER_VALUES, loads), loads, tiers)})
 
-    writer = commit_batches(distinct_in_load_order(trades), folder, changes_for)
+    writer = commit_batches(_distinct_in_load_order(trades), folder, changes_for)
     return start(trades.sparkSession, writer, folder, every)
 
 
+def _distinct_in_load_order(trades: DataFrame) -> DataFrame:
+    """Drop the copies from a stream of trades that arrives in ``loaded_ts`` order.
+
+    A copy has the ``loaded_ts`` of its original, so ids need only be remembered for the current
+    load, and the state stays small. A row more than an hour out of order would be dropped.
+    """
+    return (
+        trades.withColumn("_loaded", watermark_time(F.col("loaded_ts")))
+        .withWatermark("_loaded", "1 hour")
+        .dropDuplicates(["trade_id", "_loaded"])
+        .drop("_loaded")
+    )
+
+
 def _advance(stored: DataFrame, loads: DataFrame, tiers: ValueTiers) -> DataFrame:
     """Continue the stored users' running totals through their new ``loads``.
 

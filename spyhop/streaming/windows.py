@@ -7,26 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spyhop.entities.population import Population
-from spyhop.entities.profiles import (
-    SUBTOTAL_SCHEMA,
-    activity_features,
-    merged_subtotals,
-    trade_subtotals,
-)
+from spyhop.entities.profiles import ACTIVITY_SCHEMA, activity_features
 from spyhop.functions.times import days, moment
-from spyhop.scratch import materialize
 from spyhop.sources.store import StoredTable, TableStore
-from spyhop.streaming.runner import Changes, commit_batches, distinct_in_load_order, start
+from spyhop.streaming.runner import Changes, commit_batches, start
 
 GRACE_DAYS = 2
 
-RELEASED = StoredTable(
-    "released",
-    "user_id bigint, deadline timestamp_ntz, trade_count bigint, active_days bigint, "
-    "sum_fee double, mean_amount double, max_amount double",
-)
-_OPEN_DAYS = StoredTable(
-    "open_days", f"user_id bigint, deadline timestamp_ntz, day date, {SUBTOTAL_SCHEMA}"
+RELEASED = StoredTable("released", f"user_id bigint, deadline timestamp_ntz, {ACTIVITY_SCHEMA}")
+_WAITING = StoredTable(
+    "waiting_trades",
+    "trade_id bigint, user_id bigint, signup_ts timestamp_ntz, deadline timestamp_ntz, "
+    "ts timestamp_ntz, amount decimal(14,2), fee decimal(14,2)",
 )
 
 
@@ -39,39 +31,41 @@ def release_window_features(
 ) -> StreamingQuery:
     """Append users to ``RELEASED`` as a stream of trades in ``loaded_ts`` order passes them by.
 
-    Trades count if they are loaded before the user's ``deadline``. The clock is the latest
-    ``loaded_ts`` of any trade. Between batches, only daily subtotals of users whose deadline is
-    still ahead are kept, so that table follows the rate of signups and not the length of history.
+    Trades count if they are loaded before their user's ``deadline``. The clock is the latest
+    ``loaded_ts`` of any trade, and each batch releases the deadlines that it moved the clock past,
+    so none is released twice. Until then a user's trades wait in a table. That table is cleared of
+    released users once per day of the clock, so it does not grow with history.
     """
-    deadline = F.col("signup_ts") + days(population.observed_days + grace_days)
-    day_key = ["user_id", "deadline", "day"]
+    deadline = F.col("deadline")
 
     def changes_for(batch: DataFrame, store: TableStore) -> Changes:
-        batch = materialize(batch)
-        before = moment(store.notes["clock"]) if store.notes.get("clock") else F.lit(None)
-        clock = batch.select(F.greatest(F.max("loaded_ts"), before).cast("string")).first()[0]
+        before = store.notes.get("clock")
+        latest = F.max("loaded_ts")
+        latest = latest if before is None else F.greatest(latest, moment(before))
+        clock, day = batch.select(latest.cast("string"), latest.cast("date").cast("string")).first()
         if clock is None:
             return Changes()
 
-        already_passed = (F.col("deadline") < before).eqNullSafe(True)
+        waiting = store.read(_WAITING)
         counted = (
             population.observed(batch)
-            .withColumns({"deadline": deadline, "day": F.col("ts").cast("date")})
-            .where((F.col("loaded_ts") < F.col("deadline")) & ~already_passed)
-        )
-        subtotals = materialize(
-            store.read(_OPEN_DAYS)
-            .unionByName(counted.groupBy(day_key).agg(*trade_subtotals()))
-            .groupBy(day_key)
-            .agg(*merged_subtotals())
+            .withColumn("deadline", F.col("signup_ts") + days(population.observed_days + grace_days))
+            .where(F.col("loaded_ts") < deadline)
+            .select(waiting.columns)
         )
-        is_due = F.col("deadline") < moment(clock)
-        released = subtotals.where(is_due).groupBy("user_id", "deadline").agg(*activity_features())
-        return Changes(
-            add={RELEASED: released},
-            replace={_OPEN_DAYS: subtotals.where(~is_due)},
-            notes={"clock": clock},
+        unreleased = waiting.unionByName(counted)
+        if before is not None:
+            unreleased = unreleased.where(deadline >= moment(before))
+        is_due = deadline < moment(clock)
+        released = (
+            unreleased.where(is_due)
+            .distinct()
+            .groupBy("user_id", "deadline")
+            .agg(*activity_features(population.observed_days))
         )
+        notes = {"clock": clock, "day": day}
+        if day == store.notes.get("day"):
+            return Changes({RELEASED: released, _WAITING: counted.where(~is_due)}, notes=notes)
+        return Changes({RELEASED: released}, {_WAITING: unreleased.where(~is_due)}, notes)
 
-    writer = commit_batches(distinct_in_load_order(trades), folder, changes_for)
-    return start(trades.sparkSession, writer, folder, every)
+    return start(trades.sparkSession, commit_batches(trades, folder, changes_for), folder, every)
