@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from spyhop.operators.skew import HOT_KEY_SETTING
 from spyhop.session import build_session
 from tests import odd_tables
+from tests.helpers import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +36,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Tables of 30,000 users, enough for sketches to start estimating."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
@@ -46,3 +55,11 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Plan small tables like huge ones: none fits a broadcast, and busy keys are hot."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_SETTING: "20"}
+    with session_settings(spark, settings):
+        yield

@@ -10,11 +10,20 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from spyhop.operators.reshape import small_frame
 from spyhop.queries.plain_sql import plain_sql
 from tests.odd_tables import ALL_SCHEMAS
 
 
+def raw_rows(spark: SparkSession, table: str, *rows: Mapping) -> DataFrame:
+    """Rows of a raw table. Columns that are not given are null."""
+    names = StructType.fromDDL(ALL_SCHEMAS[table]).names
+    return small_frame(spark, [[row.get(name) for name in names] for row in rows], ALL_SCHEMAS[table])
+
+
 def run_plain_sql(name: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in ALL_SCHEMAS:
@@ -57,6 +66,18 @@ def to_pandas(frame: DataFrame) -> pd.DataFrame:
     return frame.toArrow().to_pandas()
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan in full; after an action on ``frame``, the one that was run."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(
+        frame._jdf.queryExecution(), "formatted"
+    )
+
+
+def largest_partition_share(frame: DataFrame) -> float:
+    sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}
