@@ -186,7 +186,7 @@ def _add_source(parser: argparse.ArgumentParser) -> None:
     add = parser.add_mutually_exclusive_group(required=True).add_argument
     add("--data", metavar="FOLDER", help="read the raw tables from FOLDER/NAME.parquet")
     add("--catalog", metavar="NAMESPACE", help="read them from Spark's catalog")
-    add("--database", metavar="FILE", help="read them over JDBC, with the options in this JSON file")
+    add("--database", metavar="FILE", help="read them over JDBC, as this JSON file says")
 
 
 def _add_model(parser: argparse.ArgumentParser) -> None:

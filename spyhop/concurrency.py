@@ -24,6 +24,8 @@ def map_concurrently(
     """``job(item)`` for every item, in order. The first failure cancels the rest and is raised."""
     with ThreadPoolExecutor(parallelism) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        wait(futures, return_when=FIRST_EXCEPTION)
-        pool.shutdown(cancel_futures=True)
+        try:
+            wait(futures, return_when=FIRST_EXCEPTION)
+        finally:
+            pool.shutdown(cancel_futures=True)
     return [future.result() for future in futures if not future.cancelled()]

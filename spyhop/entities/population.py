@@ -21,7 +21,7 @@ MAX_BROADCAST_USERS = 1_000_000
 
 
 def draw_cohorts(users: DataFrame, cohort_size: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """At most ``cohort_size`` random users per cohort, with ``draw_number`` and ``cohort_users``."""
+    """Up to ``cohort_size`` random users per cohort, with ``draw_number`` and ``cohort_users``."""
     drawn = draw(users, "user_id", ["cohort_start"], size=cohort_size, seed=seed, purpose="cohort")
     return drawn.withColumnRenamed("group_rows", "cohort_users")
 

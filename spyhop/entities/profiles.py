@@ -15,6 +15,7 @@ from spyhop.features.definitions import Feature, choose
 from spyhop.features.encoding import filled_matrix
 from spyhop.features.primitives import MAX, MEAN, NUM_UNIQUE, SUM
 from spyhop.features.synthesis import synthesize
+from spyhop.functions.numbers import or_zero
 
 # Every aggregate of the single trades, and a short list that leads most models.
 TRADE_FEATURES = (
@@ -60,18 +61,17 @@ def activity_features(days: int) -> list[Column]:
     """
     inside = f"ts < signup_ts + INTERVAL {days:d} DAYS"
     day = "datediff(date(ts), date(signup_ts))"
-    words = [f"if({inside} AND {day} DIV 64 = {n}, {day} % 64, NULL)" for n in range(days // 64 + 1)]
+    days_per_word = [
+        NUM_UNIQUE.of(f"if({inside} AND {day} DIV 64 = {word}, {day} % 64, NULL)", small_codes=True)
+        for word in range(days // 64 + 1)
+    ]
     fee, amount = f"if({inside}, fee, NULL)", f"if({inside}, amount, NULL)"
-
-    def figure(template: str, value: str) -> Column:
-        return F.expr(f"coalesce({template.replace('{x}', value)}, 0)")
-
     return [
-        F.expr(f"count_if({inside}) AS trade_count"),
-        sum(figure(NUM_UNIQUE.small_code_sql, word) for word in words).alias("active_days"),
-        figure(SUM.sql, fee).alias("sum_fee"),
-        figure(MEAN.sql, amount).alias("mean_amount"),
-        figure(MAX.sql, amount).alias("max_amount"),
+        F.expr(f"count_if({inside})").alias("trade_count"),
+        sum(or_zero(F.expr(count)) for count in days_per_word).alias("active_days"),
+        or_zero(F.expr(SUM.of(fee))).alias("sum_fee"),
+        or_zero(F.expr(MEAN.of(amount))).alias("mean_amount"),
+        or_zero(F.expr(MAX.of(amount))).alias("max_amount"),
     ]
 
 

@@ -13,7 +13,7 @@ AMOUNT_TOPIC = "clv_amount"
 
 
 def latest_prediction() -> Column:
-    """Aggregate: the greatest ``report_date`` with the highest ``class_prediction`` of that date."""
+    """Aggregate: the greatest ``report_date`` and that date's highest ``class_prediction``."""
     return F.max(F.struct("report_date", "class_prediction"))
 
 

@@ -85,9 +85,10 @@ def sketched_curve(cases: DataFrame, by: Sequence[str]) -> DataFrame:
             F.expr("max(cases) FILTER (WHERE label = 0) AS all_others"),
         )
     )
-    group = Window.partitionBy(*by)
+    # A group has at most twice SKETCH_POINTS steps.
+    falling = Window.partitionBy(*by).orderBy(F.desc("score"))
     ladder = steps.withColumns(
-        {f"running_{c}": F.sum(c).over(group.orderBy(F.desc("score"))) for c in ("whales", "others")}
+        {f"running_{name}": F.sum(name).over(falling) for name in ("whales", "others")}
     )
     curves = ladder.groupBy(*by).agg(
         F.max("all_whales").alias("whales"),

@@ -22,13 +22,13 @@ OUTCOMES = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
 @dataclass(frozen=True)
 class Nudge:
-    """An offer that has a ``cost`` for every user who gets it and earns ``revenue`` from a whale."""
+    """An offer with a ``cost`` for every user who gets it, and ``revenue`` from every whale."""
 
     revenue: float = 25
     cost: float = 5
 
     def profit(self) -> Column:
-        """Over ``tp``, ``fn`` and ``fp``. A missed whale costs the gain that it would have given."""
+        """Over ``tp``, ``fn`` and ``fp``. A missed whale costs the gain it would have given."""
         return (self.revenue - self.cost) * (F.col("tp") - F.col("fn")) - self.cost * F.col("fp")
 
 
@@ -91,7 +91,9 @@ def confusion_by_stage(
     return (
         default.withColumn("stage", F.lit("default"))
         .unionByName(tuned.withColumn("stage", F.lit("tuned")))
-        .selectExpr(*by, "stage", f"stack(4, {cells}) AS (actual, predicted, threshold, user_count)")
+        .selectExpr(
+            *by, "stage", f"stack(4, {cells}) AS (actual, predicted, threshold, user_count)"
+        )
     )
 
 

@@ -149,7 +149,7 @@ def required_columns(target: str, features: Iterable[Feature]) -> dict[str, set[
 
 
 def save_definitions(spark: SparkSession, path: str, features: Sequence[Feature]) -> None:
-    """Write the definitions to a JSON file, in order and with their learned category values."""
+    """Write the definitions to a new JSON file, in order and with their learned category values."""
     write_json(spark, path, [{"label": f.label, **_to_record(f)} for f in features])
 
 

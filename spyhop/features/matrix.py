@@ -48,7 +48,8 @@ def feature_matrix(
 
 def indicator_sql(indicator: Indicator, value: str) -> str:
     """The indicator as SQL, given the SQL of the value that it tests."""
-    test = f"{value} IN ({', '.join(map(literal, indicator.values))})" if indicator.values else False
+    listed = ", ".join(map(literal, indicator.values))
+    test = f"{value} IN ({listed})" if listed else "false"
     return f"if({test}, 0, 1)" if indicator.unknown else f"if({test}, 1, 0)"
 
 
@@ -70,7 +71,7 @@ def _with_features(
             case Stored():
                 return identifier(feature.column)
             case Transformed():
-                return f"({feature.primitive.sql.replace('{x}', sql(feature.source))})"
+                return feature.primitive.of(sql(feature.source))
             case Indicator():
                 return indicator_sql(feature, sql(feature.source))
             case Aggregated():
@@ -101,8 +102,9 @@ def _join_relatives(
         for group in _aggregation_groups(on_path):
             summary = _aggregates(entities, path, group).toDF(*entity.key, *map(columns.get, group))
             rows = rows.join(summary, entity.key[0], "left")
-    for link, group in sorted(by_link.items(), key=lambda i: i[0].column not in entity.hot_parents):
-        parents = _parent_features(entities, link, group).toDF(link.column, *map(columns.get, group))
+    for link, group in by_link.items():
+        parents = _parent_features(entities, link, group)
+        parents = parents.toDF(link.column, *map(columns.get, group))
         rows = look_up_parents(rows, parents, link.column, entity.hot_parents.get(link.column, ()))
     return rows, columns
 
@@ -113,15 +115,18 @@ def _aggregation_groups(features: list[Aggregated]) -> list[list[Aggregated]]:
     Beside a distinct count, Spark keeps the buffers of all other aggregates once per distinct
     value instead of once per parent. With many of them, a second, narrow pass is cheaper.
     """
-    distinct = [feature for feature in features if "DISTINCT" in _template(feature).upper()]
+    distinct = [feature for feature in features if "DISTINCT" in _apply(feature, "").upper()]
     others = [feature for feature in features if feature not in distinct]
     return [others, distinct] if len(others) * len(distinct) > _MAX_REPEATED_BUFFERS else [features]
 
 
-def _template(feature: Aggregated) -> str:
-    primitive = feature.primitive
-    cheaper = primitive.small_code_sql if _has_small_codes(feature.source) else None
-    return cheaper or primitive.sql
+def _apply(feature: Aggregated, value: str) -> str:
+    """The feature's aggregation of ``value``, in its cheaper form where the source allows that."""
+    source = feature.source
+    while isinstance(source, Inherited):
+        source = source.source
+    small_codes = isinstance(source, Transformed) and source.primitive.small_codes
+    return feature.primitive.of(value, small_codes)
 
 
 def _beneath_row_steps(feature: Feature) -> Feature:
@@ -184,13 +189,13 @@ def _aggregates(
     def sql(feature: Aggregated) -> str:
         source = feature.source
         if source is None:
-            return _template(feature)
+            return feature.primitive.sql
         value = identifier(source.name)
         if source.kind is Kind.NUMERIC and not types[source.name].startswith("decimal"):
             value = f"double({value})"
         if feature in gathering:
             value = f"if(_is_hot, NULL, {value})"
-        return _template(feature).replace("{x}", value)
+        return _apply(feature, value)
 
     slots = {feature: f"_value_{position}" for position, feature in enumerate(features)}
     summary = rows.groupBy(_PARENT).agg(*[F.expr(f"{sql(f)} AS {slots[f]}") for f in features])
@@ -209,9 +214,3 @@ def _aggregates(
             .drop("value")
         )
     return summary
-
-
-def _has_small_codes(feature: Feature | None) -> bool:
-    while isinstance(feature, Inherited):
-        feature = feature.source
-    return isinstance(feature, Transformed) and feature.primitive.small_codes

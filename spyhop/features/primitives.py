@@ -29,6 +29,10 @@ class Transform:
     sql: str
     small_codes: bool = False
 
+    def of(self, value: str) -> str:
+        """The SQL that applies this transform to the SQL ``value``."""
+        return f"({self.sql.replace('{x}', value)})"
+
 
 @dataclass(frozen=True)
 class Aggregation:
@@ -51,6 +55,11 @@ class Aggregation:
     small_code_sql: str | None = None
     for_hot_parents: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
 
+    def of(self, value: str, small_codes: bool = False) -> str:
+        """The SQL that aggregates the SQL ``value``."""
+        cheaper = self.small_code_sql if small_codes else None
+        return (cheaper or self.sql).replace("{x}", value)
+
 
 DAY = Transform("day", Kind.DATETIME, Kind.DISCRETE, "dayofmonth({x})", small_codes=True)
 WEEK = Transform("week", Kind.DATETIME, Kind.DISCRETE, "weekofyear({x})", small_codes=True)

@@ -44,4 +44,5 @@ def _bits(seed: int, purpose: str, key: str) -> str:
 
 
 def _uniform(seed: int, purpose: str, key: str) -> str:
-    return f"shiftrightunsigned({_bits(seed, purpose, key)}, {64 - _DOUBLE_BITS}) / {2**_DOUBLE_BITS}D"
+    top_bits = f"shiftrightunsigned({_bits(seed, purpose, key)}, {64 - _DOUBLE_BITS})"
+    return f"{top_bits} / {2**_DOUBLE_BITS}D"

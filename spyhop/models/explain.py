@@ -137,7 +137,8 @@ def _score_neighbours(
 
     def draw_values(options: Sequence[Bin]) -> np.ndarray:
         shapes = np.array([(b.bin_mean, b.bin_std, b.bin_min, b.bin_max) for b in options])
-        mean, std, least, greatest = random.choice(shapes, count, p=[b.frequency for b in options]).T
+        frequencies = [b.frequency for b in options]
+        mean, std, least, greatest = random.choice(shapes, count, p=frequencies).T
         return random.normal(mean, std).clip(least, greatest)
 
     values = {name: draw_values(bins[name]) for name in forest.inputs}

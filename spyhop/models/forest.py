@@ -24,9 +24,10 @@ from spyhop.scratch import materialize
 _VECTOR = "_vector"
 _RESULT = "_result"
 
-_MAX_ROWS_PER_TASK = 50_000
-_MIN_ROWS_PER_TASK = 2_000
-_TASKS_FOR_SMALL_FITS = 8
+_TASK_ROWS = 250_000
+_SMALL_TASK_ROWS = 2_500
+_SMALL_TASK_ROWS_WITH_MANY_FITS = 40_000
+_MAX_SMALL_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -67,21 +68,27 @@ class Forest:
         self.model.write().session(spark).save(path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, problem: Problem, inputs: Sequence[str]) -> Forest:
-        kind = RandomForestClassificationModel if problem.class_names else RandomForestRegressionModel
+    def load(
+        cls, spark: SparkSession, path: str, problem: Problem, inputs: Sequence[str]
+    ) -> Forest:
+        classifies = bool(problem.class_names)
+        kind = RandomForestClassificationModel if classifies else RandomForestRegressionModel
         return cls(problem, tuple(inputs), kind.read().session(spark).load(path))
 
 
-def arrange(examples: DataFrame, rows: int, fits: int = 1, key: str = "user_id") -> DataFrame:
-    """Store about ``rows`` examples in a layout that depends on nothing but their keys and number.
+def arrange(examples: DataFrame, rows: int, many_fits: bool = False) -> DataFrame:
+    """Store about ``rows`` examples in a layout that depends on nothing but their ids and number.
 
     MLlib draws its bootstrap samples per partition, in row order. With a fixed layout the same
     seed gives the same forest, however the input was divided and whichever tasks are run again.
-    Small sets get fewer partitions the more ``fits`` will run on them side by side.
+
+    Every partition adds a full set of split statistics to each level's shuffle, so partitions are
+    large. A small set is still divided to keep cores busy, unless ``many_fits`` will do that.
     """
-    while_small = min(_TASKS_FOR_SMALL_FITS // fits, rows // _MIN_ROWS_PER_TASK)
-    partitions = max(1, while_small, math.ceil(rows / _MAX_ROWS_PER_TASK))
-    return materialize(examples.repartition(partitions, key).sortWithinPartitions(key))
+    small_task = _SMALL_TASK_ROWS_WITH_MANY_FITS if many_fits else _SMALL_TASK_ROWS
+    while_small = min(math.ceil(rows / small_task), _MAX_SMALL_TASKS)
+    partitions = max(1, while_small, math.ceil(rows / _TASK_ROWS))
+    return materialize(examples.repartition(partitions, "user_id").sortWithinPartitions("user_id"))
 
 
 def packed(examples: DataFrame, inputs: Sequence[str]) -> DataFrame:

@@ -52,7 +52,7 @@ def _moments(shares_bin: np.ndarray, outputs: np.ndarray) -> np.ndarray:
 
 
 def _forward_select(moments: np.ndarray, count: int) -> np.ndarray:
-    """Add, ``count`` times and for all users at once, the feature that explains most of the rest."""
+    """Add the feature that explains most of the rest, ``count`` times, for all users at once."""
     rest = moments.copy()
     users = np.arange(len(rest))
     chosen = np.empty((len(rest), 0), dtype=np.int64)

@@ -37,7 +37,7 @@ def cross_predict(
     """
     strata = ["label"] if problem.class_names else []
     dealt = assign_folds(packed(examples, inputs), "user_id", strata, folds, settings.seed)
-    dealt = arrange(dealt, examples.count(), fits=folds)
+    dealt = arrange(dealt, examples.count(), many_fits=True)
 
     def predict_fold(fold: int) -> DataFrame:
         own, others = dealt.where(F.col("fold") == fold), dealt.where(F.col("fold") != fold)
@@ -59,8 +59,8 @@ def binary_fold_figures(predictions: DataFrame, folds: int = FOLDS) -> DataFrame
 
 def regression_fold_figures(predictions: DataFrame) -> DataFrame:
     """``rmse`` and ``r2`` of every fold, with their ``_mean`` and ``_std`` over folds."""
-    figures = regression_metrics(predictions, ["fold"]).withColumnRenamed("case_count", "fold_users")
-    return _with_fold_summary(figures, ["r2", "rmse"])
+    figures = regression_metrics(predictions, ["fold"])
+    return _with_fold_summary(figures.withColumnRenamed("case_count", "fold_users"), ["r2", "rmse"])
 
 
 def out_of_bag_predict(
@@ -77,7 +77,7 @@ def out_of_bag_predict(
     """
     counts = [bootstrap_count(settings.seed, f"bag {n}", "user_id") for n in range(settings.trees)]
     rows, *sample_sizes = examples.agg(F.count("*"), *map(F.sum, counts)).first()
-    examples = arrange(packed(examples, inputs), rows, fits=settings.trees)
+    examples = arrange(packed(examples, inputs), rows, many_fits=True)
     numbers = [number for number, size in enumerate(sample_sizes) if size]
 
     def fit_tree(number: int) -> Forest:

@@ -30,8 +30,8 @@ def conform(frame: DataFrame, schema: str) -> DataFrame:
 
 def decimals_as_doubles(frame: DataFrame, but: Sequence[str] = ()) -> DataFrame:
     """Money is summed as decimals and handed on as doubles."""
-    decimals = [name for name, kind in frame.dtypes if kind.startswith("decimal")]
-    return frame.withColumns({n: F.col(identifier(n)).cast("double") for n in decimals if n not in but})
+    decimals = {name for name, kind in frame.dtypes if kind.startswith("decimal")} - set(but)
+    return frame.withColumns({name: F.col(identifier(name)).cast("double") for name in decimals})
 
 
 def stack_features(

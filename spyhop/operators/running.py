@@ -16,7 +16,7 @@ def running_totals(
     """Add ``running_X`` and ``total_X`` for every non-null column X of ``amounts``.
 
     ``running_X`` sums X over the rows of the group up to and including this one in ``order``,
-    which must not tie within a group; ``total_X`` sums it over the whole group.
+    and any that tie with it; ``total_X`` sums it over the whole group.
 
     A window partitioned by ``by`` would sort each group in one task. Here the rows are cut into
     even slices by range, each slice is summed by itself, and only one subtotal per group and slice
@@ -38,7 +38,7 @@ def running_totals(
         *[F.sum(name).over(group).alias(f"total_{name}") for name in amounts],
     )
 
-    so_far = Window.partitionBy("_piece").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("_piece").orderBy(order)
     return (
         sliced.select(*frame.columns, piece)
         .join(offsets, "_piece")
@@ -51,3 +51,18 @@ def running_totals(
             *[f"total_{name}" for name in amounts],
         )
     )
+
+
+def running_total_by_key(
+    frame: DataFrame, key: str, order: Column, amount: str, hot_keys: Sequence
+) -> DataFrame:
+    """Add ``running_X`` for ``amount``, where most values of the non-null ``key`` have few rows.
+
+    Those get a plain window, and only the ``hot_keys`` are sliced.
+    """
+    plain = F.sum(amount).over(Window.partitionBy(key).orderBy(order)).alias(f"running_{amount}")
+    if not hot_keys:
+        return frame.select("*", plain)
+    is_hot = F.col(key).isin(list(hot_keys))
+    sliced = running_totals(frame.where(is_hot), [key], order, [amount]).drop(f"total_{amount}")
+    return frame.where(~is_hot).select("*", plain).unionByName(sliced)

@@ -35,7 +35,10 @@ def merge_trades(store: TableStore, population: Population, trades: DataFrame, l
     columns = ["trade_id", "loaded_ts", "user_id", "ts", "amount", "fee", "is_real"]
     arrived = materialize(observed_trades(population, trades).select(columns))
     first_loaded, last_loaded, first_day, last_day = arrived.selectExpr(
-        *[f"string({end}({value}))" for value in ("loaded_ts", "date(ts)") for end in ("min", "max")]
+        "string(min(loaded_ts))",
+        "string(max(loaded_ts))",
+        "string(date(min(ts)))",
+        "string(date(max(ts)))",
     ).first()
     if first_loaded is None:
         return

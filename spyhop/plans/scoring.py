@@ -75,7 +75,7 @@ def score(
 
 
 def backfill(tables: RawTables, model: Model, folder: str) -> DataFrame:
-    """Score all users and store them by ``cohort_start``, replacing those months' earlier scores."""
+    """Score all users and store them by ``cohort_start``, in place of those months' old scores."""
     columns = ["signup_ts", "cohort_start"]
     predicted = model.forest.predict(model_inputs(tables, model, keep=columns))
     scores = predicted.select("user_id", "prediction", *columns)

@@ -156,7 +156,7 @@ def all_features(
     settings: TrainingSettings = TrainingSettings(),
     keep: Sequence[str] = (),
 ) -> tuple[DataFrame, list[Feature]]:
-    """Build and check the entities; returns every generated feature, unencoded, with definitions."""
+    """Build and check the entities; gives the unencoded matrix and its definitions."""
     entities = model_entities(tables, population)
     require_unique_keys(entities)
     features = synthesize(

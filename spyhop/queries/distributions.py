@@ -39,9 +39,8 @@ def scoring_population_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each later month has moved from the training users, to tell when to retrain."""
     tables = RawTables.in_folder(spark, data_dir)
     population = Population.of(tables["app_users"], DateRange(TRAINING_SIGNUPS.first))
-    matrix = materialize(
-        trade_profiles(population, tables["trades"], LEADING_FEATURES, ["signup_ts", "cohort_start"])
-    )
+    keep = ["signup_ts", "cohort_start"]
+    matrix = materialize(trade_profiles(population, tables["trades"], LEADING_FEATURES, keep))
     trained = TRAINING_SIGNUPS.contains(F.col("signup_ts"))
     return distributions.population_drift(
         matrix.where(trained), matrix.where(~trained), LEADING_FEATURES

@@ -116,12 +116,13 @@ def window_length_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_aggregate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user, aggregates over the members and the pooled trades of their cohort."""
     of_members = ["mean_age", "percent_true_referred", "num_unique_country"]
-    of_trades = ["sum_amount", "mean_amount", "std_amount", "max_amount", "num_unique_instrument_id"]
+    of_trades = ["sum_amount", "mean_amount", "std_amount", "max_amount"]
     names = {
         "cohort_users_count": "cohort_users",
         **{f"cohort_users_{name}": name for name in of_members},
         "cohort_trades_count": "trade_count",
         **{f"cohort_trades_{name}": name for name in of_trades},
+        "cohort_trades_num_unique_instrument_id": "num_unique_instrument_id",
     }
     return _filled(_cohort_entities(spark, data_dir), "users", names, keep=["cohort_start"])
 
@@ -187,7 +188,8 @@ def trade_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def two_entity_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature that two linked tables give: users and their first three weeks of events."""
     tables = RawTables.in_folder(spark, data_dir)
-    population = Population.of(tables["app_users"].select("user_id", "age", "referred", "signup_ts"))
+    users = tables["app_users"].select("user_id", "age", "referred", "signup_ts")
+    population = Population.of(users)
     events = linked.events_entity(observed_events(population, tables["app_events"]))
     entities = EntitySet([linked.users_entity(population.users), events], [linked.USER_EVENTS])
     return compute_matrix(entities, "users", synthesize(entities, "users"))
@@ -222,7 +224,8 @@ def saved_feature_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     training = linked.trade_entities(Population.of(users, TRAINING_SIGNUPS), trades)
     generated = with_short_names(synthesize(training, "users"))
     categories = choose(generated, ["country", "channel", "signup_month"])
-    vocabulary = encoding.learn_vocabulary(compute_matrix(training, "users", categories), categories)
+    seen = compute_matrix(training, "users", categories)
+    vocabulary = encoding.learn_vocabulary(seen, categories)
     indicators = encoding.with_indicators(categories, vocabulary, min_slots=0)
     figures = choose(generated, ["trade_count", "sum_fee", "mean_amount"])
     save_definitions(spark, path, [*indicators, *figures])

@@ -10,6 +10,7 @@ from spyhop.models.explain import EXPLANATION_SCHEMA
 from spyhop.models.problems import Problem
 from spyhop.models.saved import Model
 from spyhop.operators.reshape import conform, small_frame
+from spyhop.operators.sampling import FOLDS
 from spyhop.plans import reports, scoring
 from spyhop.plans.rolling import train_and_score_monthly
 from spyhop.plans.training import Training, TrainingSettings, train
@@ -140,7 +141,8 @@ def value_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "fold int, drawn_users bigint, fold_users bigint, label_variance double, rmse double, "
         "r2 double, r2_mean double, r2_std double, rmse_mean double, rmse_std double"
     )
-    return _report_table(_train(spark, data_dir, Problem.REGRESSION), "cross_validation", schema)
+    folds = _report_table(_train(spark, data_dir, Problem.REGRESSION), "cross_validation", schema)
+    return folds.where(F.col("drawn_users") >= FOLDS)
 
 
 def _train(

@@ -26,10 +26,11 @@ SPEND_TIERS = ValueTiers(medium=100_000, high=600_000)
 def order_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's orders, order lines and nation, as direct, stacked and inherited features."""
     tables = RawTables.in_folder(spark, data_dir)
+    nations = tables["customer"].select("c_nationkey").distinct()
     huge_orders = find_hot_keys(tables["lineitem"], "l_orderkey")
     entities = EntitySet(
         [
-            Entity("nations", tables["customer"].select("c_nationkey").distinct(), ("c_nationkey",)),
+            Entity("nations", nations, ("c_nationkey",)),
             Entity("customers", tables["customer"], ("c_custkey",)),
             Entity("orders", tables["orders"], ("o_orderkey",)),
             Entity("lines", tables["lineitem"], hot_parents={"l_orderkey": huge_orders}),

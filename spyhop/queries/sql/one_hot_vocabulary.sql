@@ -6,7 +6,8 @@ WITH cells(feature, category) AS (
 ),
 commonest AS (
     SELECT feature,
-           row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, category)::INTEGER AS slot,
+           row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, category)::INTEGER
+               AS slot,
            category, count(*) AS user_count
     FROM cells
     WHERE category IS NOT NULL

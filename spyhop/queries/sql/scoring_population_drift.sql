@@ -4,7 +4,8 @@ WITH trained AS (
     WHERE signup_ts::DATE BETWEEN DATE '2016-10-01' AND DATE '2017-09-30'
 ),
 cuts AS (
-    SELECT feature, quantile_cont(x, [0.25, 0.5, 0.75]) AS edges, avg(x) AS train_mean, count(*) AS n
+    SELECT feature, quantile_cont(x, [0.25, 0.5, 0.75]) AS edges,
+           avg(x) AS train_mean, count(*) AS n
     FROM trained
     GROUP BY feature
 ),
@@ -27,6 +28,9 @@ later AS (
 SELECT cohort_start, feature, sum(users)::BIGINT AS user_count, train_mean,
        sum(total) / sum(users) AS cohort_mean,
        1 - sum(least(cohort_share, coalesce(train_share, 0))) AS distance
-FROM (SELECT *, users / sum(users) OVER (PARTITION BY cohort_start, feature) AS cohort_share FROM later)
+FROM (
+    SELECT *, users / sum(users) OVER (PARTITION BY cohort_start, feature) AS cohort_share
+    FROM later
+)
 LEFT JOIN expected USING (feature, bin)
 GROUP BY cohort_start, feature, train_mean

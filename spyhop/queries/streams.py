@@ -21,8 +21,10 @@ def stream_daily_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily transaction table, kept current while trades stream in."""
     tables, folder = RawTables.in_folder(spark, data_dir), new_folder(spark, "daily")
     trades = _replay_trades(tables, "ts", "amount", "fee", "is_real")
-    maintain_daily_transactions(trades, Population.of(tables["app_users"]), folder).awaitTermination()
-    return decimals_as_doubles(TableStore(spark, folder).read(DAILY).drop("first_load", "last_load"))
+    population = Population.of(tables["app_users"])
+    maintain_daily_transactions(trades, population, folder).awaitTermination()
+    daily = TableStore(spark, folder).read(DAILY)
+    return decimals_as_doubles(daily.drop("first_load", "last_load"))
 
 
 def stream_time_to_event(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,4 +53,5 @@ def stream_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_trades(tables: RawTables, *columns: str) -> DataFrame:
-    return replay(tables["trades"].select("trade_id", "user_id", "loaded_ts", *columns), "loaded_ts")
+    history = tables["trades"].select("trade_id", "user_id", "loaded_ts", *columns)
+    return replay(history, "loaded_ts")

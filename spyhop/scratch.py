@@ -35,7 +35,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, now, and keep its rows, partitions and order in the shared folder."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint(eager=True)
+    # A checkpoint keeps its source's column ids, which can fail a later join of the two.
+    return frame.toDF(*frame.columns).checkpoint(eager=True)
 
 
 def _temporary_folder(master: str) -> str:

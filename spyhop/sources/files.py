@@ -33,8 +33,9 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write a new file; an existing one is never replaced."""
     system, location = _locate(spark, path)
-    stream = system.create(location, True)
+    stream = system.create(location, False)
     try:
         stream.write(json.dumps(document, indent=1).encode())
     finally:

@@ -18,6 +18,8 @@ WHALE_TOPIC = "clv_prediction"
 MODEL_TYPE = "randomforest"
 RECORD_COLUMNS = ["topic_type", "report_date", "model_type", "user_id", "class_prediction", "prob"]
 
+_RANGE_PREFIX = "results"
+
 
 def record_columns(
     prediction: str, run_date: date | None = None, model_type: Column | None = None
@@ -37,44 +39,36 @@ def record_columns(
     ]
 
 
-def range_folder(folder: str, signups: DateRange) -> str:
-    """Where the records of a signup range go, such as ``results2018-04-01-2018-04-30``."""
-    return f"{folder}/results{signups.first}-{signups.last or ''}"
-
-
 def write_range_csv(records: DataFrame, folder: str, signups: DateRange) -> None:
-    """Write the records of one signup range, in place of those of an earlier run."""
-    records.select(RECORD_COLUMNS).write.csv(
-        range_folder(folder, signups),
-        mode="overwrite",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    """Write the records of one signup range, in place of those of an earlier run.
+
+    They go to a subfolder named for the range, such as ``results2018-04-01-2018-04-30``.
+    """
+    _write_csv(records, f"{folder}/{_RANGE_PREFIX}{signups.first}-{signups.last or ''}")
 
 
 def write_monthly_csv(records: DataFrame, folder: str) -> None:
-    """Write records to one range folder per month of their ``cohort_start``.
+    """Like :func:`write_range_csv`, for each month in the records' ``cohort_start``.
 
     ``partitionBy`` cannot give folders these names. It is used to sort the records into months in
     one pass, so that each month's export then reads its own rows only.
     """
     spark = records.sparkSession
     staged = new_folder(spark, "records-by-month")
-    records.hint("rebalance", "cohort_start").write.partitionBy("cohort_start").parquet(staged)
+    days = F.concat_ws("-", "cohort_start", F.last_day("cohort_start")).alias("days")
+    by_month = records.select(*RECORD_COLUMNS, days).hint("rebalance", "days")
+    by_month.write.partitionBy("days").parquet(staged)
 
     def export(partition: str) -> None:
-        month = DateRange.month_of(date.fromisoformat(partition.removeprefix("cohort_start=")))
         rows = spark.read.schema(PREDICTION_SCHEMA).parquet(f"{staged}/{partition}")
-        write_range_csv(rows, folder, month)
+        _write_csv(rows, f"{folder}/{_RANGE_PREFIX}{partition.removeprefix('days=')}")
 
     map_concurrently(spark, export, list_names(spark, staged))
 
 
 def read_range_csv(spark: SparkSession, folder: str) -> DataFrame:
     """All records under ``folder``, each with the name of its range ``folder``."""
-    ranges = [f"{folder}/{name}" for name in list_names(spark, folder) if name.startswith("results")]
+    ranges = [f"{folder}/{n}" for n in list_names(spark, folder) if n.startswith(_RANGE_PREFIX)]
     if not ranges:
         return small_frame(spark, [], f"folder string, {PREDICTION_SCHEMA}")
     records = spark.read.csv(
@@ -83,3 +77,14 @@ def read_range_csv(spark: SparkSession, folder: str) -> DataFrame:
     name = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
     # The reader takes empty text for null, which no text column of a record can be.
     return records.select(name.alias("folder"), *RECORD_COLUMNS).fillna("")
+
+
+def _write_csv(records: DataFrame, path: str) -> None:
+    records.select(RECORD_COLUMNS).write.csv(
+        path,
+        mode="overwrite",
+        header=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any, TypedDict
 
@@ -25,7 +25,10 @@ class _Part(TypedDict):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's definition. With a ``key``, a newer row supersedes the older row of its key."""
+    """A table's definition.
+
+    With a ``key``, a commit holds at most one row per key, which supersedes any older one.
+    """
 
     name: str
     schema: str
@@ -51,18 +54,17 @@ class TableStore:
         return self._state["notes"]
 
     def read(self, table: StoredTable) -> DataFrame:
-        return self._newest(table, self._read_parts(table, self._parts(table)))
+        return self._read(table, lambda versions: versions)
 
     def lookup(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """The stored rows that share their key with one of ``rows``; materialize those first.
 
         The keys of a small batch are broadcast, so the table is only scanned, never shuffled.
         """
-        key, parts = list(table.key), self._parts(table)
-        if not parts:
+        if not self._parts(table):
             return self.read(table)
-        wanted = broadcast_if_small(rows.select(key))
-        return self._newest(table, self._read_parts(table, parts).join(wanted, key, "semi"))
+        wanted = broadcast_if_small(rows.select(*table.key))
+        return self._read(table, lambda versions: versions.join(wanted, list(table.key), "semi"))
 
     def commit(
         self,
@@ -84,6 +86,11 @@ class TableStore:
     def _parts(self, table: StoredTable) -> list[_Part]:
         return self._state["parts"].get(table.name, [])
 
+    def _read(self, table: StoredTable, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        parts = self._parts(table)
+        versions = narrow(self._read_parts(table, parts))
+        return self._newest(table, versions) if len(parts) > 1 else versions.drop("_version")
+
     def _extend(self, table: StoredTable, rows: DataFrame, parts: list[_Part]) -> list[_Part]:
         """Write ``rows`` after ``parts`` and return the table's new list of parts.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
@@ -21,6 +22,7 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -37,15 +39,16 @@ def start(
 ) -> StreamingQuery:
     """Start a stream that runs ``every`` interval, such as "10 minutes", or until caught up."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    unset = [name for name in _STREAM_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STREAM_SETTINGS[name])
-    try:
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
-    finally:
-        # The stream has taken its own copy of the settings.
+    with _SETTINGS_LOCK:
+        unset = [name for name in _STREAM_SETTINGS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, _STREAM_SETTINGS[name])
+        try:
+            return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
+        finally:
+            # The stream has taken its own copy of the settings.
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def commit_batches(

@@ -35,11 +35,12 @@ def score_arriving_users(
     cohorts = DateRange(shift_month(first_signup, 0))
     features = materialize(model_inputs(tables, model, cohorts, keep=["cohort_start"]))
     unknown = F.raise_error(F.format_string("user %d is not in the static tables", "user_id"))
+    known_id = F.when(F.isnull("cohort_start"), unknown).otherwise(F.col("user_id"))
     due = (
         users.where(DateRange(first_signup).contains(F.col("signup_ts")))
         .select("user_id")
         .join(features, "user_id", "left")
-        .withColumn("user_id", F.when(F.isnull("cohort_start"), unknown).otherwise(F.col("user_id")))
+        .withColumn("user_id", known_id)
     )
     predicted = model.forest.predict(due)
     records = predicted.select(*record_columns("prediction", run_date))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spyhop.entities.labels import ValueTiers
 from spyhop.functions.numbers import or_zero
 from spyhop.functions.times import watermark_time
+from spyhop.operators.running import running_total_by_key
+from spyhop.operators.skew import find_hot_keys
 from spyhop.scratch import materialize
 from spyhop.sources.store import StoredTable, TableStore
 from spyhop.streaming.runner import Changes, commit_batches, start
@@ -35,7 +37,7 @@ def maintain_value_labels(
     """
 
     def changes_for(batch: DataFrame, store: TableStore) -> Changes:
-        loads = batch.groupBy("user_id", "loaded_ts").agg(F.sum("fee").alias("fees"))
+        loads = batch.groupBy("user_id", "loaded_ts").agg(or_zero(F.sum("fee")).alias("fees"))
         loads = materialize(loads.join(users.select("user_id"), "user_id", "semi"))
         return Changes(add={USER_VALUES: _advance(store.lookup(USER_VALUES, loads), loads, tiers)})
 
@@ -61,21 +63,20 @@ def _advance(stored: DataFrame, loads: DataFrame, tiers: ValueTiers) -> DataFram
     """Continue the stored users' running totals through their new ``loads``.
 
     A batch may end in the middle of a load. So a user's stored total re-enters as part of their
-    last load, and reaching the tier in that load is judged again. The window sees one row per
-    user and load of this batch, however many trades the user made.
+    last load, and reaching the tier in that load is judged again.
     """
     settled = F.when(F.col("whale_since") < F.col("last_loaded_ts"), F.col("whale_since"))
     opening = stored.select(
         "user_id", F.col("last_loaded_ts").alias("loaded_ts"), "fees", settled.alias("settled")
     )
-    running = F.sum("fees").over(Window.partitionBy("user_id").orderBy("loaded_ts"))
-    reached = F.when(or_zero("running") >= tiers.high, F.col("loaded_ts"))
+    steps = opening.unionByName(loads, allowMissingColumns=True)
+    hot_users = find_hot_keys(loads, "user_id")
+    reached = F.when(F.col("running_fees") >= tiers.high, F.col("loaded_ts"))
     return (
-        opening.unionByName(loads, allowMissingColumns=True)
-        .withColumn("running", running)
+        running_total_by_key(steps, "user_id", F.col("loaded_ts"), "fees", hot_users)
         .groupBy("user_id")
         .agg(
-            or_zero(F.sum("fees")).alias("fees"),
+            F.sum("fees").alias("fees"),
             F.min(F.least("settled", reached)).alias("whale_since"),
             F.max("loaded_ts").alias("last_loaded_ts"),
         )

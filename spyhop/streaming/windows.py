@@ -36,7 +36,7 @@ def release_window_features(
     so none is released twice. Until then a user's trades wait in a table. That table is cleared of
     released users once per day of the clock, so it does not grow with history.
     """
-    deadline = F.col("deadline")
+    deadline, allowed = F.col("deadline"), days(population.observed_days + grace_days)
 
     def changes_for(batch: DataFrame, store: TableStore) -> Changes:
         before = store.notes.get("clock")
@@ -49,7 +49,7 @@ def release_window_features(
         waiting = store.read(_WAITING)
         counted = (
             population.observed(batch)
-            .withColumn("deadline", F.col("signup_ts") + days(population.observed_days + grace_days))
+            .withColumn("deadline", F.col("signup_ts") + allowed)
             .where(F.col("loaded_ts") < deadline)
             .select(waiting.columns)
         )

@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from spyhop.operators.skew import HOT_KEY_SETTING
 from spyhop.session import build_session
 from tests import odd_tables
-from tests.helpers import session_settings
+from tests.helpers import AS_IF_LARGE, session_settings
+
+_FOR_MANY_SHORT_JOBS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "8g",
+            "spark.driver.extraJavaOptions": _FOR_MANY_SHORT_JOBS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -59,7 +61,5 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Plan small tables like huge ones: none fits a broadcast, and busy keys are hot."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_SETTING: "20"}
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield

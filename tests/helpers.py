@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import duckdb
@@ -14,14 +15,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spyhop.operators.reshape import small_frame
+from spyhop.operators.skew import HOT_KEY_SETTING
 from spyhop.queries.plain_sql import plain_sql
 from tests.odd_tables import ALL_SCHEMAS
 
+# Plans small tables like huge ones: none fits a broadcast, and busy keys are hot.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_SETTING: "20"}
+
+
+def run_side_by_side(job: Callable[[str], object], names: Iterable[str]) -> Callable[[str], object]:
+    """Small jobs leave most cores idle, so run many. Each result, or error, is then had by name."""
+    with ThreadPoolExecutor(6) as pool:
+        futures = {name: pool.submit(job, name) for name in names}
+    return lambda name: futures[name].result()
+
 
 def raw_rows(spark: SparkSession, table: str, *rows: Mapping) -> DataFrame:
     """Rows of a raw table. Columns that are not given are null."""
     names = StructType.fromDDL(ALL_SCHEMAS[table]).names
-    return small_frame(spark, [[row.get(name) for name in names] for row in rows], ALL_SCHEMAS[table])
+    values = [[row.get(name) for name in names] for row in rows]
+    return small_frame(spark, values, ALL_SCHEMAS[table])
 
 
 def run_plain_sql(name: str, data_dir: str) -> pa.Table:

@@ -100,6 +100,7 @@ def invent(seed: int = 1, user_count: int = 160) -> dict[str, list[tuple]]:
     flags = [None, True, False]
     signups = {user: pick(_SIGNUPS) for user in [-(2**63), 2**63 - 1, *range(-1, user_count - 3)]}
     owners = [None, 10**6, *list(signups)[: user_count * 4 // 5], *[3] * (user_count // 2)]
+    signups |= {10**8: datetime.min, 10**8 + 1: datetime.max}
 
     def owner_and_times() -> tuple[int | None, datetime | None, datetime]:
         user = pick(owners)
@@ -135,7 +136,8 @@ def invent(seed: int = 1, user_count: int = 160) -> dict[str, list[tuple]]:
         for _ in range(user_count * 20)
     ]
     predictions += [(topic, "2018-01-22", "one case", 3, 1.0, 0.0) for topic in topics]
-    predictions += [("clv_prediction", "2018-01-22", "no case", 10**6, 0.4, 0.0)]
+    unlabelled = (10**6, 10**8, 10**8 + 1)
+    predictions += [(topics[0], "2018-01-22", "no case", user, 0.4, 0.0) for user in unlabelled]
     order_days = [n * DAY for n in (-1, 0, 5, 363, 364, 727, 728, 730, 731)]
     order_dates = [None, *(datetime(1995, 1, 1) + offset for offset in order_days)]
 

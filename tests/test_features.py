@@ -36,11 +36,12 @@ def shop(spark):
         (2, date(2024, 1, 7), 5.0, True),
         (None, date(2024, 1, 7), 99.0, True),
     ]
+    user_schema = "user_id int, week int, plan string"
     buy_schema = "user_id int, day date, `net.price` double, flag boolean"
     return EntitySet(
         [
             Entity("weeks", small_frame(spark, [(1,), (2,)], "week int"), ("week",)),
-            Entity("users", small_frame(spark, users, "user_id int, week int, plan string"), ("user_id",)),
+            Entity("users", small_frame(spark, users, user_schema), ("user_id",)),
             Entity("buys", small_frame(spark, buys, buy_schema)),
         ],
         LINKS,

@@ -16,7 +16,7 @@ LATEST = StoredTable("latest", "id int, step int", key=("id",))
 HISTORY = StoredTable("history", "id int, step int")
 
 
-def test_folding_parts_keeps_the_newest_row_of_a_key_and_every_plain_row(spark, tmp_path, monkeypatch):
+def test_folding_parts_keeps_the_newest_keyed_row_and_every_plain_row(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "PARTS_PER_LEVEL", 3)
     store, written = TableStore(spark, str(tmp_path)), []
     for step in range(13):
@@ -63,7 +63,8 @@ def test_overlapping_stopped_and_repeated_loads_count_each_trade_once(
 
 
 def test_score_batches_merge_in_any_order_and_a_repeat_writes_nothing(spark, odd_dir, tmp_path):
-    log, store = RawTables.in_folder(spark, odd_dir)["prediction_log"], TableStore(spark, str(tmp_path))
+    log = RawTables.in_folder(spark, odd_dir)["prediction_log"]
+    store = TableStore(spark, str(tmp_path))
     batch_number = F.pmod(F.hash("report_date", "class_prediction"), 3)
     for number in (2, 0, 1, 0):
         merge_scores(store, log.where(batch_number == number))

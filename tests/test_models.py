@@ -89,13 +89,16 @@ def test_one_class_gives_no_importance_in_input_order(examples):
 
 
 def test_elimination_keeps_the_leading_half(examples):
-    forests = list(selection.eliminate_features(examples, INPUTS[1:], Problem.BINARY, SMALL, keep=3))
+    seven = INPUTS[1:]
+    forests = list(selection.eliminate_features(examples, seven, Problem.BINARY, SMALL, keep=3))
     assert [len(forest.inputs) for forest in forests] == [7, 4, 3]
     for before, after in zip(forests, forests[1:]):
         assert set(after.inputs) == set(list(before.importances())[: len(after.inputs)])
 
 
-def test_a_failed_save_leaves_the_earlier_model_in_force(spark, forest, examples, tmp_path, monkeypatch):
+def test_a_failed_save_leaves_the_earlier_model_in_force(
+    spark, forest, examples, tmp_path, monkeypatch
+):
     folder = str(tmp_path)
     with pytest.raises(FileNotFoundError):
         Model.load(spark, folder)

@@ -56,9 +56,9 @@ def test_quantiles_interpolate_like_numpy(spark, values):
 
 
 def test_median_and_mode_equal_the_built_in_ones(lopsided):
-    groups = lopsided.groupBy("team")
-    assert_same_rows(exact_median(lopsided, ["team"]), groups.agg(F.median("value").alias("value")))
-    assert_same_rows(exact_mode(lopsided, ["team"]), groups.agg(F.mode("value", True).alias("value")))
+    for exact, built_in in ((exact_median, F.median("value")), (exact_mode, F.mode("value", True))):
+        expected = lopsided.groupBy("team").agg(built_in.alias("value"))
+        assert_same_rows(exact(lopsided, ["team"]), expected)
 
 
 @pytest.mark.parametrize("size", [1, 2000, None])
@@ -73,7 +73,7 @@ def test_a_draw_equals_ranking_each_whole_group(lopsided, size):
 
 
 def test_a_draw_favours_no_ids_and_changes_with_the_seed(lopsided):
-    first, second = (to_pandas(draw(lopsided, "id", [], size=2000, seed=seed)).id for seed in (1, 2))
+    first, second = (to_pandas(draw(lopsided, "id", [], size=2000, seed=n)).id for n in (1, 2))
     assert first.mean() == pytest.approx(10_000, abs=500)
     assert len(set(first) & set(second)) == pytest.approx(200, abs=60)
 

@@ -106,7 +106,8 @@ def test_database_settings_need_a_url_and_are_never_shown(spark, tmp_path):
 
 
 def test_a_prediction_file_has_a_header_and_standard_quoting(spark, tmp_path):
-    records = small_frame(spark, [("t", "2018-06-01", 'say "a,b"', 7, 1 / 3, 0.0)], PREDICTION_SCHEMA)
+    record = ("t", "2018-06-01", 'say "a,b"', 7, 1 / 3, 0.0)
+    records = small_frame(spark, [record], PREDICTION_SCHEMA)
     write_range_csv(records.select(records.columns[::-1]), str(tmp_path), SCORING_SIGNUPS)
     (file,) = tmp_path.glob("results2018-04-01-2018-04-30/*.csv")
     assert file.read_text().splitlines() == [
@@ -123,6 +124,7 @@ def test_broken_label_lines_are_quarantined_raw_or_fail_the_strict_reader(spark,
     assert label_files.ingest_label_lines(lines, str(tmp_path / "out")).count() == 2
     (valid,) = spark.read.parquet(str(tmp_path / "out/labels")).drop("line_id").collect()
     (broken,) = spark.read.parquet(str(tmp_path / "out/quarantine")).drop("line_id").collect()
-    assert (tuple(valid), tuple(broken)) == (("upload.csv", 1, 2.5, 0, 1), ("upload.csv", "2;3;1;2"))
+    assert tuple(valid) == ("upload.csv", 1, 2.5, 0, 1)
+    assert tuple(broken) == ("upload.csv", "2;3;1;2")
     with pytest.raises(Py4JJavaError, match="MALFORMED"):
         label_files.read_label_csv(spark, str(upload)).collect()

@@ -145,13 +145,16 @@ def test_a_replay_is_whole_ordered_and_in_several_batches(spark, tiny_dir, tmp_p
 
 
 def test_streamed_users_are_scored_once_and_unknown_ones_wait(spark, tiny_dir, tmp_path):
-    tables, folder, first = RawTables.in_folder(spark, tiny_dir), str(tmp_path / "job"), date(2018, 1, 1)
+    tables = RawTables.in_folder(spark, tiny_dir)
+    folder, first = str(tmp_path / "job"), date(2018, 1, 1)
     settings = TrainingSettings(forest=ForestSettings(trees=5, max_depth=3), kept_features=3)
     model = train(tables, TRAINING_SIGNUPS, settings=settings).model
-    users, landing = pq.read_table(f"{tiny_dir}/app_users.parquet"), Landing(spark, tmp_path, "app_users")
+    users = pq.read_table(f"{tiny_dir}/app_users.parquet")
+    landing = Landing(spark, tmp_path, "app_users")
 
     def catch_up(static):
-        score_arriving_users(landing.stream, static, model, first, folder, RUN_DATE).awaitTermination()
+        stream = score_arriving_users(landing.stream, static, model, first, folder, RUN_DATE)
+        stream.awaitTermination()
 
     landing.deliver(users[::2])
     catch_up(tables)

@@ -122,19 +122,21 @@ def test_a_second_backfill_replaces_the_first(tables, training, tmp_path):
 
 class TestRollingRun:
     JANUARY, FEBRUARY, MARCH = (date(2018, month, 1) for month in (1, 2, 3))
+    SETTINGS = replace(QUICK, cohort_size=50)
 
     def run(self, tables, folder, first=JANUARY, **options):
         calendar = RollingCalendar(first, self.MARCH)
-        settings = replace(QUICK, cohort_size=50)
         return rolling.train_and_score_monthly(
-            tables, calendar, str(folder), settings, run_date=RUN_DATE, **options
+            tables, calendar, str(folder), self.SETTINGS, run_date=RUN_DATE, **options
         ).toArrow()
 
     @staticmethod
     def files(folder, month):
         return set(Path(rolling.predictions_folder(str(folder), month)).glob("*.parquet"))
 
-    def test_a_failed_run_resumes_and_a_redo_replaces_one_month(self, tables, tmp_path, monkeypatch):
+    def test_a_failed_run_resumes_and_a_redo_replaces_one_month(
+        self, tables, tmp_path, monkeypatch
+    ):
         save = Model.save
 
         def fail_in_february(model, spark, folder):
@@ -158,7 +160,7 @@ class TestRollingRun:
     def test_a_month_equals_the_single_jobs_on_what_was_known_then(self, spark, tables, tmp_path):
         known = tables["trades"].where("loaded_ts < TIMESTAMP_NTZ '2018-03-01'")
         signups = RollingCalendar(self.MARCH, self.MARCH).training_range(self.MARCH)
-        model = train(changed(tables, trades=known), signups, None, replace(QUICK, cohort_size=50)).model
+        model = train(changed(tables, trades=known), signups, None, self.SETTINGS).model
         expected = scoring.score(tables, model, DateRange.month_of(self.MARCH), run_date=RUN_DATE)
 
         found = self.run(with_rich_late_trades(tables, F.lit(True)), tmp_path, first=self.MARCH)
