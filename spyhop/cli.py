@@ -1,4 +1,4 @@
-"""Train, score and explain from the command line."""
+"""Train, score, explain and keep tables current from the command line."""
 
 from __future__ import annotations
 
@@ -8,11 +8,13 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from spyhop.entities.labels import ValueTiers
+from spyhop.entities.population import Population
 from spyhop.models.forest import ForestSettings
 from spyhop.models.problems import Problem
 from spyhop.models.saved import Model
 from spyhop.periods import DateRange, RollingCalendar
 from spyhop.plans import scoring
+from spyhop.plans.merging import DAILY
 from spyhop.plans.reports import write_report
 from spyhop.plans.rolling import train_and_score_monthly
 from spyhop.plans.training import TrainingSettings, train
@@ -20,10 +22,25 @@ from spyhop.queries import all_queries
 from spyhop.session import build_session
 from spyhop.sources.database import Database
 from spyhop.sources.destinations import CatalogTable, DatabaseTable
-from spyhop.sources.tables import RawTables
+from spyhop.sources.label_files import ingest_label_lines, read_label_lines
+from spyhop.sources.store import TableStore
+from spyhop.sources.tables import SCHEMAS, RawTables
+from spyhop.streaming.daily import maintain_daily_transactions
+from spyhop.streaming.milestones import MILESTONE_TIMES, track_milestones
+from spyhop.streaming.sources import landing_stream
+from spyhop.streaming.values import USER_VALUES, maintain_value_labels
+from spyhop.streaming.windows import RELEASED, release_window_features
 
 _DEFAULTS = TrainingSettings()
 
+# By name: the streaming job, the raw table that it reads and the table that it keeps.
+_STREAMS = {
+    "daily": (maintain_daily_transactions, "trades", DAILY),
+    "milestones": (track_milestones, "app_events", MILESTONE_TIMES),
+    "values": (maintain_value_labels, "trades", USER_VALUES),
+    "features": (release_window_features, "trades", RELEASED),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -93,6 +110,24 @@ def _rolling(options: argparse.Namespace) -> None:
     print(f"{predictions.count()} predictions in {options.output}")
 
 
+def _stream(options: argparse.Namespace) -> None:
+    """Bring a stored table up to date with the files that have landed since the last run."""
+    job, source, table = _STREAMS[options.job]
+    tables = _tables(options)
+    arrivals = landing_stream(tables.spark, options.landing, SCHEMAS[source], options.batch_files)
+    population = Population(tables["app_users"], hot_users=options.hot_user)
+    job(arrivals, population, options.output).awaitTermination()
+    rows = TableStore(tables.spark, options.output).read(table).count()
+    print(f"{rows} rows in the table {table.name} of {options.output}")
+
+
+def _labels(options: argparse.Namespace) -> None:
+    """Sort the lines of uploaded label files into typed labels and a quarantine."""
+    lines = ingest_label_lines(read_label_lines(build_session(), options.uploads), options.output)
+    valid, invalid = lines.selectExpr("count_if(is_valid)", "count_if(NOT is_valid)").first()
+    print(f"{valid} labels and {invalid} quarantined lines in {options.output}")
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query, and show its result or write it as Parquet."""
     result = all_queries()[options.name](build_session(), options.data)
@@ -168,6 +203,15 @@ def _parser() -> argparse.ArgumentParser:
     add("last_month", type=_month, help="the last month to score")
     add("--redo", type=_month, action="append", default=[], help="a finished month to run again")
 
+    add = command(_stream, _add_source, _add_output).add_argument
+    add("job", choices=_STREAMS, help="what to keep current")
+    add("--landing", metavar="FOLDER", required=True, help="where new trades or events arrive")
+    add("--batch-files", type=int, help="the most files to take in one batch")
+    add("--hot-user", type=int, action="append", help="an account with very much activity")
+
+    add = command(_labels, _add_output).add_argument
+    add("uploads", help="a CSV file or a folder of them")
+
     add = command(_query).add_argument
     add("name", choices=all_queries(), metavar="NAME")
     add("--data", metavar="FOLDER", required=True, help="the folder of the Parquet tables")

@@ -31,7 +31,8 @@ class Population:
     """A set of users, each observed for ``observed_days`` from their own signup.
 
     Attributes:
-        users: One row per user, with ``user_id``, ``signup_ts`` and ``cohort_start``.
+        users: One row per user, with ``user_id`` and ``signup_ts``. :meth:`of` adds the
+            ``cohort_start`` that features need, and drops users without a signup time.
         signups: A range known to hold every signup. It lets scans skip older and newer activity.
         max_users: A bound on the number of users that holds whatever the data.
         hot_users: The users with very much activity. If None they are found in each table.

@@ -86,6 +86,7 @@ NUM_UNIQUE = Aggregation(
     small_code_sql="bigint(bit_count(bit_or(shiftleft(1L, {x}))))",
 )
 
+SAMPLE_STD = Aggregation("sample_std", Kind.NUMERIC, Kind.NUMERIC, "stddev_samp({x})")
 MEDIAN = Aggregation(
     "median", Kind.NUMERIC, Kind.NUMERIC, "median(double({x}))", for_hot_parents=exact_median
 )
@@ -95,4 +96,4 @@ MODE = Aggregation(
 
 DEFAULT_TRANSFORMS = (DAY, WEEK, MONTH, WEEKDAY, WEEKEND)
 DEFAULT_AGGREGATIONS = (COUNT, SUM, STD, MAX, MIN, MEAN, PERCENT_TRUE, NUM_UNIQUE)
-BUILT_IN = (*DEFAULT_TRANSFORMS, *DEFAULT_AGGREGATIONS, MEDIAN, MODE)
+BUILT_IN = (*DEFAULT_TRANSFORMS, *DEFAULT_AGGREGATIONS, SAMPLE_STD, MEDIAN, MODE)

@@ -25,18 +25,25 @@ _VECTOR = "_vector"
 _RESULT = "_result"
 
 _TASK_ROWS = 250_000
-_SMALL_TASK_ROWS = 2_500
+_SMALL_TASK_ROWS = 1_250
 _SMALL_TASK_ROWS_WITH_MANY_FITS = 40_000
 _MAX_SMALL_TASKS = 8
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """MLlib grows all trees level by level and allows a depth of at most 30."""
+    """The size and shape of a forest.
+
+    Attributes:
+        max_depth: At most 30. MLlib grows all trees level by level, at twice the cost per level.
+        features_per_split: MLlib's ``featureSubsetStrategy``, such as ``all``. By default a split
+            looks at the square root of the features for classes and at a third for amounts.
+    """
 
     trees: int = 50
     max_depth: int = 10
     max_bins: int = 32
+    features_per_split: str | None = None
     seed: int = DEFAULT_SEED
 
 
@@ -120,6 +127,9 @@ def fit_forest(
         "maxBins": settings.max_bins,
         "seed": settings.seed,
     }
+    if _VECTOR not in examples.columns:
+        # MLlib reads its input four times before it grows a tree.
+        examples = materialize(packed(examples, inputs))
     columns = [F.col(_VECTOR)]
     if sample_counts is not None:
         examples = examples.where(sample_counts > 0)
@@ -132,7 +142,7 @@ def fit_forest(
         declared = {"ml_attr": {"type": "nominal", "num_vals": len(problem.class_names)}}
         columns.append(label.alias("label", metadata=declared))
         estimator = RandomForestClassifier(
-            featureSubsetStrategy="sqrt",
+            featureSubsetStrategy=settings.features_per_split or "sqrt",
             probabilityCol=_RESULT,
             rawPredictionCol="",
             predictionCol="",
@@ -141,10 +151,12 @@ def fit_forest(
     else:
         columns.append(label)
         estimator = RandomForestRegressor(
-            featureSubsetStrategy="onethird", predictionCol=_RESULT, **options
+            featureSubsetStrategy=settings.features_per_split or "onethird",
+            predictionCol=_RESULT,
+            **options,
         )
 
-    model = estimator.fit(_with_vector(examples, inputs).select(*columns))
+    model = estimator.fit(examples.select(*columns))
     if problem.class_names:
         _drop_training_summary(model, examples.sparkSession)
     return Forest(problem, tuple(inputs), model)

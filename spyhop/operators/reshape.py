@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -52,19 +52,22 @@ def stack_features(
 
 
 def extremes(frame: DataFrame, column: str, key: str, count: int = 5) -> DataFrame:
-    """The ``count`` rows at each end of ``column``, with ``side`` ('high', 'low') and ``place``.
+    """The ``count`` rows at each end of a numeric ``column``, with their ``side`` and ``place``.
 
-    Place 1 is the most extreme and ties go to the lower ``key``. Each partition offers only its
-    own best rows, so the table is never sorted. A row may be on both sides.
+    The sides are 'high' and 'low', and a row may be on both. Place 1 is the most extreme and ties
+    go to the lower ``key``. Each partition offers only its own best rows, so nothing is sorted.
     """
 
-    def end(side: str, order: Sequence) -> DataFrame:
-        picked = frame.orderBy(*order).limit(count).withColumn("side", F.lit(side))
-        place = F.row_number().over(Window.partitionBy("side").orderBy(*order))
-        return picked.select("side", place.alias("place"), *frame.columns)
+    def end(side: str, extremity: Column) -> DataFrame:
+        picked = frame.where(extremity.isNotNull()).orderBy(extremity, key).limit(count)
+        entry = F.struct(extremity.alias("extremity"), key, F.struct("*").alias("row"))
+        return (
+            picked.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+            .select(F.posexplode("entries.row").alias("position", "row"))
+            .select(F.lit(side).alias("side"), (F.col("position") + 1).alias("place"), "row.*")
+        )
 
-    high = end("high", [F.desc_nulls_last(column), key])
-    return high.unionByName(end("low", [F.asc_nulls_last(column), key]))
+    return end("high", -F.col(column)).unionByName(end("low", F.col(column)))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -22,13 +22,15 @@ def running_totals(
     even slices by range, each slice is summed by itself, and only one subtotal per group and slice
     is carried across. Slice borders come from a sample, so the slices are stored before both uses.
     """
-    sliced = materialize(
-        frame.repartitionByRange(*by, order).withColumn("_slice", F.spark_partition_id())
-    )
+    sliced = frame.repartitionByRange(*by, order).withColumn("_slice", F.spark_partition_id())
+    if not by:
+        sliced, by = sliced.withColumn("_one_group", F.lit(True)), ["_one_group"]
+    sliced = materialize(sliced)
+    # Unlike plain columns, a struct matches in a join even where it holds a null.
     piece = F.struct(*by, "_slice").alias("_piece")
 
     subtotals = sliced.groupBy(*by, "_slice").agg(*[F.sum(name).alias(name) for name in amounts])
-    group = Window.partitionBy(F.struct(F.lit(0), *by))
+    group = Window.partitionBy(*by)
     offsets = subtotals.select(
         piece,
         *[

@@ -19,18 +19,21 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> list:
+def find_hot_keys(rows: DataFrame, key: str, with_null: bool = False) -> list:
     """The values of ``key`` with about ``HOT_KEY_ROWS`` rows or more, judged from a sample.
 
     The answer only chooses between two exact ways to process a key, so a miss costs time and
     never rows. At most ``MAX_HOT_KEYS`` are returned; any key beyond them holds less than that
-    fraction of the table. A stream cannot be sampled and has no known hot keys.
+    fraction of the table. Null counts as a key only ``with_null``, which a left join needs. A
+    stream cannot be sampled and has no known hot keys.
     """
     if rows.isStreaming:
         return []
     min_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    sampled = rows.select(F.col(key).alias("key")).sample(fraction, seed=0).dropna()
+    sampled = rows.select(F.col(key).alias("key")).sample(fraction, seed=0)
+    if not with_null:
+        sampled = sampled.dropna()
     hot = sampled.groupBy("key").count().where(F.col("count") >= min_rows * fraction)
     return [row.key for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
 
@@ -52,7 +55,7 @@ def join_parents(
     caller then aggregates per key all use that one layout. The children of a hot key are never
     brought together: their parent is broadcast to them, one row per hot key.
     """
-    hot = list(find_hot_keys(children, key) if hot_keys is None else hot_keys)
+    hot = _without_null(find_hot_keys(children, key) if hot_keys is None else hot_keys)
     is_hot = F.col(key).isin(hot)
     ordinary = (children.where(~is_hot) if hot else children).join(parents, key)
     if keep is not None:
@@ -95,13 +98,11 @@ def look_up_parents(
     """
     if not hot_keys:
         return children.join(parents, key, "left")
-    is_hot = F.col(key).isin(list(hot_keys))
-    crowded = children.where(is_hot | F.isnull(key))
-    return (
-        children.where(~is_hot)
-        .join(parents, key, "left")
-        .unionByName(crowded.join(F.broadcast(parents.where(is_hot)), key, "left"))
-    )
+    is_hot = F.col(key).isin(_without_null(hot_keys))
+    piles_up = is_hot | F.isnull(key)
+    ordinary = children.where(~piles_up).join(parents, key, "left")
+    crowded = children.where(piles_up).join(F.broadcast(parents.where(is_hot)), key, "left")
+    return ordinary.unionByName(crowded)
 
 
 def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -118,3 +119,7 @@ def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     row_bytes = f"{8 * (len(frame.columns) + 1)}L + {text_bytes or 0}"
     size = frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
     return F.broadcast(frame) if size <= max_bytes else frame
+
+
+def _without_null(keys: Sequence) -> list:
+    return [key for key in keys if key is not None]

@@ -165,7 +165,7 @@ def trade_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         "trades",
         tables["trades"].dropDuplicates(["user_id", "trade_id"]),
         key=("trade_id",),
-        hot_parents={"user_id": find_hot_keys(tables["trades"], "user_id")},
+        hot_parents={"user_id": find_hot_keys(tables["trades"], "user_id", with_null=True)},
     )
     entities = EntitySet(
         [

@@ -40,7 +40,7 @@ def stream_value_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trader's value, tier and the load that made them a whale, kept current by a stream."""
     tables, folder = RawTables.in_folder(spark, data_dir), new_folder(spark, "values")
     trades = _replay_trades(tables, "fee")
-    maintain_value_labels(trades, tables["app_users"], folder).awaitTermination()
+    maintain_value_labels(trades, Population(tables["app_users"]), folder).awaitTermination()
     return TableStore(spark, folder).read(USER_VALUES).drop("fees", "last_loaded_ts")
 
 

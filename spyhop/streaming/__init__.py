@@ -2,4 +2,7 @@
 
 Each job keeps its tables and its stream checkpoint in one folder. Started again on that folder, it
 resumes without losing or doubling a row.
+
+The users are static for as long as a job runs, and activity of anyone else is ignored. Where users
+keep signing up, load them first and let a schedule start the job, which ends when it has caught up.
 """

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spyhop.entities.labels import ValueTiers
+from spyhop.entities.population import Population
 from spyhop.functions.numbers import or_zero
 from spyhop.functions.times import watermark_time
 from spyhop.operators.running import running_total_by_key
@@ -25,7 +26,7 @@ USER_VALUES = StoredTable(
 
 def maintain_value_labels(
     trades: DataFrame,
-    users: DataFrame,
+    population: Population,
     folder: str,
     tiers: ValueTiers = ValueTiers(),
     every: str | None = None,
@@ -37,9 +38,12 @@ def maintain_value_labels(
     """
 
     def changes_for(batch: DataFrame, store: TableStore) -> Changes:
-        loads = batch.groupBy("user_id", "loaded_ts").agg(or_zero(F.sum("fee")).alias("fees"))
-        loads = materialize(loads.join(users.select("user_id"), "user_id", "semi"))
-        return Changes(add={USER_VALUES: _advance(store.lookup(USER_VALUES, loads), loads, tiers)})
+        owned = batch.dropna(subset="user_id")
+        fees = or_zero(F.sum("fee")).alias("fees")
+        loads = materialize(owned.groupBy("user_id", "loaded_ts").agg(fees))
+        values = _advance(store.lookup(USER_VALUES, loads), loads, tiers)
+        known = values.join(population.users.select("user_id"), "user_id")
+        return Changes(add={USER_VALUES: known})
 
     writer = commit_batches(_distinct_in_load_order(trades), folder, changes_for)
     return start(trades.sparkSession, writer, folder, every)

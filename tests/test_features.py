@@ -13,7 +13,7 @@ from spyhop.features import definitions as d
 from spyhop.features.audit import require_unique_keys
 from spyhop.features.encoding import encode, filled_matrix
 from spyhop.features.matrix import feature_matrix
-from spyhop.features.primitives import DEFAULT_TRANSFORMS, SUM, Transform
+from spyhop.features.primitives import DEFAULT_TRANSFORMS, SAMPLE_STD, SUM, Transform
 from spyhop.features.schema import Entity, EntitySet, Kind, Link
 from spyhop.features.synthesis import synthesize
 from spyhop.operators.reshape import decimals_as_doubles, small_frame
@@ -80,6 +80,11 @@ def test_a_childless_row_adds_zero_to_stacked_sums_but_nothing_to_stacked_means(
     assert found["MIN(users.MEAN(buys.net.price))"] == [5, None]
 
 
+def test_the_sample_deviation_needs_two_values(shop):
+    found = by_label(shop, "users", aggregations=[SAMPLE_STD])
+    assert found["SAMPLE_STD(buys.net.price)"] == [pytest.approx(200**0.5), None, None]
+
+
 def test_a_custom_transform_also_applies_to_aggregates(shop):
     found = by_label(shop, "users", transforms=[LOG], aggregations=[SUM])
     assert found["LOG(SUM(buys.net.price))"] == pytest.approx(np.log1p([40, 5, 0]))

@@ -67,7 +67,7 @@ def test_without_hot_keys_one_shuffle_per_side_serves_join_copies_and_sums(spark
 @pytest.mark.parametrize("hot_key", [HOT, "NULL"])
 def test_looking_up_parents_keeps_every_child_spread_out(spark, parents, hot_key):
     rows = children(spark, hot_key)
-    joined = look_up_parents(rows, parents, "key", [HOT])
+    joined = look_up_parents(rows, parents, "key", find_hot_keys(rows, "key", with_null=True))
     assert largest_partition_share(joined.where("detail IS NULL OR detail >= 0")) < 0.1
     assert_same_rows(joined, rows.join(parents, "key", "left"))
 

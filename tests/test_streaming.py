@@ -27,16 +27,11 @@ from spyhop.streaming.values import USER_VALUES, maintain_value_labels
 from spyhop.streaming.windows import RELEASED, release_window_features
 from tests.helpers import assert_same_rows, raw_rows, run_plain_sql
 
-
-def value_labels(trades, population, folder):
-    return maintain_value_labels(trades, population.users, folder)
-
-
 # By the name of its plain SQL: the job, its table, its source and the order that it needs.
 JOBS = {
     "stream_daily_transactions": (maintain_daily_transactions, DAILY, "trades", None),
     "stream_time_to_event": (track_milestones, MILESTONE_TIMES, "app_events", None),
-    "stream_value_labels": (value_labels, USER_VALUES, "trades", "loaded_ts"),
+    "stream_value_labels": (maintain_value_labels, USER_VALUES, "trades", "loaded_ts"),
     "stream_window_features": (release_window_features, RELEASED, "trades", "loaded_ts"),
 }
 
@@ -108,7 +103,7 @@ def test_a_refund_undoes_a_whale_only_within_the_same_load(spark, tmp_path):
         trades(spark, (1, 1, 5, 60), (2, 2, 5, 60)),
         trades(spark, (2, 2, 5, 60), (3, 1, 5, -20), (4, 2, 6, -20)),
     )
-    maintain_value_labels(landing.stream, users, folder).awaitTermination()
+    maintain_value_labels(landing.stream, Population(users), folder).awaitTermination()
     values = TableStore(spark, folder).read(USER_VALUES).orderBy("user_id").collect()
     assert [(row.reg_label, row.whale_since) for row in values] == [
         (40, None),
