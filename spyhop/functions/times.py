@@ -25,12 +25,3 @@ def month_start(time: Column) -> Column:
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Whole seconds from ``earlier`` to ``later``."""
     return (later - earlier).cast("bigint")
-
-
-def watermark_time(time: Column) -> Column:
-    """An instant that keeps the order and distances of a zone-less timestamp.
-
-    A watermark needs an instant, and it starts at 1970 and drops whatever is older. So the result
-    lies as far after 1970 as ``time`` lies after the year 0.
-    """
-    return F.timestamp_seconds((time - moment("0000-01-01")).cast("decimal(20,6)"))

@@ -25,29 +25,34 @@ CURRENT_SCORES = StoredTable(
 )
 
 
+def uncounted_trades(store: TableStore, trades: DataFrame) -> DataFrame:
+    """Those of the distinct ``trades`` that the store's ``COUNTED_TRADES`` do not hold yet.
+
+    Add them to that table in the commit that counts them, and no trade is ever counted twice. A
+    copy shares its ``loaded_ts`` with the original, so only that span of the table is read.
+    """
+    arrived = materialize(trades)
+    first, last = arrived.selectExpr("string(min(loaded_ts))", "string(max(loaded_ts))").first()
+    if first is None:
+        return arrived
+    in_span = F.col("loaded_ts").between(moment(first), moment(last))
+    counted = broadcast_if_small(store.read(COUNTED_TRADES).where(in_span).select("trade_id"))
+    return arrived.join(counted, "trade_id", "anti")
+
+
 def merge_trades(store: TableStore, population: Population, trades: DataFrame, load: int) -> None:
     """Add the trades of load number ``load`` to the stored ``DAILY`` table, however late they are.
 
-    The ids of counted trades are committed together with the sums, so a trade that comes again
-    is never added twice. A copy shares its ``loaded_ts`` and its day with the original, so only
-    those spans of the two tables are read, and only the days that change are written.
+    Trades that were merged before are skipped, and only the days that change are written.
     """
     columns = ["trade_id", "loaded_ts", "user_id", "ts", "amount", "fee", "is_real"]
-    arrived = materialize(observed_trades(population, trades).select(columns))
-    first_loaded, last_loaded, first_day, last_day = arrived.selectExpr(
-        "string(min(loaded_ts))",
-        "string(max(loaded_ts))",
-        "string(date(min(ts)))",
-        "string(date(max(ts)))",
-    ).first()
-    if first_loaded is None:
+    fresh = uncounted_trades(store, observed_trades(population, trades).select(columns))
+    added = materialize(daily_totals(fresh))
+    first, last = added.selectExpr("string(min(trade_date))", "string(max(trade_date))").first()
+    if first is None:
         return
 
-    in_span = F.col("loaded_ts").between(moment(first_loaded), moment(last_loaded))
-    counted = broadcast_if_small(store.read(COUNTED_TRADES).where(in_span).select("trade_id"))
-    fresh = arrived.join(counted, "trade_id", "anti")
-    added = materialize(daily_totals(fresh))
-    stored = store.lookup(DAILY, added).where(F.col("trade_date").between(first_day, last_day))
+    stored = store.lookup(DAILY, added).where(F.col("trade_date").between(first, last))
     merged = (
         added.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
         .unionByName(stored)

@@ -16,6 +16,7 @@ from spyhop.features.encoding import filled_matrix
 from spyhop.models.explain import explain
 from spyhop.models.problems import Problem
 from spyhop.models.saved import Model
+from spyhop.operators.skew import partitioned_writer
 from spyhop.periods import DateRange
 from spyhop.scratch import materialize
 from spyhop.sources.destinations import Destination
@@ -79,12 +80,8 @@ def backfill(tables: RawTables, model: Model, folder: str) -> DataFrame:
     columns = ["signup_ts", "cohort_start"]
     predicted = model.forest.predict(model_inputs(tables, model, keep=columns))
     scores = predicted.select("user_id", "prediction", *columns)
-    (
-        scores.hint("rebalance", "cohort_start")
-        .write.partitionBy("cohort_start")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(folder, mode="overwrite")
-    )
+    writer = partitioned_writer(scores, "cohort_start", "user_id")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
     return tables.spark.read.schema(scores.schema).parquet(folder)
 
 

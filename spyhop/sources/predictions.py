@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spyhop.concurrency import map_concurrently
 from spyhop.operators.reshape import small_frame
+from spyhop.operators.skew import partitioned_writer
 from spyhop.periods import DateRange
 from spyhop.scratch import new_folder
 from spyhop.sources.files import list_names
@@ -56,8 +57,7 @@ def write_monthly_csv(records: DataFrame, folder: str) -> None:
     spark = records.sparkSession
     staged = new_folder(spark, "records-by-month")
     days = F.concat_ws("-", "cohort_start", F.last_day("cohort_start")).alias("days")
-    by_month = records.select(*RECORD_COLUMNS, days).hint("rebalance", "days")
-    by_month.write.partitionBy("days").parquet(staged)
+    partitioned_writer(records.select(*RECORD_COLUMNS, days), "days", "user_id").parquet(staged)
 
     def export(partition: str) -> None:
         rows = spark.read.schema(PREDICTION_SCHEMA).parquet(f"{staged}/{partition}")

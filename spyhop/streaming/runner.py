@@ -12,15 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spyhop.sources.store import StoredTable, TableStore
 
-# Used unless the session says otherwise. State lives on disk, not on the heap, and no job here
-# emits anything from a batch without rows.
+# Unless the session says otherwise, a stream's state lives on disk and not on the heap.
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _SETTINGS_LOCK = threading.Lock()
 

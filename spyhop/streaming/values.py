@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from spyhop.entities.labels import ValueTiers
 from spyhop.entities.population import Population
 from spyhop.functions.numbers import or_zero
-from spyhop.functions.times import watermark_time
 from spyhop.operators.running import running_total_by_key
 from spyhop.operators.skew import find_hot_keys
+from spyhop.plans.merging import COUNTED_TRADES, uncounted_trades
 from spyhop.scratch import materialize
 from spyhop.sources.store import StoredTable, TableStore
 from spyhop.streaming.runner import Changes, commit_batches, start
@@ -34,33 +34,21 @@ def maintain_value_labels(
     """Keep ``USER_VALUES`` current from a stream of trades in ``loaded_ts`` order.
 
     ``whale_since`` is the first load after which a user's fees reached the high tier. It stays
-    when refunds later lower them.
+    when refunds later lower them. Only that column relies on the order; no trade is dropped.
+
+    Copies are removed within each batch and then against the ids already counted. A stream's own
+    de-duplication would send all copies of a trade to one task, without merging them first.
     """
 
     def changes_for(batch: DataFrame, store: TableStore) -> Changes:
-        owned = batch.dropna(subset="user_id")
+        distinct = population.ever(batch, distinct_on=["trade_id"])
+        fresh = uncounted_trades(store, distinct.select("trade_id", "user_id", "loaded_ts", "fee"))
         fees = or_zero(F.sum("fee")).alias("fees")
-        loads = materialize(owned.groupBy("user_id", "loaded_ts").agg(fees))
+        loads = materialize(fresh.groupBy("user_id", "loaded_ts").agg(fees))
         values = _advance(store.lookup(USER_VALUES, loads), loads, tiers)
-        known = values.join(population.users.select("user_id"), "user_id")
-        return Changes(add={USER_VALUES: known})
-
-    writer = commit_batches(_distinct_in_load_order(trades), folder, changes_for)
-    return start(trades.sparkSession, writer, folder, every)
-
-
-def _distinct_in_load_order(trades: DataFrame) -> DataFrame:
-    """Drop the copies from a stream of trades that arrives in ``loaded_ts`` order.
+        return Changes(add={USER_VALUES: values, COUNTED_TRADES: fresh})
 
-    A copy has the ``loaded_ts`` of its original, so ids need only be remembered for the current
-    load, and the state stays small. A row more than an hour out of order would be dropped.
-    """
-    return (
-        trades.withColumn("_loaded", watermark_time(F.col("loaded_ts")))
-        .withWatermark("_loaded", "1 hour")
-        .dropDuplicates(["trade_id", "_loaded"])
-        .drop("_loaded")
-    )
+    return start(trades.sparkSession, commit_batches(trades, folder, changes_for), folder, every)
 
 
 def _advance(stored: DataFrame, loads: DataFrame, tiers: ValueTiers) -> DataFrame:
