@@ -8,10 +8,12 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spyhop.concurrency import map_concurrently
 from spyhop.evaluation.roc import area_under_curve, score_ladder
 from spyhop.models.forest import Forest, ForestSettings, can_learn, fit_forest
 from spyhop.models.problems import Problem
 from spyhop.operators.reshape import small_frame, union_all
+from spyhop.scratch import materialize
 
 KEPT_FEATURES = 20
 ELIMINATION_SCHEMA = "round_number int, feature_count int, feature_names string"
@@ -51,15 +53,15 @@ def eliminate_features(
 
 def elimination_report(forests: Sequence[Forest], test: DataFrame) -> DataFrame:
     """One row per whale forest of an elimination: its ranked features and its ``test_auc``."""
-    numbered = list(enumerate(forests, start=1))
-    cases = union_all(
-        forest.predict(test).select(
-            F.lit(number).alias("round_number"), "label", F.col("prediction").alias("score")
-        )
-        for number, forest in numbered
-    )
+    numbered = dict(enumerate(forests, start=1))
+
+    def cases_of(number: int) -> DataFrame:
+        predicted = numbered[number].predict(test).withColumn("round_number", F.lit(number))
+        return materialize(predicted.selectExpr("round_number", "label", "prediction AS score"))
+
+    cases = union_all(map_concurrently(test.sparkSession, cases_of, numbered))
     areas = area_under_curve(score_ladder(cases, ["round_number"]), ["round_number"])
-    rows = [(number, len(f.inputs), ",".join(f.importances())) for number, f in numbered]
+    rows = [(number, len(f.inputs), ",".join(f.importances())) for number, f in numbered.items()]
     return small_frame(test.sparkSession, rows, ELIMINATION_SCHEMA).join(
         areas.withColumnRenamed("auc", "test_auc"), "round_number", "left"
     )

@@ -21,6 +21,7 @@ from spyhop.models.forest import Forest, ForestSettings, arrange, fit_forest, pa
 from spyhop.models.problems import Problem
 from spyhop.operators.reshape import small_frame, union_all
 from spyhop.operators.sampling import FOLDS, assign_folds
+from spyhop.scratch import materialize
 
 
 def cross_predict(
@@ -42,11 +43,13 @@ def cross_predict(
     def predict_fold(fold: int) -> DataFrame:
         own, others = dealt.where(F.col("fold") == fold), dealt.where(F.col("fold") != fold)
         if others.isEmpty():
-            return own.withColumn("prediction", F.lit(None).cast("double"))
-        return fit_forest(others, inputs, problem, settings).predict(own)
+            predicted = own.withColumn("prediction", F.lit(None).cast("double"))
+        else:
+            predicted = fit_forest(others, inputs, problem, settings).predict(own)
+        # Stored fold by fold, or every task of their union would carry all the forests.
+        return materialize(predicted.select("user_id", "fold", "label", "prediction"))
 
-    predicted = map_concurrently(examples.sparkSession, predict_fold, range(1, folds + 1))
-    return union_all(predicted).select("user_id", "fold", "label", "prediction")
+    return union_all(map_concurrently(examples.sparkSession, predict_fold, range(1, folds + 1)))
 
 
 def binary_fold_figures(predictions: DataFrame, folds: int = FOLDS) -> DataFrame:

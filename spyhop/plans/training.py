@@ -139,7 +139,7 @@ def train(
         return labels.select("user_id", settings.problem.target(settings.whole_values))
 
     matrix, features = all_features(tables, drawn, settings)
-    examples = arrange(settings.split(matrix.join(label(drawn), "user_id")), drawn_users)
+    examples = arrange(settings.split(matrix.join(label(drawn), "user_id", "left")), drawn_users)
     model = select_and_fit(examples, features, settings)
     if model is None:
         log.warning("nothing to learn from the signups of %s to %s", signups.first, signups.last)
@@ -147,7 +147,7 @@ def train(
         model.save(tables.spark, model_folder)
 
     inputs = zero_filled(examples, model.features if model else [], EXAMPLE_COLUMNS)
-    return Training(settings, model, inputs, lambda: label(everyone))
+    return Training(settings, model, inputs.dropna(subset="label"), lambda: label(everyone))
 
 
 def all_features(
@@ -172,9 +172,10 @@ def select_and_fit(
 ) -> Model | None:
     """Fit one forest on all features and a second on the most important ones.
 
-    ``examples`` are arranged and hold ``EXAMPLE_COLUMNS`` and the unencoded features.
+    ``examples`` are arranged and hold ``EXAMPLE_COLUMNS`` and the unencoded features. All of them
+    count toward the category values, but only labelled train users are learned from.
     """
-    is_train = F.col("subset") == "train"
+    is_train = (F.col("subset") == "train") & F.col("label").isNotNull()
     if not can_learn(examples.where(is_train), settings.problem):
         return None
     numbers, encoded = encode(examples, features, EXAMPLE_COLUMNS)
