@@ -14,6 +14,7 @@ from spyhop.entities.users import MILESTONE_COLUMNS, user_table
 from spyhop.features.definitions import Feature, required_columns
 from spyhop.features.schema import Entity, EntitySet, Kind, Link
 from spyhop.features.synthesis import synthesize
+from spyhop.operators.skew import hot_marker
 from spyhop.scratch import materialize
 from spyhop.sources.tables import RawTables
 
@@ -97,7 +98,7 @@ def all_entities(tables: RawTables, population: Population) -> EntitySet:
     """Cohorts, users, instruments and every single observed trade, event and deposit."""
     users, trades, events, deposits = map_concurrently(
         tables.spark,
-        materialize,
+        lambda rows: materialize(rows.drop(hot_marker("user_id"))),
         [
             user_table(population, tables["deposits"], tables["app_events"]),
             observed_trades(population, tables["trades"]).drop("trade_note"),

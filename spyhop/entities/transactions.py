@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spyhop.entities.population import Population
 from spyhop.functions.numbers import or_zero
 from spyhop.functions.times import seconds_between
+from spyhop.operators.skew import aggregate_children
 
 DAILY_KEY = ("user_id", "trade_date")
 DAILY_SCHEMA = (
@@ -39,9 +40,11 @@ def daily_totals(trades: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
     ``carry`` names columns that are the same for all trades of a user and should be kept.
     """
-    return trades.groupBy("user_id", F.col("ts").cast("date").alias("trade_date"), *carry).agg(
+    totals = [
         F.count("*").alias("trade_count"),
         or_zero(F.sum("amount")).alias("amount"),
         or_zero(F.sum("fee")).alias("fee"),
         F.bool_or(F.col("is_real").eqNullSafe(True)).alias("any_real"),
-    )
+    ]
+    day = F.col("ts").cast("date").alias("trade_date")
+    return aggregate_children(trades, "user_id", totals, also_by=[day, *carry])

@@ -26,7 +26,14 @@ from spyhop.features.definitions import (
 from spyhop.features.schema import EntitySet, Kind, Link
 from spyhop.functions.quoting import identifier, literal
 from spyhop.operators.reshape import decimals_as_doubles
-from spyhop.operators.skew import broadcast_if_small, find_hot_keys, join_parents, look_up_parents
+from spyhop.operators.skew import (
+    aggregate_children,
+    broadcast_if_small,
+    find_hot_keys,
+    hot_marker,
+    join_parents,
+    look_up_parents,
+)
 from spyhop.scratch import materialize
 
 _PARENT = "_parent_key"
@@ -163,7 +170,10 @@ def _descendants(entities: EntitySet, path: tuple[Link, ...], sources: list[Feat
     shortcut = last.ancestor_keys.get(path[0].parent) if len(path) > 1 else None
     if shortcut:
         return _with_features(entities, last.name, sources, {shortcut: _PARENT})
-    rows = _with_features(entities, last.name, sources, {path[-1].column: _PARENT})
+    carried = {path[-1].column: _PARENT}
+    if len(path) == 1 and hot_marker(path[0].column) in last.rows.columns:
+        carried[hot_marker(path[0].column)] = hot_marker(_PARENT)
+    rows = _with_features(entities, last.name, sources, carried)
     for lower, upper in pairwise(reversed(path)):
         middle = entities[upper.child]
         step = middle.rows.select(middle.key[0], upper.column).toDF(_PARENT, "_next_key")
@@ -181,7 +191,7 @@ def _aggregates(
     gathering = [feature for feature in features if feature.primitive.for_hot_parents]
     hot = []
     if gathering:
-        rows = materialize(rows.where(F.col(_PARENT).isNotNull()))
+        rows = materialize(rows.dropna(subset=_PARENT).drop(hot_marker(_PARENT)))
         hot = find_hot_keys(rows, _PARENT)
         rows = rows.withColumn("_is_hot", F.col(_PARENT).isin(hot))
     types = dict(rows.dtypes)
@@ -198,7 +208,7 @@ def _aggregates(
         return _apply(feature, value)
 
     slots = {feature: f"_value_{position}" for position, feature in enumerate(features)}
-    summary = rows.groupBy(_PARENT).agg(*[F.expr(f"{sql(f)} AS {slots[f]}") for f in features])
+    summary = aggregate_children(rows, _PARENT, [F.expr(f"{sql(f)} AS {slots[f]}") for f in slots])
     if not hot:
         return summary
 

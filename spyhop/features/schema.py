@@ -106,7 +106,7 @@ class EntitySet:
                 yield from ((link, *rest) for rest in self.descendant_paths(link.child))
 
     def column_kinds(self, name: str) -> dict[str, Kind]:
-        """The columns of the entity that features may use."""
+        """The columns that features may use. A leading underscore hides a column."""
         entity = self[name]
         structural = {
             *entity.key,
@@ -117,6 +117,6 @@ class EntitySet:
         for column in entity.rows.schema:
             by_type = next((k for t, k in _KIND_OF_TYPE if isinstance(column.dataType, t)), None)
             kind = entity.kinds.get(column.name, None if column.name in structural else by_type)
-            if kind is not None:
+            if kind is not None and not column.name.startswith("_"):
                 kinds[column.name] = kind
         return kinds

@@ -52,9 +52,10 @@ def join_parents(
 
     Joined rows that fail ``keep`` are dropped, and rows equal in ``distinct_on`` count once.
 
-    Ordinary keys are shuffled once, by ``key``. The join, the de-duplication and whatever the
-    caller then aggregates per key all use that one layout. The children of a hot key are never
-    brought together: their parent is broadcast to them, one row per hot key.
+    Ordinary keys are shuffled once, by ``key``. The join, the de-duplication and a following
+    :func:`aggregate_children` all use that one layout. The children of a hot key are never brought
+    together: their parent is broadcast to them, one row per hot key. If there are any, the
+    column :func:`hot_marker` tells them from the others.
     """
     hot = _without_null(find_hot_keys(children, key) if hot_keys is None else hot_keys)
     is_hot = F.col(key).isin(hot)
@@ -68,7 +69,32 @@ def join_parents(
     crowded = join_few_parents(
         children.where(is_hot), parents.where(is_hot), key, keep=keep, distinct_on=distinct_on
     )
-    return ordinary.unionByName(crowded)
+    marker = hot_marker(key)
+    return ordinary.withColumn(marker, F.lit(False)).unionByName(
+        crowded.withColumn(marker, F.lit(True))
+    )
+
+
+def hot_marker(key: str) -> str:
+    return f"_hot_{key}"
+
+
+def aggregate_children(
+    rows: DataFrame, key: str, aggregates: Sequence[Column], also_by: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Group rows of :func:`join_parents` by ``key`` and aggregate them.
+
+    Spark forgets the layout of rows at a union and would shuffle them all again. So the ordinary
+    and the hot rows, which share no key, are aggregated apart.
+    """
+
+    def aggregate(part: DataFrame) -> DataFrame:
+        return part.groupBy(key, *also_by).agg(*aggregates)
+
+    if hot_marker(key) not in rows.columns:
+        return aggregate(rows)
+    is_hot = F.col(hot_marker(key))
+    return aggregate(rows.where(~is_hot)).unionByName(aggregate(rows.where(is_hot)))
 
 
 def join_few_parents(

@@ -1,9 +1,12 @@
 """A key that holds a third of all rows changes no result and overloads no task."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from spyhop.operators.skew import (
+    aggregate_children,
     broadcast_if_small,
     find_hot_keys,
     join_parents,
@@ -48,13 +51,14 @@ def test_a_hot_parents_children_stay_spread_out(spark, parents):
     plain = children(spark).join(parents, "key")
     assert largest_partition_share(plain) > 1 / 3
     assert largest_partition_share(joined) < 0.1
-    assert_same_rows(joined, plain)
+    assert_same_rows(joined.select(plain.columns), plain)
 
 
 def test_copies_of_one_row_are_merged_before_the_shuffle(spark, parents):
     copies = children(spark, hot_id="-1")
     joined = join_parents(copies, parents, "key", keep=F.col("detail") > 2, distinct_on=["child"])
-    assert_same_rows(joined, copies.join(parents, "key").where("detail > 2").distinct())
+    plain = copies.join(parents, "key").where("detail > 2").distinct()
+    assert_same_rows(joined.select(plain.columns), plain)
     assert "BroadcastHashJoin" in plan_of(joined)
 
 
@@ -64,6 +68,15 @@ def test_without_hot_keys_one_shuffle_per_side_serves_join_copies_and_sums(spark
     assert plan_of(totals).count(") Exchange") == 2
 
 
+def test_a_hot_key_adds_no_shuffle_for_the_ordinary_rows(spark, parents):
+    aggregates = [F.sum("child").alias("total"), F.expr("count(DISTINCT child % 7) AS kinds")]
+    joined = join_parents(children(spark), parents, "key", distinct_on=["child"])
+    totals = aggregate_children(joined, "key", aggregates)
+    ordinary, _ = re.split(r"\n {3}\+- ", plan_of(totals).split("\n\n")[0])
+    assert "SortMergeJoin" in ordinary and ordinary.count("Exchange") == 2
+    assert_same_rows(totals, children(spark).join(parents, "key").groupBy("key").agg(*aggregates))
+
+
 @pytest.mark.parametrize("hot_key", [HOT, "NULL"])
 def test_looking_up_parents_keeps_every_child_spread_out(spark, parents, hot_key):
     rows = children(spark, hot_key)
