@@ -24,6 +24,9 @@ from spyhop.scratch import materialize
 _VECTOR = "_vector"
 _RESULT = "_result"
 
+_CLASS_BINS = 32
+_AMOUNT_BINS = 128
+
 _TASK_ROWS = 250_000
 _SMALL_TASK_ROWS = 1_250
 _SMALL_TASK_ROWS_WITH_MANY_FITS = 40_000
@@ -36,13 +39,15 @@ class ForestSettings:
 
     Attributes:
         max_depth: At most 30. MLlib grows all trees level by level, at twice the cost per level.
+        max_bins: The quantile bins between which a feature can be split. By default 32 for classes
+            and 128 for amounts, whose error lies in a long tail that coarse bins lump together.
         features_per_split: MLlib's ``featureSubsetStrategy``, such as ``all``. By default a split
             looks at the square root of the features for classes and at a third for amounts.
     """
 
     trees: int = 50
     max_depth: int = 10
-    max_bins: int = 32
+    max_bins: int | None = None
     features_per_split: str | None = None
     seed: int = DEFAULT_SEED
 
@@ -124,7 +129,7 @@ def fit_forest(
         "featuresCol": _VECTOR,
         "numTrees": settings.trees,
         "maxDepth": settings.max_depth,
-        "maxBins": settings.max_bins,
+        "maxBins": settings.max_bins or (_CLASS_BINS if problem.class_names else _AMOUNT_BINS),
         "seed": settings.seed,
     }
     if _VECTOR not in examples.columns:
