@@ -150,7 +150,7 @@ def _parent_features(entities: EntitySet, link: Link, features: Sequence[Inherit
     """The parent's key and the source of each feature.
 
     A popular parent makes this join lopsided, so the parent is broadcast where its size allows.
-    Spark judges a plain table by its files. A parent with derived features is stored and measured;
+    Spark sizes a plain table by its files. A parent with derived features is stored and measured;
     if it is too large, being stored is what lets adaptive execution split the join's hot parts.
     """
     parent = entities[link.parent]
@@ -179,7 +179,8 @@ def _descendants(entities: EntitySet, path: tuple[Link, ...], sources: list[Feat
         step = middle.rows.select(middle.key[0], upper.column).toDF(_PARENT, "_next_key")
         hot = entities[lower.child].hot_parents.get(lower.column, ())
         rows = join_parents(rows, step, _PARENT, hot_keys=hot)
-        rows = rows.drop(_PARENT).withColumnRenamed("_next_key", _PARENT)
+        # A hot and an ordinary parent may share a grandparent, so the marker goes with its key.
+        rows = rows.drop(_PARENT, hot_marker(_PARENT)).withColumnRenamed("_next_key", _PARENT)
     return rows
 
 

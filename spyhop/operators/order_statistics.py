@@ -38,8 +38,8 @@ def exact_median(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def exact_mode(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, the most frequent ``value``; ties go to the lowest."""
-    preference = F.struct(-F.col("count"), "value")
-    return _count_values(values, by).groupBy(*by).agg(F.min(preference)["value"].alias("value"))
+    ranking = F.struct(-F.col("count"), "value")
+    return _count_values(values, by).groupBy(*by).agg(F.min(ranking)["value"].alias("value"))
 
 
 def _count_values(values: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -21,7 +21,7 @@ _WRITERS_PER_FOLDER = 8
 
 
 def find_hot_keys(rows: DataFrame, key: str, with_null: bool = False) -> list:
-    """The values of ``key`` with about ``HOT_KEY_ROWS`` rows or more, judged from a sample.
+    """The values of ``key`` with about ``HOT_KEY_ROWS`` rows or more, going by a sample.
 
     The answer only chooses between two exact ways to process a key, so a miss costs time and
     never rows. At most ``MAX_HOT_KEYS`` are returned; any key beyond them holds less than that
@@ -76,6 +76,7 @@ def join_parents(
 
 
 def hot_marker(key: str) -> str:
+    """The column that marks hot rows. Drop it before giving rows another key or mixing joins."""
     return f"_hot_{key}"
 
 

@@ -108,7 +108,7 @@ def calendar_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_length_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same activity features after one to four weeks, to judge how early scoring can start."""
+    """The same activity features after one to four weeks, to see how early scoring can start."""
     tables = RawTables.in_folder(spark, data_dir)
     return activity_by_window_length(Population.of(tables["app_users"]), tables["trades"], weeks=4)
 

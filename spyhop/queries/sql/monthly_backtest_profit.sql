@@ -8,7 +8,7 @@ tuned AS (
     GROUP BY model_type, score_month, tenths
     QUALIFY row_number() OVER (PARTITION BY model_type, score_month ORDER BY gain DESC, tenths) = 1
 ),
-judged AS (
+applied AS (
     SELECT placed.*, coalesce(cases, 0) AS train_cases,
            CASE WHEN gain > 0 THEN candidate ELSE 0 END AS threshold
     FROM placed
@@ -22,6 +22,6 @@ FROM (
            count(*) FILTER (NOT whale AND score > threshold) AS fp,
            count(*) FILTER (whale AND score <= threshold) AS fn,
            count(*) FILTER (whale AND score > threshold) AS tp
-    FROM judged
+    FROM applied
     GROUP BY ALL
 )

@@ -55,7 +55,7 @@ def _advance(stored: DataFrame, loads: DataFrame, tiers: ValueTiers) -> DataFram
     """Continue the stored users' running totals through their new ``loads``.
 
     A batch may end in the middle of a load. So a user's stored total re-enters as part of their
-    last load, and reaching the tier in that load is judged again.
+    last load, and reaching the tier in that load is decided again.
     """
     settled = F.when(F.col("whale_since") < F.col("last_loaded_ts"), F.col("whale_since"))
     opening = stored.select(

@@ -80,6 +80,12 @@ def test_a_childless_row_adds_zero_to_stacked_sums_but_nothing_to_stacked_means(
     assert found["MIN(users.MEAN(buys.net.price))"] == [5, None]
 
 
+def test_a_hot_user_and_an_ordinary_one_add_up_to_one_row_of_their_week(shop):
+    crowded = replace(shop["buys"], hot_parents={"user_id": [1]})
+    with_hot_user = EntitySet([shop["weeks"], shop["users"], crowded], LINKS)
+    assert by_label(with_hot_user, "weeks")["COUNT(buys)"] == [4, 0]
+
+
 def test_the_sample_deviation_needs_two_values(shop):
     found = by_label(shop, "users", aggregations=[SAMPLE_STD])
     assert found["SAMPLE_STD(buys.net.price)"] == [pytest.approx(200**0.5), None, None]
