@@ -14,8 +14,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spyhop.session import session_settings
+from spyhop.sources.files import locate
+
 _SETUP_LOCK = threading.Lock()
 
+# Once a table is written nothing reads the shuffles that made it, so Spark may drop them at once.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder inside the session's checkpoint folder."""
@@ -39,6 +45,34 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.toDF(*frame.columns).checkpoint(eager=True)
 
 
+class Scratch:
+    """The intermediate tables of one job, as Parquet in a new part of the shared folder.
+
+    Unlike a checkpoint, such a table is read column by column, tells Spark its size, and can be
+    given up as soon as the job is past it.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, purpose)
+        self._paths: dict[DataFrame, str] = {}
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Compute ``frame`` once, now, and read it from the shared folder from here on."""
+        path = f"{self._folder}/{uuid.uuid4().hex[:12]}"
+        with session_settings(self._spark, _DROP_SHUFFLES):
+            frame.write.parquet(path, compression="zstd")
+        table = self._spark.read.schema(frame.schema).parquet(path)
+        self._paths[table] = path
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Delete tables that :meth:`store` returned and that nothing will read again."""
+        for table in tables:
+            system, location = locate(self._spark, self._paths.pop(table))
+            system.delete(location, True)
+
+
 def _temporary_folder(master: str) -> str:
     if master != "local" and not master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")

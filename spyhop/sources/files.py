@@ -1,4 +1,4 @@
-"""Small JSON documents on any file system that Spark can reach."""
+"""Small files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -10,13 +10,13 @@ from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``, without those that Spark treats as hidden."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
@@ -24,7 +24,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return json.loads(stream.readAllBytes())
@@ -33,18 +33,22 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    write_bytes(spark, path, json.dumps(document, indent=1).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new file; an existing one is never replaced."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(json.dumps(document, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     """Set a file's modification time, or fail where the file system ignores the request."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.setTimes(location, epoch_millis, -1)
     if system.getFileStatus(location).getModificationTime() != epoch_millis:
         raise OSError(f"the file system of {path} does not let modification times be set")
@@ -70,8 +74,8 @@ class Journal:
         """Add an entry. Fails if another writer added one since this journal was opened."""
         draft = f"{self._folder}/_draft-{uuid.uuid4().hex}"
         write_json(self._spark, draft, entry)
-        system, target = _locate(self._spark, self._path(self.length + 1))
-        if system.exists(target) or not system.rename(_locate(self._spark, draft)[1], target):
+        system, target = locate(self._spark, self._path(self.length + 1))
+        if system.exists(target) or not system.rename(locate(self._spark, draft)[1], target):
             raise OSError(f"another job has written to {self._folder} in the meantime")
         self.length += 1
 
@@ -79,6 +83,7 @@ class Journal:
         return f"{self._folder}/{number:08d}.json"
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

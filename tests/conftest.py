@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from spyhop.session import build_session
+from spyhop.session import build_session, session_settings
 from tests import odd_tables
-from tests.helpers import AS_IF_LARGE, session_settings
+from tests.helpers import AS_IF_LARGE
 
 _FOR_MANY_SHORT_JOBS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 

@@ -12,7 +12,8 @@ from spyhop.operators.order_statistics import exact_median, exact_mode, exact_qu
 from spyhop.operators.reshape import extremes, small_frame
 from spyhop.operators.running import running_totals
 from spyhop.operators.sampling import assign_folds, draw, subset_of
-from tests.helpers import assert_same_rows, largest_partition_share, session_settings, to_pandas
+from spyhop.session import session_settings
+from tests.helpers import assert_same_rows, largest_partition_share, to_pandas
 
 
 @pytest.fixture(autouse=True)

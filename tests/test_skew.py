@@ -12,7 +12,8 @@ from spyhop.operators.skew import (
     join_parents,
     look_up_parents,
 )
-from tests.helpers import assert_same_rows, largest_partition_share, plan_of, session_settings
+from spyhop.session import session_settings
+from tests.helpers import assert_same_rows, largest_partition_share, plan_of
 
 ROWS = 300_000
 HOT = 7
