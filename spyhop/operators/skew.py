@@ -30,15 +30,20 @@ def find_hot_keys(rows: DataFrame, key: str, with_null: bool = False) -> list:
     """
     if rows.isStreaming:
         return []
-    min_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-    sampled = rows.select(F.col(key).alias("key")).sample(fraction, seed=0)
+    hot = sampled_hot_keys(rows.select(F.col(key).alias("key")), "key")
     if not with_null:
-        sampled = sampled.dropna()
-    hot = sampled.groupBy("key").count().where(F.col("count") >= min_rows * fraction)
+        hot = hot.dropna(subset="key")
     return [row.key for row in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
 
 
+def sampled_hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """All hot values of ``key``, however many, each with its ``count`` in a sample of the rows."""
+    min_rows = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
+    counts = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    return counts.where(F.col("count") >= min_rows * fraction)
+
+
 def join_parents(
     children: DataFrame,
     parents: DataFrame,
