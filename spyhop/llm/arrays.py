@@ -72,6 +72,11 @@ def changes(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def single_blanks(codes: np.ndarray) -> np.ndarray:
+    """Character codes without the blanks that follow a blank."""
+    return codes[(codes != ord(" ")) | changes(codes)]
+
+
 def first_occurrences(values: np.ndarray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Number distinct values as they appear: each value's number, and each number's first place."""
     array = values if isinstance(values, pa.Array) else pa.array(values)

@@ -119,6 +119,19 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -
     return with_computed_columns(encoded, F.col(ids), compute, "decoded binary")
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: TextBlock) -> Columns:
+        ids = shared.value.encode(texts)
+        return {"token_ids": ids, "decoded": shared.value.decode(ids)}
+
+    schema = "token_ids array<int>, decoded binary"
+    valid = F.make_valid_utf8(text)
+    return with_text_columns(docs, valid, there_and_back, schema, _ENCODING_BLOCK_BYTES)
+
+
 def _hashes(pieces: pa.Array) -> np.ndarray:
     block = TextBlock.of(pieces)
     return hash_slices(block.data, block.offsets[:-1], block.offsets[1:])

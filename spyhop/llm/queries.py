@@ -11,10 +11,14 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spyhop.llm import bpe, mixing, repetition
+from spyhop.llm import bpe, licenses, mixing, quality, repetition, toxicity
+from spyhop.llm.embedding_dedup import embedding_duplicates
+from spyhop.llm.jaccard_join import jaccard_join
+from spyhop.llm.learning import in_fold
+from spyhop.llm.suffix_dedup import remove_repeats
 from spyhop.llm.tasks import Columns, with_computed_columns
 from spyhop.llm.warc import WarcCollection
 from spyhop.scratch import new_folder
@@ -22,6 +26,18 @@ from spyhop.sources.tables import RawTables
 
 SOURCE_WEIGHTS = (5, 2, 1)
 RANK_FILE = "byte_bpe_50k.tiktoken"
+DECISION_THRESHOLD = 0.7
+
+# The number of folds, and the one whose labels a classifier never sees.
+QUALITY_HOLD_OUT = (4, 2)
+TOXICITY_HOLD_OUT = (3, 1)
+
+# Phrases, with their labels, that the licence scan reports wherever they stand.
+BASE_PHRASES = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +47,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity by a lexicon learned from two thirds of the labels."""
+    docs, held_out = _table(spark, data_dir, "documents"), in_fold("doc_id", *TOXICITY_HOLD_OUT)
+    lexicon = toxicity.fit_lexicon(docs, _table(spark, data_dir, "labels").where(~held_out))
+    return _decisions(toxicity.score_toxicity(docs, lexicon), held_out)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses, and keeps, when all repeated 400-byte strings are cut out."""
+    return remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        *("doc_id", "n_bytes", "n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, equal payloads only once, and describe the records as read back."""
     collection = WarcCollection.write(_table(spark, data_dir, "pages"), new_folder(spark, "pages"))
@@ -39,6 +71,44 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, and where the base phrases stand in it."""
+    pinned = [licenses.Rule.for_phrase(phrase, label) for phrase, label in BASE_PHRASES.items()]
+    docs = _table(spark, data_dir, "documents")
+    scanned = licenses.scan_licenses(docs, [*pinned, *licenses.standard_rules()])
+    base = F.filter("detections", lambda detection: detection["pinned"])
+
+    def labels(detections: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(detections["label"])), ",")
+
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("detections")).alias("labels"),
+        "score",
+    )
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among those of its label with a cosine of 0.98 or more."""
+    return embedding_duplicates(_table(spark, data_dir, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's links and class, at a similarity of 0.8 or more on five-word n-grams."""
+    return jaccard_join(_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by a classifier fitted on three quarters of the labels."""
+    scored = with_quality_score(_table(spark, data_dir, "documents"), data_dir)
+    return _decisions(scored, in_fold("doc_id", *QUALITY_HOLD_OUT))
+
+
 def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures of repetition, and whether the quality rules keep it."""
     judged = repetition.judge_repetition(_table(spark, data_dir, "documents"))
@@ -59,6 +129,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_digests(bpe.decode(encoded, vocabulary))
 
 
+def with_quality_score(docs: DataFrame, data_dir: str) -> DataFrame:
+    """Fit the quality classifier on the labels in ``data_dir`` that are not held out, and score."""
+    labels = _table(docs.sparkSession, data_dir, "labels")
+    model = quality.fit_quality_model(docs, labels.where(~in_fold("doc_id", *QUALITY_HOLD_OUT)))
+    return quality.score_quality(docs, model)
+
+
 def standard_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """The 50,000 ranks in ``tokenizer_dir``, by default the folder named in ``TOKENIZER_DIR``."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
@@ -75,6 +152,11 @@ def token_digests(decoded: DataFrame) -> DataFrame:
     return digested.select("doc_id", n_tokens, "ids_sha256", "decoded_sha256")
 
 
+def _decisions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def _digest_ids(lists: pa.Array) -> Iterator[Columns]:
     packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
     yield {"ids_sha256": [hashlib.sha256(ids).hexdigest() for ids in packed]}
