@@ -1,4 +1,4 @@
-"""Quality rules that reject texts which are too short or mostly repeat themselves.
+"""Quality rules that reject texts which are too short, full of symbols or repeat themselves.
 
 The measures and default limits follow Rae et al., *Scaling Language Models* (2021), table A1.
 """
@@ -29,6 +29,7 @@ class RepetitionRules:
     """A text fails with fewer than ``min_words`` words, or with a measure above its limit."""
 
     min_words: int = 20
+    max_symbols_per_word: float = 0.1
     repeat_window: int = 8
     max_repeat_percent: int = 30
     max_line_coverage: float = 0.2
@@ -70,6 +71,7 @@ def judge_repetition(
 def _broken_rules(rules: RepetitionRules) -> dict[str, Column]:
     return {
         TOO_SHORT: F.col("n_words") < rules.min_words,
+        "many_symbols": F.try_divide("n_symbols", "n_words") > rules.max_symbols_per_word,
         REPEATED_WORDS: F.col("n_repeat_words") * 100 > F.col("n_words") * rules.max_repeat_percent,
         "repeated_lines": F.col("line_coverage") > rules.max_line_coverage,
         **{

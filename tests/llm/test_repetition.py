@@ -54,10 +54,11 @@ def test_each_rule_fails_only_beyond_its_limit(spark):
 
     menu = "\n".join(f"{prose(n, 3)}\nsubscribe-to-our-newsletter" for n in range(10))
     texts = [prose(1, 19), prose(1, 20), repeating(10), repeating(11), repeating(15), repeating(16)]
-    found = [row["failed_rules"] for row in rows_by(judge_repetition(documents(spark, [*texts, menu])))]
+    texts += [menu, prose(1, 30) + "#|>", prose(1, 30) + "#|>%"]
+    found = [row["failed_rules"] for row in rows_by(judge_repetition(documents(spark, texts)))]
     assert found[:4] == [["too_short"], [], [], ["repeated_10grams"]]
     assert "repeated_words" not in found[4] and "repeated_words" in found[5]
-    assert found[6] == ["repeated_lines"]
+    assert found[6:] == [["repeated_lines"], [], ["many_symbols"]]
 
 
 def test_other_lengths_and_limits_can_be_set(spark):
