@@ -33,15 +33,20 @@ class QualitySettings:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Word vectors, the centre and scale of the network's inputs, and the network."""
+    """Word vectors, the range, centre and scale of the examples' inputs, and the network.
+
+    Inputs are held to that range, so a text far longer than any example counts as the longest.
+    """
 
     words: WordVectors
+    seen: tuple[np.ndarray, np.ndarray]
     centre: np.ndarray
     scale: np.ndarray
     network: Network
 
     def probabilities(self, texts: TextBlock) -> np.ndarray:
-        return self.network.probabilities((self.words.pool(texts) - self.centre) / self.scale)
+        inputs = self.words.pool(texts).clip(*self.seen)
+        return self.network.probabilities((inputs - self.centre) / self.scale)
 
 
 @dataclass(frozen=True)
@@ -94,7 +99,7 @@ def fit_quality_model(
     network = Network.fit(
         (inputs - centre) / scale, table["label"].to_numpy(), settings.hidden_units, settings.seed
     )
-    return QualityModel(words, centre, scale, network)
+    return QualityModel(words, (inputs.min(axis=0), inputs.max(axis=0)), centre, scale, network)
 
 
 def score_quality(
