@@ -15,6 +15,9 @@ from spyhop.llm.suffix_dedup import remove_repeats
 from spyhop.scratch import Scratch
 from spyhop.sources.tables import RawTables
 
+# About fifty short words, so that no longer passage stays repeated.
+PASSAGE_BYTES = 250
+
 _WORKING_COLUMNS = ("doc_id", "text", "source", "n_chars")
 
 
@@ -37,12 +40,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that occurs twice, and recount ``n_chars``.
+    """Cut out every passage of ``PASSAGE_BYTES`` or more that occurs twice.
 
-    No character is cut in half. A document that loses all its text is dropped. One that loses
-    nothing, be it null or empty, stays as it is.
+    No character is cut in half, and ``n_chars`` is counted anew. A document that loses all its text
+    is dropped. One that loses nothing, be it null or empty, stays as it is.
     """
-    cut = remove_repeats(_set_aside(docs), whole_characters=True)
+    cut = remove_repeats(_set_aside(docs), PASSAGE_BYTES, whole_characters=True)
     is_whole, rest = F.col("n_removed") == 0, F.col("kept_bytes").cast("string")
     shortened = cut.where(is_whole | (F.length("kept_bytes") > 0)).withColumns(
         {
