@@ -1,8 +1,19 @@
-"""Join a corpus with itself on the Jaccard similarity of word n-grams, by MinHash banding."""
+"""Join a corpus with itself on the Jaccard similarity of word n-grams, by MinHash banding.
+
+Texts that share a band hash are candidates, and candidate pairs are verified on their full sets of
+n-grams. No bucket is ever capped. Instead, four exact steps keep large buckets cheap:
+
+1. Exact copies take part once.
+2. A candidate with too many n-grams that no other has can link with nothing, and leaves. This
+   empties the buckets that boilerplate fills.
+3. *Twins*, which differ only in such private n-grams, as do pages of one template, are equally
+   similar to every other text. They too take part once.
+4. The rest is cut into blocks, and each pair of blocks with candidates is a small tile of work.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -13,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spyhop.functions.chance import DEFAULT_SEED
-from spyhop.llm.arrays import changes, first_occurrences, running_sum
+from spyhop.llm.arrays import changes, first_occurrences, mix, running_sum
 from spyhop.llm.links import TALLY_SCHEMA, LinkTally, collapse_copies, linked_groups
 from spyhop.llm.minhash import Banding, word_ngrams
 from spyhop.llm.tasks import (
@@ -29,8 +40,8 @@ from spyhop.llm.texts import TextBlock
 from spyhop.operators.skew import broadcast_if_small
 from spyhop.scratch import Scratch
 
-# A short text counts as this long in a block, which limits the pairs of a tile as well as its bytes.
-_MIN_TEXT_LOAD = 2**12
+# In a block a short text counts as this many n-grams, which limits a tile's pairs as well.
+_MIN_TEXT_LOAD = 2**9
 _WORDS_COMPARED_AT_ONCE = 2**16
 
 
@@ -40,14 +51,14 @@ class JaccardSettings:
 
     A pair exactly at the threshold is found with the chance ``recall``, a closer one more surely.
     More ``max_hashes`` buy fewer false candidates. Candidates are compared in blocks of about
-    ``block_bytes`` of text, which changes no result.
+    ``block_ngrams`` n-grams, which changes no result.
     """
 
     n: int = 5
     threshold: float = 0.8
     recall: float = 0.9999
     max_hashes: int = 320
-    block_bytes: int = 2**22
+    block_ngrams: int = 2**19
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
@@ -70,10 +81,8 @@ def jaccard_join(
     ``n_links`` counts the other documents that are similar enough, exact copies included.
     ``class_id`` is the smallest key reached by following links, and that document is ``kept``.
 
-    Texts that share a band hash are candidates, and every candidate pair is verified on its full
-    sets of n-grams. No bucket is capped: a large one is cut into blocks, and each pair of blocks
-    is a small tile of its own. Exact copies cost no comparisons; counting the links among m
-    different near copies takes m * m / 2 of them, spread over the tiles.
+    Exact copies and twins cost no comparisons. Counting the links among m near copies that are
+    neither takes m * m / 2 of them, spread over the tiles.
 
     Words stand between ASCII white space and keep their case. A text of fewer than ``n`` words is
     one n-gram, and one without words, or null, links with nothing. Rows with one key are one
@@ -87,21 +96,24 @@ def jaccard_join(
         utf8(text).alias("bytes"),
     )
     members, originals = collapse_copies(_signatures(texts, settings), scratch)
-    blocks, neighbours = _candidate_blocks(originals, settings.block_bytes, scratch)
+    candidates = scratch.store(_candidates(texts, originals, settings.n, scratch))
+    twins = _twins(candidates, settings.threshold, scratch)
+    compared = scratch.store(
+        candidates.drop("copies").join(twins.where("id = first_twin").select("id", "copies"), "id")
+    )
+    tallies = map_groups(
+        _tiles(compared, settings.block_ngrams, scratch),
+        ["first_block", "second_block"],
+        partial(_verify_tiles, threshold=settings.threshold),
+        TALLY_SCHEMA,
+        order=["block"],
+    )
 
-    tiles = (
-        texts.join(blocks, ["id", "digest"])
-        .dropDuplicates(["id", "digest"])
-        .join(neighbours, "block")
-        .select(
-            F.least("block", "neighbour").alias("first_block"),
-            F.greatest("block", "neighbour").alias("second_block"),
-            *("block", "id", "copies", "bands", "bytes"),
-        )
+    stand_ins = originals.withColumnRenamed("copies", "exact").join(twins, "id", "left")
+    stand_ins = stand_ins.selectExpr(
+        "content", "coalesce(first_twin, id) AS id", "coalesce(copies, exact) AS copies"
     )
-    verify = partial(_verify_tiles, n=settings.n, threshold=settings.threshold)
-    tallies = map_groups(tiles, ["first_block", "second_block"], verify, TALLY_SCHEMA, ["block"])
-    return linked_groups(members, originals, tallies, scratch).select(
+    return linked_groups(members, stand_ins, tallies, scratch).select(
         F.col("id").alias(key),
         "n_links",
         F.col("group").alias("class_id"),
@@ -150,73 +162,124 @@ def _signatures(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
         return {"bands": pa.ListArray.from_arrays(offsets, hashes.ravel())}
 
     content = F.struct("digest", F.xxhash64("bands").alias("sketch"))
-    load = F.greatest(F.length("bytes"), F.lit(_MIN_TEXT_LOAD))
     return with_text_columns(texts, "bytes", sign, "bands array<long>").select(
-        "id",
-        F.when(F.size("bands") > 0, content).alias("content"),
-        F.struct("bands", load.alias("load")).alias("item"),
+        "id", F.when(F.size("bands") > 0, content).alias("content"), F.col("bands").alias("item")
     )
 
 
-def _candidate_blocks(
-    originals: DataFrame, block_bytes: int, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """Put each text with a candidate into one block, and list the blocks that share a bucket.
-
-    A text follows the smallest id in any of its buckets. Near copies mostly follow the same one,
-    so a text usually travels to a single tile, however many bands it shares.
-    """
-    entries = originals.select("id", "item.load", F.explode("item.bands").alias("bucket"))
+def _shared_buckets(signed: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``id`` with every ``bucket`` that it shares, and the smallest id there, ``leader``."""
+    entries = signed.select("id", F.explode("bands").alias("bucket"))
     shared = scratch.store(
         entries.groupBy("bucket")
         .agg(F.min("id").alias("leader"), F.count("*").alias("size"))
         .where("size > 1")
         .drop("size")
     )
-    placed = scratch.store(entries.join(broadcast_if_small(shared), "bucket"))
+    return entries.join(broadcast_if_small(shared), "bucket")
+
+
+def _candidates(texts: DataFrame, originals: DataFrame, n: int, scratch: Scratch) -> DataFrame:
+    """The originals that share a bucket, with their sets of ``ngrams``."""
+
+    def ngram_sets(block: TextBlock) -> Columns:
+        hashes, bounds = word_ngrams(block, n)
+        sets = [own[changes(own)] for own in map(np.sort, np.split(mix(hashes), bounds[1:-1]))]
+        sizes = np.array([len(own) for own in sets])
+        return {
+            "ngrams": pa.ListArray.from_arrays(running_sum(sizes), np.concatenate(sets).view("i8")),
+            "size": sizes,
+            "set_hash": np.array([np.bitwise_xor.reduce(own) for own in sets]).view("i8"),
+        }
+
+    signed = originals.select("id", "content.digest", "copies", F.col("item").alias("bands"))
+    wanted = signed.join(_shared_buckets(signed, scratch).select("id").distinct(), "id")
+    found = texts.join(wanted, ["id", "digest"]).dropDuplicates(["id", "digest"])
+    schema = "ngrams array<long>, size long, set_hash long"
+    return with_text_columns(found, "bytes", ngram_sets, schema).drop("bytes", "digest")
+
+
+def _twins(candidates: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """Each ``id`` that can link at all, its ``first_twin``, and the ``copies`` of all its twins.
+
+    Twins have the same shared n-grams and size, and are similar enough to link with each other.
+    A text's shared n-grams are known by their XOR: that of its set without the private ones.
+    """
+    private = (
+        candidates.select("id", F.explode("ngrams").alias("ngram"))
+        .groupBy("ngram")
+        .agg(F.min("id").alias("id"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("id")
+        .agg(F.count("*").alias("n_private"), F.bit_xor("ngram").alias("private_hash"))
+    )
+    size, n_private = F.col("size"), F.col("n_private")
+    apart = F.when((size - n_private) / (size + n_private) < threshold, F.col("id"))
+    shared_hash = F.expr("set_hash ^ private_hash")
+    profile = F.struct(shared_hash.alias("shared"), size, n_private, apart.alias("apart"))
+    profiled = scratch.store(
+        candidates.join(private, "id", "left")
+        .fillna(0, ["n_private", "private_hash"])
+        .where((size - n_private) / size >= threshold)
+        .select("id", "copies", profile.alias("profile"))
+    )
+    families = profiled.groupBy("profile").agg(
+        F.min("id").alias("first_twin"), F.sum("copies").alias("copies")
+    )
+    return profiled.drop("copies").join(scratch.store(families), "profile").drop("profile")
 
-    followers = placed.groupBy("id", "load").agg(F.min("leader").alias("leader"))
-    n_blocks = F.ceil(F.sum("load") / block_bytes).alias("n_blocks")
+
+def _tiles(compared: DataFrame, block_ngrams: int, scratch: Scratch) -> DataFrame:
+    """Put each text into one block, and repeat it for each block in which it has a candidate.
+
+    A text follows the smallest id in any of its buckets. Near copies mostly follow the same one,
+    so a text usually travels to a single tile, however many bands it shares.
+    """
+    placed = _shared_buckets(compared, scratch)
+    load = F.greatest("size", F.lit(_MIN_TEXT_LOAD))
+    followers = scratch.store(
+        placed.groupBy("id")
+        .agg(F.min("leader").alias("leader"), F.collect_list("bucket").alias("buckets"))
+        .join(compared.select("id", load.alias("load")), "id")
+    )
+    n_blocks = F.ceil(F.sum("load") / block_ngrams).alias("n_blocks")
     large = scratch.store(followers.groupBy("leader").agg(n_blocks).where("n_blocks > 1"))
     piece = F.pmod(F.xxhash64("id"), F.coalesce("n_blocks", F.lit(1)))
-    blocks = scratch.store(
-        followers.join(broadcast_if_small(large), "leader", "left")
-        .select("id", F.xxhash64("leader", piece).alias("block"))
-        .join(originals.select("id", "content.digest", "copies", "item.bands"), "id")
+    entries = followers.join(broadcast_if_small(large), "leader", "left").select(
+        "id", F.xxhash64("leader", piece).alias("block"), F.explode("buckets").alias("bucket")
     )
 
-    meetings = (
-        placed.join(blocks.select("id", "block"), "id")
-        .groupBy("bucket")
-        .agg(F.sort_array(F.collect_set("block")).alias("blocks"))
-        .select("blocks")
-        .distinct()
+    present = scratch.store(entries.groupBy("bucket").agg(F.collect_set("block").alias("blocks")))
+    routes = (
+        entries.join(present, "bucket")
+        .groupBy("id", "block")
+        .agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("neighbours"))
     )
-    neighbours = meetings.select(
-        F.explode("blocks").alias("block"), F.explode("blocks").alias("neighbour")
+    return (
+        compared.join(routes, "id")
+        .withColumn("neighbour", F.explode("neighbours"))
+        .select(
+            F.least("block", "neighbour").alias("first_block"),
+            F.greatest("block", "neighbour").alias("second_block"),
+            *("block", "id", "copies", "bands", "ngrams"),
+        )
     )
-    return blocks, neighbours.distinct()
 
 
-def _verify_tiles(tiles: pa.RecordBatch, n: int, threshold: float) -> Iterator[Columns]:
+def _verify_tiles(tiles: pa.RecordBatch, threshold: float) -> Iterator[Columns]:
     first_blocks, second_blocks, blocks = numbers(tiles, "first_block", "second_block", "block")
-    bands = matrix(tiles["bands"])
-    ngrams = []
-    for texts in TextBlock.of(tiles["bytes"]).split():
-        hashes, bounds = word_ngrams(texts, n)
-        ngrams += np.split(hashes, bounds[1:-1])
-
+    bands, ngrams = matrix(tiles["bands"]), tiles["ngrams"]
     tally = LinkTally(*numbers(tiles, "id", "copies"))
     borders = np.flatnonzero(changes(first_blocks) | changes(second_blocks)).tolist()
     for start, stop in pairwise([*borders, len(tiles)]):
-        left, right = _candidates(bands[start:stop], blocks[start:stop])
+        left, right = _colliding_pairs(bands[start:stop], blocks[start:stop])
         if len(left):
             similar = _similarities(ngrams[start:stop], left, right) >= threshold
             tally.add(left[similar] + start, right[similar] + start)
     yield tally.summary()
 
 
-def _candidates(bands: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _colliding_pairs(bands: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a tile that share a band: within its one block, or across its two."""
     second = int(np.searchsorted(blocks, blocks[-1]))
     left, right = (bands[:second], bands[second:]) if second else (bands, bands)
@@ -228,15 +291,10 @@ def _candidates(bands: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.n
     return ones, others + second
 
 
-def _similarities(ngrams: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _similarities(sets: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Exact Jaccard similarities, from one bit per text and n-gram that two texts share."""
-    paired = np.zeros(len(ngrams), bool)
-    paired[left] = paired[right] = True
-    ordered = (np.sort(own if wanted else own[:0]) for own, wanted in zip(ngrams, paired))
-    sets = [own[changes(own)] for own in ordered]
-    sizes = np.array([len(own) for own in sets])
-
-    kinds, _ = first_occurrences(np.concatenate(sets))
+    sizes = sets.value_lengths().to_numpy()
+    kinds, _ = first_occurrences(sets.flatten())
     is_shared = np.bincount(kinds) > 1
     owners = np.repeat(np.arange(len(sets)), sizes)[is_shared[kinds]]
     words, places = np.divmod(running_sum(is_shared)[kinds[is_shared[kinds]]], 64)

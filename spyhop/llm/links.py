@@ -38,7 +38,7 @@ class LinkTally:
                 roots[:] = higher
 
     def summary(self) -> Columns:
-        """The linked rows in :data:`TALLY_SCHEMA`; ``root`` is the smallest id that each reaches."""
+        """The linked rows in :data:`TALLY_SCHEMA`; ``root`` is the smallest id in reach."""
         smallest = self._ids.copy()
         np.minimum.at(smallest, self._roots, self._ids)
         linked = self._n_links > 0
@@ -72,12 +72,15 @@ def collapse_copies(rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataF
 def linked_groups(
     members: DataFrame, originals: DataFrame, tallies: DataFrame, scratch: Scratch
 ) -> DataFrame:
-    """Per member its ``id``, its ``n_links`` and its ``group``, the smallest id that it reaches."""
+    """Per member its ``id``, its ``n_links`` and its ``group``, the smallest id that it reaches.
+
+    For each content, ``originals`` has the id under which it was compared and that id's ``copies``.
+    """
     tallies = scratch.store(tallies)
     groups = connected_components(tallies.select("id", "root"), scratch)
     found = tallies.groupBy("id").agg(F.sum("n_links").alias("found"))
     verdicts = (
-        originals.join(found.join(groups, "id", "left"), "id", "left")
+        originals.join(scratch.store(found.join(groups, "id", "left")), "id", "left")
         .select(
             "content",
             (F.col("copies") - 1 + F.coalesce("found", F.lit(0))).alias("n_links"),

@@ -33,7 +33,9 @@ TEXTS = [
     *(numbered(start, start + 100) for start in range(300, 0, -8)),
     *(numbered(1000, 1104), numbered(1000, 1084), numbered(2000, 2104), numbered(2000, 2083)),
     *(f"{prose(2, 80)} {prose(seed, 25)}" for seed in range(100, 140)),
-    *(prose(3, 60_000), edited(prose(3, 60_000), 0, 50), "ha " * 50, "ha " * 9),
+    *(f"{prose(4, 40)} order{number} {prose(5, 40)}" for number in [*range(30), 0, 0]),
+    *(f"{prose(6, 50)} {prose(seed, 8)}" for seed in range(200, 205)),
+    *(prose(6, 50), prose(3, 60_000), edited(prose(3, 60_000), 0, 50), "ha " * 50, "ha " * 9),
 ]
 
 # Id 1 comes twice, id 2 has two texts, and two rows without an id are equal.
@@ -61,7 +63,7 @@ def result(spark):
     odd = with_clashes(small_frame(spark, ODD_KEYS, "doc_id long, text string"), clashing)
     jobs = {
         "standard": lambda: jaccard_join(docs),
-        "many tiles": lambda: jaccard_join(docs, JaccardSettings(block_bytes=50_000)),
+        "many tiles": lambda: jaccard_join(docs, JaccardSettings(block_ngrams=6000)),
         "pairs of words": lambda: jaccard_join(docs, JaccardSettings(n=2, threshold=0.6)),
         "odd keys": lambda: jaccard_join(odd),
         "odd keys dropped": lambda: drop_near_duplicates(odd),
