@@ -1,4 +1,4 @@
-"""Undo the spellings by which a word slips past a filter: look-alike letters, digits and symbols."""
+"""Undo the spellings that slip a word past a filter: look-alike letters, digits and symbols."""
 
 from __future__ import annotations
 

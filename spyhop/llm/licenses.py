@@ -28,7 +28,7 @@ _SHORTHANDS = {
     "<lic>": "licen[cs]e",
     "<v>": _VERSION,
     r"<v:(\d)>": rf"{_VERSION}\1(?: 0)?",
-    "<later>": "(?:of the licen[cs]e )?or (?:at your option )?(?:any )?(?:later|newer)(?: version)?",
+    "<later>": "(?:of the licen[cs]e )?or (?:at your option )?(?:any )?later(?: version)?",
     "<gap>": "(?:[^ ]+ ){0,8}?",
     "<year>": "(?:19|20)[0-9][0-9]",
 }

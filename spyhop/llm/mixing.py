@@ -21,7 +21,7 @@ _WEIGHT = "decimal(27, 12)"
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix has ``budget`` times the corpus's words, and ``max_epochs`` times a source's at most."""
+    """The mix has ``budget`` times all the words; no source comes over ``max_epochs`` times."""
 
     budget: float = 1.0
     max_epochs: float = 3.0

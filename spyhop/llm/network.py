@@ -33,7 +33,7 @@ class Network:
 
     @classmethod
     def fit(cls, inputs: np.ndarray, labels: np.ndarray, units: int, seed: int) -> Network:
-        """Train on most examples, then fit the temperature on the rest if they hold both classes."""
+        """Train on most examples, and fit the temperature on the rest if it has both classes."""
         random = np.random.default_rng(seed)
         calibrates = np.zeros(len(labels), bool)
         for label in (0, 1):

@@ -145,7 +145,7 @@ def standard_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
 
 
 def token_digests(decoded: DataFrame) -> DataFrame:
-    """Per row the number of ``token_ids``, their SHA-256 as 32-bit words, and that of ``decoded``."""
+    """The number of ``token_ids``, their SHA-256 as 32-bit words, and that of ``decoded``."""
     narrow = decoded.select("doc_id", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
     digested = with_computed_columns(narrow, F.col("token_ids"), _digest_ids, "ids_sha256 string")
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
@@ -153,8 +153,8 @@ def token_digests(decoded: DataFrame) -> DataFrame:
 
 
 def _decisions(scored: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def _digest_ids(lists: pa.Array) -> Iterator[Columns]:

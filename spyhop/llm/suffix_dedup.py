@@ -77,7 +77,7 @@ def remove_repeats(
 
 
 def _suspect_regions(texts: DataFrame, length: int, span: int, scratch: Scratch) -> DataFrame:
-    """Parts of texts, each shorter than ``span``, that hold every string whose minimizer repeats."""
+    """Parts of texts, shorter than ``span``, that hold every string whose minimizer repeats."""
     doc_type = texts.schema["doc"].dataType.simpleString()
     runs = scratch.store(
         map_batches(

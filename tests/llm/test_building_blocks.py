@@ -92,8 +92,8 @@ def test_groups_arrive_whole_whatever_the_batch_size(spark):
         counts = batch["key"].value_counts()
         yield {"key": counts.field("values"), "size": counts.field("counts")}
 
-    small = {"spark.sql.execution.arrow.maxRecordsPerBatch": "4", "spark.sql.shuffle.partitions": "1"}
-    with session_settings(spark, small):
+    small = {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}
+    with session_settings(spark, {**small, "spark.sql.shuffle.partitions": "1"}):
         found = map_groups(rows, ["key"], count, "key long, size long").collect()
     assert sorted(map(tuple, found)) == sorted(sizes.items())
 

@@ -68,7 +68,8 @@ def test_pooling_in_steps_equals_pooling_all_words_at_once(model):
 def test_words_with_the_same_neighbours_get_close_vectors(spark):
     lines = ["we feed cats every day", "we feed dogs every day", "old rusty bolts hold it up"]
     texts = small_frame(spark, [(line.encode(),) for line in lines * 2], "bytes binary")
-    pooled = WordVectors.learn(texts, 100, 256, 0).pool(block_of(["cats", "dogs", "bolts"]))[:, :256]
+    vectors = WordVectors.learn(texts, 100, 256, 0)
+    pooled = vectors.pool(block_of(["cats", "dogs", "bolts"]))[:, :256]
     cats, dogs, bolts = pooled / np.linalg.norm(pooled, axis=1, keepdims=True)
     assert cats @ dogs > 0.35 > 0.2 > cats @ bolts
 
@@ -95,7 +96,8 @@ def test_without_both_classes_every_text_scores_alike(spark, known, score):
 
 
 def test_two_examples_without_a_common_word_suffice_and_no_rows_give_none(spark):
-    model = fit_quality_model(documents(spark, [None, "a"]), small_frame(spark, [(0, 0), (1, 1)], LABELS))
+    labels = small_frame(spark, [(0, 0), (1, 1)], LABELS)
+    model = fit_quality_model(documents(spark, [None, "a"]), labels)
     empty, word = model.probabilities(block_of(["", "a"]))
     assert empty < 0.5 < word
     assert score_quality(documents(spark, []), model).count() == 0

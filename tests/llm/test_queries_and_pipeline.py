@@ -73,7 +73,8 @@ def test_token_digests_describe_the_ids_and_the_text(result, table):
     packed = [struct.pack(f"<{len(ids)}I", *ids) for ids in lists]
     assert list(found.n_tokens) == list(map(len, lists))
     assert list(found.ids_sha256) == [hashlib.sha256(ids).hexdigest() for ids in packed]
-    assert list(found.decoded_sha256) == [hashlib.sha256(t.encode()).hexdigest() for t in found.text]
+    encoded = found.text.str.encode("utf-8")
+    assert list(found.decoded_sha256) == [hashlib.sha256(text).hexdigest() for text in encoded]
 
 
 def invent_corpus():

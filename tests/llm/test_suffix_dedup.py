@@ -46,7 +46,7 @@ def corpus():
     return [
         *ODD_TEXTS,
         *(f"{mark}{shared}{mark}" for shared in (exact, short) for mark in "<>"),
-        *(f"{prose(n, n % 50)} {passage[n % 7 * 40 :]} {prose(-n - 999, 30)}" for n in range(30, 70)),
+        *(f"{prose(n, n % 50)} {passage[n % 7 * 40 :]} {prose(n + 99, 30)}" for n in range(30, 70)),
         *(edited(prose(3, 400), seed, 3) for seed in range(15)),
         *(prose(4, 200)[:300], prose(4, 200)[300:600], prose(4, 200)),
         *("a" * 400, "b" * 401, "ha " * 300 + "ho " * 100, prose(5, 90) + "|" + prose(5, 90)),
