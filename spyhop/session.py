@@ -5,8 +5,9 @@ The library gives the same results in any session; these settings only make it f
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each setting that some block has changed: the session's own value, and those of the blocks.
+_changed_settings: dict[tuple[SparkSession, str], tuple[str | None, list[str]]] = {}
+_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,15 +43,30 @@ def build_session(
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change runtime settings for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    """Change runtime settings for the length of a ``with`` block.
+
+    Blocks in several threads may overlap; the last to end restores the session's own value.
+    """
+    with ExitStack() as stack:
         for name, value in settings.items():
-            spark.conf.set(name, value)
+            stack.enter_context(_setting(spark, name, value))
+        yield
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    with _SETTINGS_LOCK:
+        own, held = _changed_settings.get((spark, name)) or (spark.conf.get(name, None), [])
+        spark.conf.set(name, value)
+        held.append(value)
+        _changed_settings[spark, name] = own, held
+    try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
+        with _SETTINGS_LOCK:
+            held.remove(value)
+            restored = held[-1] if held else _changed_settings.pop((spark, name))[0]
+            if restored is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, restored)
