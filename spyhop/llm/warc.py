@@ -38,9 +38,10 @@ _RECORDS = (
     "payload_bytes long, payload_digest string, payload binary"
 )
 
-# Skipping a gap of this size costs about as much as a new request; no request grows beyond the next.
+# Skipping a gap of this size costs about as much as a new request.
 _MAX_GAP_BYTES = 2**16
 _MAX_REQUEST_BYTES = 2**21
+_TASK_BYTES = 2**26
 _ROWS_AT_ONCE = 256
 
 
@@ -95,10 +96,14 @@ class WarcCollection:
         :class:`Record`.
         """
         chosen = self.index() if selection is None else selection
+        ranges = chosen.select("file", "offset", "length").dropna()
+        # Spark would size the tasks by these few index bytes, not by the records that they name.
+        (total,) = ranges.agg(F.sum("length")).first()
+        n_tasks = max((total or 0) // _TASK_BYTES, self.spark.sparkContext.defaultParallelism)
         stretch = F.floor(F.col("offset") / _MAX_REQUEST_BYTES)
-        ranges = chosen.select("file", "offset", "length").dropna().repartition("file", stretch)
-        read = partial(_read_ranges, folder=self._archives())
-        return map_batches(ranges.sortWithinPartitions("file", "offset"), read, _RECORDS)
+        shared_out = ranges.repartition(n_tasks, "file", stretch)
+        ordered = shared_out.sortWithinPartitions("file", "offset")
+        return map_batches(ordered, partial(_read_ranges, folder=self._archives()), _RECORDS)
 
     def responses_for(self, selection: DataFrame) -> DataFrame:
         """The index rows of the responses that hold the payloads of ``selection``."""
@@ -177,10 +182,9 @@ def _write_archive(
         offset = archive.write(warc_records.info_record(name, date))
         for row in rows:
             original = row["original"] and Page(**row["original"])
-            digest = warc_records.digest(row["payload"])
-            length = archive.write(
-                warc_records.page_record(Page(**row["page"]), row["payload"], digest, date, original)
-            )
+            page, payload = Page(**row["page"]), row["payload"]
+            digest = warc_records.digest(payload)
+            length = archive.write(warc_records.page_record(page, payload, digest, date, original))
             yield {
                 **row["page"],
                 "record_type": REVISIT if original else RESPONSE,
