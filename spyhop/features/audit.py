@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +21,9 @@ _FIGURES = (
 )
 
 
-def require_unique_keys(entities: EntitySet) -> None:
-    """Raise ``ValueError`` if any entity has a key that occurs more than once."""
-    keyed = [entity for entity in entities.entities.values() if entity.key]
+def require_unique_keys(entities: EntitySet, trusted: Collection[str] = ()) -> None:
+    """Raise ``ValueError`` if any entity but the ``trusted`` ones has a key more than once."""
+    keyed = [e for e in entities.entities.values() if e.key and e.name not in trusted]
     counts = union_all(_repeated_keys(e).withColumn("entity", F.lit(e.name)) for e in keyed)
     faults = [f"{r.entity} has {r.repeated_keys}" for r in counts.collect() if r.repeated_keys]
     if faults:

@@ -7,7 +7,8 @@ one parent share one join. Shuffles therefore grow with the links used, not with
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ from spyhop.features.definitions import (
     Transformed,
     names_of,
 )
+from spyhop.features.primitives import Aggregation
 from spyhop.features.schema import EntitySet, Kind, Link
 from spyhop.functions.quoting import identifier, literal
 from spyhop.operators.reshape import decimals_as_doubles
@@ -96,18 +98,20 @@ def _join_relatives(
 ) -> tuple[DataFrame, dict[Feature, str]]:
     """The entity's rows with all that the features need from other tables, and its columns."""
     by_path, by_link, columns = defaultdict(list), defaultdict(list), {}
-    for position, feature in enumerate(dict.fromkeys(map(_beneath_row_steps, features))):
-        columns[feature] = f"_joined_{position}"
-        if isinstance(feature, Aggregated):
-            by_path[feature.path].append(feature)
-        elif isinstance(feature, Inherited):
-            by_link[feature.link].append(feature)
+    related = list(dict.fromkeys(map(_beneath_row_steps, features)))
+    restated = _stacked_where_possible(entities, related)
+    for position, (feature, computed) in enumerate(zip(related, restated)):
+        columns[feature] = columns[computed] = f"_joined_{position}"
+        if isinstance(computed, Aggregated):
+            by_path[computed.path].append(computed)
+        elif isinstance(computed, Inherited):
+            by_link[computed.link].append(computed)
 
     entity = entities[name]
     rows = entity.rows
     for path, on_path in by_path.items():
-        for group in _aggregation_groups(on_path):
-            summary = _aggregates(entities, path, group).toDF(*entity.key, *map(columns.get, group))
+        for group, descendants in _passes(entities, path, on_path):
+            summary = _aggregates(descendants, group).toDF(*entity.key, *map(columns.get, group))
             rows = rows.join(summary, entity.key[0], "left")
     for link, group in by_link.items():
         parents = _parent_features(entities, link, group)
@@ -116,6 +120,37 @@ def _join_relatives(
     return rows, columns
 
 
+def _stacked_where_possible(entities: EntitySet, features: Sequence[Feature]) -> Iterator[Feature]:
+    """Restate aggregates of grandchildren as merges of one partial result per child.
+
+    The grandchildren are then read once, together with any stacked aggregates, and never joined.
+    That pays only where they would need a join, and every aggregate of their path can be merged.
+    """
+    aggregates = [feature for feature in features if isinstance(feature, Aggregated)]
+    stackable = {f.path for f in aggregates if len(f.path) > 1 and not _shortcut(entities, f.path)}
+    stackable -= {feature.path for feature in aggregates if not feature.primitive.in_two_steps}
+    for position, feature in enumerate(features):
+        if not isinstance(feature, Aggregated) or feature.path not in stackable:
+            yield feature
+            continue
+        first_step, second_step = feature.primitive.in_two_steps
+        partial = Aggregation("partial", feature.primitive.accepts, Kind.PARTIAL, first_step)
+        merge = replace(feature.primitive, sql=second_step, in_two_steps=None)
+        per_child = Aggregated(f"_partial_{position}", partial, feature.path[-1:], feature.source)
+        yield Aggregated(feature.name, merge, feature.path[:-1], per_child)
+
+
+def _passes(
+    entities: EntitySet, path: tuple[Link, ...], features: list[Aggregated]
+) -> list[tuple[list[Aggregated], DataFrame]]:
+    """Each group of a path's aggregates, with the rows that it reads."""
+    groups = _aggregation_groups(features)
+    if len(groups) == 1 or not entities[path[-1].child].costly:
+        return [(group, _descendants(entities, path, _sources(group))) for group in groups]
+    stored = materialize(_descendants(entities, path, _sources(features)).drop(hot_marker(_PARENT)))
+    return [(group, stored) for group in groups]
+
+
 def _aggregation_groups(features: list[Aggregated]) -> list[list[Aggregated]]:
     """All aggregates of a path together, unless distinct counts would make that too wide.
 
@@ -164,11 +199,15 @@ def _parent_features(entities: EntitySet, link: Link, features: Sequence[Inherit
     return broadcast_if_small(materialize(rows))
 
 
+def _shortcut(entities: EntitySet, path: tuple[Link, ...]) -> str | None:
+    """The column in which the rows at the end of ``path`` hold the key of the row at its start."""
+    return entities[path[-1].child].ancestor_keys.get(path[0].parent)
+
+
 def _descendants(entities: EntitySet, path: tuple[Link, ...], sources: list[Feature]) -> DataFrame:
     """The rows at the end of ``path``, with their sources and the key of the row at its start."""
     last = entities[path[-1].child]
-    shortcut = last.ancestor_keys.get(path[0].parent) if len(path) > 1 else None
-    if shortcut:
+    if len(path) > 1 and (shortcut := _shortcut(entities, path)):
         return _with_features(entities, last.name, sources, {shortcut: _PARENT})
     carried = {path[-1].column: _PARENT}
     if len(path) == 1 and hot_marker(path[0].column) in last.rows.columns:
@@ -177,18 +216,15 @@ def _descendants(entities: EntitySet, path: tuple[Link, ...], sources: list[Feat
     for lower, upper in pairwise(reversed(path)):
         middle = entities[upper.child]
         step = middle.rows.select(middle.key[0], upper.column).toDF(_PARENT, "_next_key")
-        hot = entities[lower.child].hot_parents.get(lower.column, ())
+        hot = entities[lower.child].hot_parents.get(lower.column)
         rows = join_parents(rows, step, _PARENT, hot_keys=hot)
         # A hot and an ordinary parent may share a grandparent, so the marker goes with its key.
         rows = rows.drop(_PARENT, hot_marker(_PARENT)).withColumnRenamed("_next_key", _PARENT)
     return rows
 
 
-def _aggregates(
-    entities: EntitySet, path: tuple[Link, ...], features: Sequence[Aggregated]
-) -> DataFrame:
-    """The key of every parent with descendants along ``path``, and the features in order."""
-    rows = _descendants(entities, path, _sources(features))
+def _aggregates(rows: DataFrame, features: Sequence[Aggregated]) -> DataFrame:
+    """The key of every parent of the descendant ``rows``, and the features in order."""
     gathering = [feature for feature in features if feature.primitive.for_hot_parents]
     hot = []
     if gathering:

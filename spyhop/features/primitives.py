@@ -7,7 +7,7 @@ Callers define their own in the same way, from any built-in or registered functi
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -45,6 +45,8 @@ class Aggregation:
         for_hot_parents: Required if ``sql`` gathers a parent's values in memory. It gets the rows
             of the parents with very many children, as their key columns and ``value``, and
             returns one ``value`` per key without gathering them.
+        in_two_steps: SQL for a partial result, and SQL that merges partial results ``{x}``. With
+            these, grandchildren are reduced to one row per child before they are shuffled upwards.
     """
 
     name: str
@@ -54,6 +56,7 @@ class Aggregation:
     empty: str = "NULL"
     small_code_sql: str | None = None
     for_hot_parents: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
+    in_two_steps: tuple[str, str] | None = None
 
     def of(self, value: str, small_codes: bool = False) -> str:
         """The SQL that aggregates the SQL ``value``."""
@@ -61,21 +64,44 @@ class Aggregation:
         return (cheaper or self.sql).replace("{x}", value)
 
 
+def _self_merging(function: str) -> Aggregation:
+    """A numeric aggregate function that also merges its own partial results."""
+    partial = f"{function}({{x}})"
+    whole = f"double({partial})"
+    return Aggregation(function, Kind.NUMERIC, Kind.NUMERIC, whole, in_two_steps=(partial, whole))
+
+
 DAY = Transform("day", Kind.DATETIME, Kind.DISCRETE, "dayofmonth({x})", small_codes=True)
 WEEK = Transform("week", Kind.DATETIME, Kind.DISCRETE, "weekofyear({x})", small_codes=True)
 MONTH = Transform("month", Kind.DATETIME, Kind.DISCRETE, "month({x})", small_codes=True)
 WEEKDAY = Transform("weekday", Kind.DATETIME, Kind.DISCRETE, "weekday({x})", small_codes=True)
 WEEKEND = Transform("weekend", Kind.DATETIME, Kind.BOOLEAN, "weekday({x}) >= 5")
 
-COUNT = Aggregation("count", None, Kind.NUMERIC, "count(*)", empty="0")
+_MERGED_MEAN = "try_divide(double(sum({x}.total)), sum({x}.n))"
+
+COUNT = Aggregation(
+    "count", None, Kind.NUMERIC, "count(*)", empty="0", in_two_steps=("count(*)", "sum({x})")
+)
 # Decimals are summed as decimals, so money totals are exact and do not depend on row order.
-SUM = Aggregation("sum", Kind.NUMERIC, Kind.NUMERIC, "double(sum({x}))", empty="0")
+SUM = replace(_self_merging("sum"), empty="0")
 STD = Aggregation("std", Kind.NUMERIC, Kind.NUMERIC, "if(max({x}) = min({x}), 0, stddev_pop({x}))")
-MAX = Aggregation("max", Kind.NUMERIC, Kind.NUMERIC, "double(max({x}))")
-MIN = Aggregation("min", Kind.NUMERIC, Kind.NUMERIC, "double(min({x}))")
+MAX = _self_merging("max")
+MIN = _self_merging("min")
 # avg() would cut the mean of money to six decimal places.
-MEAN = Aggregation("mean", Kind.NUMERIC, Kind.NUMERIC, "try_divide(double(sum({x})), count({x}))")
-PERCENT_TRUE = Aggregation("percent_true", Kind.BOOLEAN, Kind.NUMERIC, "avg(if({x}, 1, 0))")
+MEAN = Aggregation(
+    "mean",
+    Kind.NUMERIC,
+    Kind.NUMERIC,
+    "try_divide(double(sum({x})), count({x}))",
+    in_two_steps=("struct(sum({x}) AS total, count({x}) AS n)", _MERGED_MEAN),
+)
+PERCENT_TRUE = Aggregation(
+    "percent_true",
+    Kind.BOOLEAN,
+    Kind.NUMERIC,
+    "avg(if({x}, 1, 0))",
+    in_two_steps=("struct(count_if({x}) AS total, count(*) AS n)", _MERGED_MEAN),
+)
 # Small codes are counted as the bits of one bigint, which spares the shuffle of a distinct count.
 NUM_UNIQUE = Aggregation(
     "num_unique",

@@ -19,6 +19,8 @@ class Kind(str, Enum):
     DISCRETE = "discrete"
     DATETIME = "datetime"
     TEXT = "text"
+    # A half-finished aggregate, which only its own merge step can read.
+    PARTIAL = "partial"
 
 
 _KIND_OF_TYPE = (
@@ -45,7 +47,11 @@ class Entity:
             saves the join that would otherwise fetch it.
         hot_parents: For a link column, the values that very many rows share. Joins to those
             parents are kept from piling up in one task; see :mod:`spyhop.operators.skew`.
+            Where none are given, a sample finds them before rows are joined upwards, and
+            adaptive execution splits the joins that copy a parent's features down.
         bounded: The row count has a small bound whatever the data, so it may be broadcast.
+        costly: The rows come from a join or a de-duplication. Where two passes need them, the
+            columns in use are stored instead of being computed twice.
     """
 
     name: str
@@ -56,6 +62,7 @@ class Entity:
     ancestor_keys: Mapping[str, str] = field(default_factory=dict)
     hot_parents: Mapping[str, Sequence] = field(default_factory=dict)
     bounded: bool = False
+    costly: bool = False
 
 
 @dataclass(frozen=True)

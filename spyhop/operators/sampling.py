@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spyhop.functions.chance import DEFAULT_SEED, random_bits, uniform
+from spyhop.operators.skew import broadcast_if_small
+from spyhop.scratch import materialize
 
 TEST_SHARE = 0.3
 FOLDS = 5
@@ -35,7 +37,7 @@ def draw(
 
     Rows are ordered by a hash of their key, whose leading bits name one of 4,096 buckets. Counting
     the buckets tells where each starts in its group's order, so rows are only ever ranked within
-    a bucket, and buckets that start beyond ``size`` are not ranked at all.
+    a bucket, and buckets that start beyond ``size`` are neither ranked nor shuffled.
     """
     ticket = random_bits(seed, purpose, key)
     bucket = F.struct(
@@ -55,7 +57,7 @@ def draw(
         )
     )
     if size is not None:
-        starts = starts.where(F.col("_start") < size)
+        starts = broadcast_if_small(materialize(starts.where(F.col("_start") < size)))
 
     place = F.row_number().over(Window.partitionBy("_bucket").orderBy(ticket, key))
     drawn = bucketed.join(starts, "_bucket").select(
