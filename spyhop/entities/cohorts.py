@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from spyhop.entities.population import Population
 from spyhop.functions.numbers import deviation, is_finite, or_zero
-from spyhop.functions.times import month_start
 from spyhop.operators.reshape import small_frame
+from spyhop.periods import Grain
 
 MAIN_SERIES = "vol_main"
 TRAILING_DAYS = 30
@@ -49,21 +49,20 @@ def normalized_quotes(quotes: DataFrame, trailing_days: int = TRAILING_DAYS) ->
 
 
 def signup_cohorts(users: DataFrame) -> DataFrame:
-    """One ``cohort_start`` per month in which one of the users signed up."""
+    """One ``cohort_start`` per period in which one of the users signed up."""
     return users.select("cohort_start").distinct()
 
 
 def with_market_features(
-    cohorts: DataFrame, quotes: DataFrame, series: str = MAIN_SERIES
+    cohorts: DataFrame, quotes: DataFrame, grain: Grain = Grain.MONTH, series: str = MAIN_SERIES
 ) -> DataFrame:
-    """Describe the levels (``index_``) and scores (``index_z_``) of the month before each cohort.
+    """Describe the levels (``index_``) and scores (``index_z_``) of the period before each cohort.
 
-    A cohort without quotes in that month stays, with nulls.
+    A cohort without quotes in that period stays, with nulls.
     """
-    following_month = F.add_months(month_start(F.col("quote_date")), 1)
-    monthly = (
+    periods = (
         normalized_quotes(quotes.where(F.col("series_name") == series))
-        .groupBy(following_month.alias("cohort_start"))
+        .groupBy(grain.next_start(F.col("quote_date")).alias("cohort_start"))
         .agg(
             *[
                 statistic(F.col(column)).alias(f"{prefix}_{name}")
@@ -72,8 +71,8 @@ def with_market_features(
             ]
         )
     )
-    # One row per calendar month, however many quotes there are.
-    return cohorts.join(F.broadcast(monthly), "cohort_start", "left")
+    # At most one row per calendar day, however many quotes there are.
+    return cohorts.join(F.broadcast(periods), "cohort_start", "left")
 
 
 def estimate_distinct_counts(population: Population, trades: DataFrame) -> DataFrame:

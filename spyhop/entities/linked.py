@@ -29,7 +29,7 @@ _CARRIES_COHORT = {"cohorts": "cohort_start"}
 
 
 def cohorts_entity(rows: DataFrame) -> Entity:
-    """Cohorts are calendar months, so their number does not grow with the data."""
+    """Cohorts are calendar periods, so their number does not grow with the data."""
     key = "cohort_start"
     return Entity("cohorts", rows, (key,), {key: Kind.DATETIME}, {key: "start"}, bounded=True)
 
@@ -44,7 +44,7 @@ def daily_entity(rows: DataFrame) -> Entity:
     return Entity("tx", rows, DAILY_KEY, {day: Kind.DATETIME}, {day: ""}, _CARRIES_COHORT)
 
 
-def trades_entity(rows: DataFrame) -> Entity:
+def trades_entity(rows: DataFrame, costly: bool = True) -> Entity:
     kinds = {
         "instrument_id": Kind.DISCRETE,
         "trade_note": Kind.TEXT,
@@ -52,12 +52,12 @@ def trades_entity(rows: DataFrame) -> Entity:
         "signup_ts": None,
     }
     stems = {"ts": "", "trade_note": "note"}
-    return Entity("trades", rows, ("trade_id",), kinds, stems, _CARRIES_COHORT)
+    return Entity("trades", rows, ("trade_id",), kinds, stems, _CARRIES_COHORT, costly=costly)
 
 
-def events_entity(rows: DataFrame) -> Entity:
+def events_entity(rows: DataFrame, costly: bool = True) -> Entity:
     kinds = {"detail_text": Kind.TEXT, "event_id": None, "signup_ts": None}
-    return Entity("events", rows, (), kinds, {"ts": ""}, _CARRIES_COHORT)
+    return Entity("events", rows, (), kinds, {"ts": ""}, _CARRIES_COHORT, costly=costly)
 
 
 def deposits_entity(rows: DataFrame) -> Entity:
@@ -106,12 +106,13 @@ def all_entities(tables: RawTables, population: Population) -> EntitySet:
             population.observed(tables["deposits"]),
         ],
     )
+    cohorts = with_market_features(signup_cohorts(users), tables["market_quotes"], population.grain)
     return EntitySet(
         [
-            cohorts_entity(with_market_features(signup_cohorts(users), tables["market_quotes"])),
+            cohorts_entity(cohorts),
             users_entity(users),
-            trades_entity(trades),
-            events_entity(events),
+            trades_entity(trades, costly=False),
+            events_entity(events, costly=False),
             deposits_entity(deposits),
             instruments_entity(tables["instruments"]),
         ],
@@ -140,7 +141,7 @@ def _model_entities(
 
     cohorts = signup_cohorts(users)
     if needed is None or needed.get("cohorts", set()) - {"cohort_start"}:
-        cohorts = with_market_features(cohorts, tables["market_quotes"])
+        cohorts = with_market_features(cohorts, tables["market_quotes"], population.grain)
     entities, links = [cohorts_entity(cohorts), users_entity(users)], [COHORT_USERS]
     if days:
         entities.append(daily_entity(days[0]))

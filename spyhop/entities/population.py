@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spyhop.functions.chance import DEFAULT_SEED
-from spyhop.functions.times import days, month_start
+from spyhop.functions.times import days
 from spyhop.operators.sampling import draw
 from spyhop.operators.skew import find_hot_keys, join_few_parents, join_parents
-from spyhop.periods import DateRange
+from spyhop.periods import DateRange, DateRanges, Grain
 from spyhop.scratch import materialize
 
 OBSERVED_DAYS = 21
@@ -36,31 +36,36 @@ class Population:
         signups: A range known to hold every signup. It lets scans skip older and newer activity.
         max_users: A bound on the number of users that holds whatever the data.
         hot_users: The users with very much activity. If None they are found in each table.
+        grain: Whether a cohort is the signups of a day, a week or a month.
     """
 
     users: DataFrame
-    signups: DateRange | None = None
+    signups: DateRange | DateRanges | None = None
     observed_days: int = OBSERVED_DAYS
     max_users: int | None = None
     hot_users: Sequence[int] | None = None
+    grain: Grain = Grain.MONTH
 
     @classmethod
     def of(
         cls,
         app_users: DataFrame,
-        signups: DateRange | None = None,
+        signups: DateRange | DateRanges | None = None,
         observed_days: int = OBSERVED_DAYS,
+        grain: Grain = Grain.MONTH,
     ) -> Population:
-        """Everyone who signed up in ``signups``, or at any known time. A cohort is a month."""
+        """Everyone who signed up in ``signups``, or at any known time."""
         signup = F.col("signup_ts")
         users = app_users.where(signup.isNotNull() if signups is None else signups.contains(signup))
-        return cls(users.withColumn("cohort_start", month_start(signup)), signups, observed_days)
+        members = users.withColumn("cohort_start", grain.start(signup))
+        return cls(members, signups, observed_days, grain=grain)
 
     def capped(self, cohort_size: int = COHORT_SIZE, seed: int = DEFAULT_SEED) -> Population:
         """A random draw from each cohort, so that campaign months do not dominate training."""
         drawn = materialize(draw_cohorts(self.users, cohort_size, seed).select(self.users.columns))
         has_end = self.signups is not None and self.signups.last is not None
-        bound = cohort_size * len(self.signups.months()) if has_end else None
+        per_month = cohort_size * self.grain.most_per_month
+        bound = per_month * len(self.signups.months()) if has_end else None
         return replace(self, users=drawn, max_users=bound)
 
     def with_hot_users_of(self, activity: DataFrame) -> Population:
@@ -84,7 +89,7 @@ class Population:
             activity = activity.where(self.signups.extended(till_day).contains(time))
         in_period = (time >= signup + days(from_day)) & (time < signup + days(till_day))
         rows = self._join(activity, ["signup_ts"], in_period, distinct_on)
-        return rows.withColumn("cohort_start", month_start(signup))
+        return rows.withColumn("cohort_start", self.grain.start(signup))
 
     def ever(self, activity: DataFrame, distinct_on: Sequence[str] = ()) -> DataFrame:
         """The rows of ``activity`` that belong to these users, whatever their time."""

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import operator
+from calendar import monthrange
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
+from enum import Enum
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spyhop.functions.times import moment
+from spyhop.functions.times import days, moment
 
 ONE_DAY = timedelta(days=1)
 
@@ -32,12 +37,12 @@ class DateRange:
 
     @classmethod
     def month_of(cls, day: date) -> DateRange:
-        return cls(shift_month(day, 0), shift_month(day, 1) - ONE_DAY)
+        return cls(day.replace(day=1), day.replace(day=monthrange(day.year, day.month)[1]))
 
     def contains(self, time: Column) -> Column:
         """A plain comparison of ``time`` with constants, so that it reaches the scan."""
         started = time >= moment(self.first)
-        return started if self.last is None else started & (time < moment(self.last + ONE_DAY))
+        return started if self.last is None else started & (time < moment(self.last) + days(1))
 
     def months(self) -> list[date]:
         """The first day of every month that the range touches."""
@@ -49,9 +54,11 @@ class DateRange:
         """All days after this range."""
         return DateRange(self._end() + ONE_DAY)
 
-    def extended(self, days: int) -> DateRange:
-        """The same range, ending ``days`` later."""
-        return self if self.last is None else DateRange(self.first, self.last + days * ONE_DAY)
+    def extended(self, by_days: int) -> DateRange:
+        """The same range, ending ``by_days`` later, or never if the calendar ends before that."""
+        if self.last is None or date.max - self.last < by_days * ONE_DAY:
+            return DateRange(self.first)
+        return DateRange(self.first, self.last + by_days * ONE_DAY)
 
     def _end(self) -> date:
         if self.last is None:
@@ -59,6 +66,59 @@ class DateRange:
         return self.last
 
 
+@dataclass(frozen=True)
+class DateRanges:
+    """Several closed ranges, for a job that need not read the days between them."""
+
+    ranges: tuple[DateRange, ...]
+
+    @classmethod
+    def of_months(cls, months: Iterable[date]) -> DateRanges:
+        """The months of these days; consecutive ones become one range."""
+        ranges: list[DateRange] = []
+        for first in sorted({shift_month(day, 0) for day in months}):
+            start = ranges.pop().first if ranges and ranges[-1].last + ONE_DAY == first else first
+            ranges.append(DateRange(start, DateRange.month_of(first).last))
+        return cls(tuple(ranges))
+
+    def contains(self, time: Column) -> Column:
+        return reduce(operator.or_, (own.contains(time) for own in self.ranges), F.lit(False))
+
+    def months(self) -> list[date]:
+        return sorted({month for own in self.ranges for month in own.months()})
+
+    def extended(self, by_days: int) -> DateRanges:
+        return DateRanges(tuple(own.extended(by_days) for own in self.ranges))
+
+    @property
+    def last(self) -> date | None:
+        return max((own.last for own in self.ranges), default=None)
+
+
+class Grain(str, Enum):
+    """The length of a cohort. Weeks run from Monday through Sunday."""
+
+    DAY = "day"
+    WEEK = "week"
+    MONTH = "month"
+
+    def start(self, time: Column) -> Column:
+        """The first day of the period that holds ``time``."""
+        day = time.cast("date")
+        return day if self is Grain.DAY else F.trunc(day, self.value)
+
+    def next_start(self, time: Column) -> Column:
+        """The first day of the period after the one that holds ``time``."""
+        if self is Grain.MONTH:
+            return F.add_months(self.start(time), 1)
+        return F.date_add(self.start(time), 1 if self is Grain.DAY else 7)
+
+    @property
+    def most_per_month(self) -> int:
+        """How many periods can have a day in one month."""
+        return {Grain.DAY: 31, Grain.WEEK: 6, Grain.MONTH: 1}[self]
+
+
 @dataclass(frozen=True)
 class RollingCalendar:
     """Which signups each month of a rolling run scores, and which it trains on.

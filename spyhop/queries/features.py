@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spyhop.entities import linked
-from spyhop.entities.cohorts import signup_cohorts
+from spyhop.entities.cohorts import signup_cohorts, with_market_features
+from spyhop.entities.history import features_at_cutoffs, logged_cutoffs
 from spyhop.entities.population import Population
 from spyhop.entities.profiles import (
     TRADE_FEATURES,
@@ -28,8 +30,9 @@ from spyhop.features.matrix import feature_matrix as compute_matrix
 from spyhop.features.primitives import MEDIAN, MODE, Aggregation, Transform
 from spyhop.features.schema import Entity, EntitySet, Kind
 from spyhop.features.synthesis import synthesize
-from spyhop.operators.reshape import stack_features
+from spyhop.operators.reshape import stack_features, union_all
 from spyhop.operators.skew import find_hot_keys
+from spyhop.periods import Grain
 from spyhop.plans.training import all_features
 from spyhop.queries.standard import TRAINING_SIGNUPS
 from spyhop.scratch import materialize, new_folder
@@ -65,6 +68,15 @@ SPAN = Aggregation("span", Kind.NUMERIC, Kind.NUMERIC, "double(max({x}) - min({x
 _STATISTICS = ("sum", "std", "max", "min", "mean")
 _CALENDAR_PARTS = ("day", "week", "month", "weekday", "weekend")
 
+# A cohort's aggregates over its members and their pooled trades, with their short names.
+_COHORT_FIGURES = {
+    "users_count": "cohort_users",
+    **{f"users_{x}": x for x in ("mean_age", "percent_true_referred", "num_unique_country")},
+    "trades_count": "trade_count",
+    **{f"trades_{x}": x for x in ("sum_amount", "mean_amount", "std_amount", "max_amount")},
+    "trades_num_unique_instrument_id": "num_unique_instrument_id",
+}
+
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 112 features of every user across cohorts, users and daily transactions, unencoded."""
@@ -113,18 +125,32 @@ def window_length_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_by_window_length(Population.of(tables["app_users"]), tables["trades"], weeks=4)
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's trading and app use as it was known on each date on which they were scored."""
+    tables = RawTables.in_folder(spark, data_dir)
+    cutoffs = logged_cutoffs(tables["prediction_log"], tables["app_users"])
+    return features_at_cutoffs(cutoffs, tables["trades"], tables["app_events"])
+
+
 def cohort_aggregate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user, aggregates over the members and the pooled trades of their cohort."""
-    of_members = ["mean_age", "percent_true_referred", "num_unique_country"]
-    of_trades = ["sum_amount", "mean_amount", "std_amount", "max_amount"]
-    names = {
-        "cohort_users_count": "cohort_users",
-        **{f"cohort_users_{name}": name for name in of_members},
-        "cohort_trades_count": "trade_count",
-        **{f"cohort_trades_{name}": name for name in of_trades},
-        "cohort_trades_num_unique_instrument_id": "num_unique_instrument_id",
-    }
-    return _filled(_cohort_entities(spark, data_dir), "users", names, keep=["cohort_start"])
+    entities = _cohort_entities(RawTables.in_folder(spark, data_dir))
+    names = {f"cohort_{name}": short_name for name, short_name in _COHORT_FIGURES.items()}
+    return _filled(entities, "users", names, keep=["cohort_start"])
+
+
+def cohort_grain_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each signup day and week with the market before it, its members and their trades."""
+    tables = RawTables.in_folder(spark, data_dir)
+
+    def cohorts_by(grain: Grain) -> DataFrame:
+        figures = _filled(_cohort_entities(tables, grain), "cohorts", _COHORT_FIGURES)
+        cohorts = with_market_features(figures, tables["market_quotes"], grain)
+        last = list(_COHORT_FIGURES.values())
+        first = cohorts.drop(*last).columns
+        return cohorts.select(F.lit(grain.value).alias("grain"), *first, *last)
+
+    return union_all(map(cohorts_by, (Grain.DAY, Grain.WEEK)))
 
 
 def cohort_stacked_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +160,7 @@ def cohort_stacked_features(spark: SparkSession, data_dir: str) -> DataFrame:
         for inner in ("count", "sum_amount", "mean_amount", "max_amount")
         for outer in _STATISTICS
     }
-    return _filled(_cohort_entities(spark, data_dir), "cohorts", names)
+    return _filled(_cohort_entities(RawTables.in_folder(spark, data_dir)), "cohorts", names)
 
 
 def second_parent_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,9 +264,8 @@ def saved_feature_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked.withColumnRenamed("value", "feature_value")
 
 
-def _cohort_entities(spark: SparkSession, data_dir: str) -> EntitySet:
-    tables = RawTables.in_folder(spark, data_dir)
-    population = Population.of(tables["app_users"])
+def _cohort_entities(tables: RawTables, grain: Grain = Grain.MONTH) -> EntitySet:
+    population = Population.of(tables["app_users"], grain=grain)
     return EntitySet(
         [
             linked.cohorts_entity(signup_cohorts(population.users)),
