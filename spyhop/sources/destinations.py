@@ -9,17 +9,20 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from spyhop.scratch import new_folder
+from spyhop.scratch import materialize, new_folder
+from spyhop.session import session_settings
 from spyhop.sources.database import Database, quoted
 
 log = logging.getLogger(__name__)
 
 STAGING_ATTEMPTS = 3
 
+_OVERWRITE_ALL_PARTITIONS = {"spark.sql.sources.partitionOverwriteMode": "static"}
+
 
 class Destination(ABC):
     """An existing table that takes batches by column name."""
@@ -57,8 +60,14 @@ class CatalogTable(Destination):
         return self.spark.table(self.name)
 
     def _write(self, rows: DataFrame, truncate: bool) -> int:
-        written = rows.count()
-        rows.write.insertInto(self.name, overwrite=truncate)
+        observation = Observation()
+        counted = rows.observe(observation, F.count("*").alias("rows"))
+        with session_settings(self.spark, _OVERWRITE_ALL_PARTITIONS if truncate else {}):
+            counted.write.insertInto(self.name, overwrite=truncate)
+        written = observation.get["rows"]
+        # A table's own options, or its format, can overrule the session's setting.
+        if truncate and self.read().count() > written:
+            raise RuntimeError(f"{self.name} kept partitions of earlier rows; drop them by hand")
         return written
 
 
@@ -78,6 +87,7 @@ class DatabaseTable(Destination):
         return self.database.table(self.name)
 
     def _write(self, rows: DataFrame, truncate: bool) -> int:
+        rows = materialize(rows)
         expected = rows.count()
         columns = ", ".join(map(quoted, rows.columns))
         empty_first = [f"DELETE FROM {self.name}"] if truncate else []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -46,12 +47,11 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    """Set a file's modification time, or fail where the file system ignores the request."""
-    system, location = locate(spark, path)
-    system.setTimes(location, epoch_millis, -1)
-    if system.getFileStatus(location).getModificationTime() != epoch_millis:
-        raise OSError(f"the file system of {path} does not let modification times be set")
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    system, target = locate(spark, new_path)
+    if system.exists(target) or not system.rename(locate(spark, path)[1], target):
+        raise OSError(f"another job has written {new_path} in the meantime")
 
 
 class Journal:
@@ -64,7 +64,7 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        self.length = len(list_names(spark, folder))
+        self.length = self._count_entries()
 
     def last(self) -> Any:
         """The entry in force, or None while the journal is empty."""
@@ -74,11 +74,24 @@ class Journal:
         """Add an entry. Fails if another writer added one since this journal was opened."""
         draft = f"{self._folder}/_draft-{uuid.uuid4().hex}"
         write_json(self._spark, draft, entry)
-        system, target = locate(self._spark, self._path(self.length + 1))
-        if system.exists(target) or not system.rename(locate(self._spark, draft)[1], target):
-            raise OSError(f"another job has written to {self._folder} in the meantime")
+        rename(self._spark, draft, self._path(self.length + 1))
         self.length += 1
 
+    def new_version(self) -> str:
+        """A fresh folder name for the data that the next entry is to publish."""
+        return f"version-{self.length + 1}-{uuid.uuid4().hex[:8]}"
+
+    def _count_entries(self) -> int:
+        """By bisection, since listing a long-running job's journal would slow every batch."""
+
+        def is_missing(number: int) -> bool:
+            return not exists(self._spark, self._path(number))
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, lo=bound // 2, key=is_missing)
+
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:08d}.json"
 

@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spyhop.concurrency import map_concurrently
+from spyhop.operators.skew import broadcast_if_small
+from spyhop.scratch import materialize
+from spyhop.sources.files import list_names
 from spyhop.sources.tables import LABEL_SCHEMA
 
 # The fields of a label line, in order, each with the text it may hold and its type.
@@ -18,19 +21,81 @@ _FIELDS = (
 _FIELD_NAMES = [name for name, _, _ in _FIELDS]
 _ORIGIN_SCHEMA = "line_id bigint, file_name string"
 
+_CSV_FIELD = r',( *+"(?:[^"]++|"")*+" *+(?=,|\z)|[^,]*+)'
+_WHOLE_NUMBER = r"\A([-+]?[0-9]+)(\.0*)?\z"
+_ANY_NUMBER = r"(?i)\A([-+]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[-+]?[0-9]+)?|inf|infinity)|nan)\z"
+
 
 def write_label_csv(labels: DataFrame, path: str) -> None:
     labels.select(_FIELD_NAMES).write.csv(path, header=True)
 
 
+def read_labels(spark: SparkSession, path: str) -> DataFrame:
+    """The labels of CSV files, or of a folder that :func:`ingest_label_lines` has written."""
+    for table in (f"{path}/labels", path):
+        if any(name.endswith(".parquet") for name in list_names(spark, table)):
+            return latest_labels(spark.read.parquet(table))
+    return read_label_csv(spark, path)
+
+
 def read_label_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read well-formed label files. A wrong header or a malformed value fails the job.
+    """Read the CSV files at or below ``path``, each by its own header, with one record per line.
 
-    Use :func:`ingest_label_lines` for uploads that may hold anything.
+    Columns may stand in any order and further ones are ignored. Fields may be quoted or padded, an
+    empty label is null, and a whole number may end in ``.0``. A file that lacks a label column
+    raises ``ValueError``, and a malformed line fails the job that reads it. Use
+    :func:`ingest_label_lines` for uploads that may hold anything.
     """
-    return spark.read.csv(
-        path, schema=LABEL_SCHEMA, header=True, enforceSchema=False, mode="FAILFAST"
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.col("value").alias("line"),
+    )
+    lines = lines.where(F.trim("line") != "")
+    headers = materialize(
+        lines.groupBy("file")
+        .agg(F.min_by("line", "place").alias("header"))
+        .withColumn("names", _csv_fields(F.lower("header")))
     )
+    lacking = headers.withColumn("lacks", F.array_except(F.lit(_FIELD_NAMES), "names"))
+    if faulty := lacking.where(F.size("lacks") > 0).first():
+        raise ValueError(f"{faulty.file} has no column {', '.join(faulty.lacks)}")
+
+    def text(name: str) -> Column:
+        return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
+
+    values, is_sound = [], (F.size("fields") == F.size("names")) & (text("user_id") != "")
+    for name, _, data_type in _FIELDS:
+        pattern = _ANY_NUMBER if data_type == "double" else _WHOLE_NUMBER
+        value = F.regexp_extract(text(name), pattern, 1).try_cast(data_type)
+        values.append(value.alias(name))
+        is_sound &= value.isNotNull() | (text(name) == "")
+    is_header = F.col("line") == F.col("header")
+    failure = F.raise_error(F.format_string("malformed line in %s: %.200s", "file", "line"))
+    return (
+        lines.join(broadcast_if_small(headers), "file")
+        .withColumn("fields", _csv_fields(F.col("line")))
+        .where(F.when(is_header, False).when(is_sound, True).otherwise(failure))
+        .select(values)
+    )
+
+
+def latest_labels(uploaded: DataFrame) -> DataFrame:
+    """For each user, all three labels of their valid line with the highest ``line_id``."""
+    latest = F.max_by(F.struct(*_FIELD_NAMES), "line_id").alias("latest")
+    return uploaded.dropna(subset="user_id").groupBy("user_id").agg(latest).select("latest.*")
+
+
+def consolidate_labels(exported: DataFrame, uploaded: DataFrame, path: str) -> DataFrame:
+    """Write one row per user as label CSV, with its ``source``; an export outranks an upload."""
+    both = exported.withColumn("source", F.lit("export")).unionByName(
+        latest_labels(uploaded).withColumn("source", F.lit("upload"))
+    )
+    preferred = F.min(F.struct("source", *_FIELD_NAMES)).alias("preferred")
+    labels = both.groupBy("user_id").agg(preferred).select("preferred.*")
+    labels = materialize(labels.select(*_FIELD_NAMES, "source"))
+    labels.write.csv(path, header=True)
+    return labels
 
 
 def read_label_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -93,6 +158,12 @@ def ingest_label_lines(lines: DataFrame, folder: str) -> DataFrame:
     return stored.select("line_id", "file_name", "is_valid", *_FIELD_NAMES)
 
 
+def _csv_fields(line: Column) -> Column:
+    """A line's fields, without the spaces and quotes around them."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD))
+    return F.transform(fields, lambda text: F.trim(F.regexp_replace(text, r'\A *"(.*)" *\z', "$1")))
+
+
 def _as_field(pattern: str) -> str:
     """``pattern``, bare or in quotes, with spaces around it that are never backtracked into."""
     return f' *+(?:"{pattern}"|{pattern}) *+'

@@ -2,30 +2,39 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spyhop.concurrency import map_concurrently
 from spyhop.operators.reshape import small_frame
 from spyhop.operators.skew import partitioned_writer
 from spyhop.periods import DateRange
-from spyhop.scratch import new_folder
-from spyhop.sources.files import list_names
+from spyhop.sources.files import exists, list_names, locate, rename
 from spyhop.sources.tables import PREDICTION_SCHEMA
 
 WHALE_TOPIC = "clv_prediction"
 MODEL_TYPE = "randomforest"
+BOOSTED_MODEL_TYPE = "boostedtrees"
 RECORD_COLUMNS = ["topic_type", "report_date", "model_type", "user_id", "class_prediction", "prob"]
 
 _RANGE_PREFIX = "results"
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def record_columns(
-    prediction: str, run_date: date | None = None, model_type: Column | None = None
+    prediction: str,
+    run_date: date | None = None,
+    model_type: Column | None = None,
+    key: str = "user_id",
 ) -> list[Column]:
-    """The columns of a prediction record, for rows with ``user_id`` and ``prediction``.
+    """The columns of a prediction record, for rows with a ``key`` and a ``prediction``.
 
     ``class_prediction`` holds whatever the model gives: a probability, a class or an amount.
     ``prob`` is unused by the table's readers and always 0. The run date defaults to today.
@@ -34,7 +43,7 @@ def record_columns(
         F.lit(WHALE_TOPIC).alias("topic_type"),
         F.lit((run_date or date.today()).isoformat()).alias("report_date"),
         (F.lit(MODEL_TYPE) if model_type is None else model_type).alias("model_type"),
-        F.col("user_id"),
+        F.col(key).alias("user_id"),
         F.col(prediction).cast("double").alias("class_prediction"),
         F.lit(0.0).alias("prob"),
     ]
@@ -45,25 +54,28 @@ def write_range_csv(records: DataFrame, folder: str, signups: DateRange) -> None
 
     They go to a subfolder named for the range, such as ``results2018-04-01-2018-04-30``.
     """
-    _write_csv(records, f"{folder}/{_RANGE_PREFIX}{signups.first}-{signups.last or ''}")
+    path = f"{folder}/{_RANGE_PREFIX}{signups.first}-{signups.last or ''}"
+    records.select(RECORD_COLUMNS).write.csv(path, mode="overwrite", **_CSV_OPTIONS)
 
 
 def write_monthly_csv(records: DataFrame, folder: str) -> None:
     """Like :func:`write_range_csv`, for each month in the records' ``cohort_start``.
 
-    ``partitionBy`` cannot give folders these names. It is used to sort the records into months in
-    one pass, so that each month's export then reads its own rows only.
+    All months are written in one pass, to a hidden folder, and then each gets its final name. An
+    earlier delivery of a month is kept beside it, hidden, under a name that starts ``_replaced``.
     """
-    spark = records.sparkSession
-    staged = new_folder(spark, "records-by-month")
+    spark, run = records.sparkSession, uuid.uuid4().hex[:12]
+    staged = f"{folder}/_export-{run}"
     days = F.concat_ws("-", "cohort_start", F.last_day("cohort_start")).alias("days")
-    partitioned_writer(records.select(*RECORD_COLUMNS, days), "days", "user_id").parquet(staged)
-
-    def export(partition: str) -> None:
-        rows = spark.read.schema(PREDICTION_SCHEMA).parquet(f"{staged}/{partition}")
-        _write_csv(rows, f"{folder}/{_RANGE_PREFIX}{partition.removeprefix('days=')}")
-
-    map_concurrently(spark, export, list_names(spark, staged))
+    writer = partitioned_writer(records.select(*RECORD_COLUMNS, days), "days", "user_id")
+    writer.csv(staged, **_CSV_OPTIONS)
+    for partition in list_names(spark, staged):
+        name = _RANGE_PREFIX + partition.removeprefix("days=")
+        if exists(spark, f"{folder}/{name}"):
+            rename(spark, f"{folder}/{name}", f"{folder}/_replaced-{run}-{name}")
+        rename(spark, f"{staged}/{partition}", f"{folder}/{name}")
+    system, emptied = locate(spark, staged)
+    system.delete(emptied, True)
 
 
 def read_range_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,14 +89,3 @@ def read_range_csv(spark: SparkSession, folder: str) -> DataFrame:
     name = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
     # The reader takes empty text for null, which no text column of a record can be.
     return records.select(name.alias("folder"), *RECORD_COLUMNS).fillna("")
-
-
-def _write_csv(records: DataFrame, path: str) -> None:
-    records.select(RECORD_COLUMNS).write.csv(
-        path,
-        mode="overwrite",
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )

@@ -1,16 +1,20 @@
 """Loading and reading tables in the catalog, in a database and as files."""
 
+from datetime import date
 from math import nan
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from spyhop.operators.reshape import small_frame
 from spyhop.queries.standard import SCORING_SIGNUPS
+from spyhop.session import session_settings
 from spyhop.sources import label_files
 from spyhop.sources.database import Database, embedded_database
-from spyhop.sources.destinations import DatabaseTable, scratch_table
-from spyhop.sources.predictions import write_range_csv
+from spyhop.sources.destinations import CatalogTable, DatabaseTable, scratch_table
+from spyhop.sources.predictions import read_range_csv, write_monthly_csv, write_range_csv
 from spyhop.sources.tables import PREDICTION_SCHEMA, RawTables
 from tests.helpers import assert_same_rows
 
@@ -60,6 +64,29 @@ def test_reloading_keeps_the_definition_and_no_earlier_row(spark, table):
     assert (rows_of(table), table.read().dtypes) == ([], types)
 
 
+def test_reloading_empties_every_partition_even_in_a_session_of_dynamic_overwrites(spark, tmp_path):
+    table = CatalogTable(spark, "scores_by_name")
+    new = small_frame(spark, [(2, "new", 1.0)], SCHEMA)
+    old = small_frame(spark, OLD, SCHEMA).write.partitionBy("name")
+    old.saveAsTable(table.name, path=str(tmp_path / "table"))
+    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        assert table.load(new, truncate=True) == 1
+        assert_same_rows(table.read(), new)
+        assert table.load(new.limit(0), truncate=True) == table.read().count() == 0
+        assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "dynamic"
+
+
+def test_a_batch_is_evaluated_once(spark, table):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            evaluated.add(len(batch))
+            yield batch
+
+    assert table.load(spark.range(5).mapInArrow(counted, "id bigint")) == evaluated.value == 5
+
+
 def test_rows_that_a_repeated_task_wrote_twice_never_reach_the_table(spark, database, monkeypatch):
     write, repeats = Database.write, [True]
 
@@ -116,6 +143,67 @@ def test_a_prediction_file_has_a_header_and_standard_quoting(spark, tmp_path):
     ]
 
 
+def test_a_monthly_export_replaces_its_own_months_and_no_others(spark, tmp_path):
+    def export(*users):
+        rows = [("t", "d", "m", user, 0.5, 0.0, date(2018, month, 1)) for user, month in users]
+        records = small_frame(spark, rows, f"{PREDICTION_SCHEMA}, cohort_start date")
+        write_monthly_csv(records, str(tmp_path))
+
+    export((1, 1), (2, 2), (3, 2))
+    export((4, 2), (5, 3))
+    assert sorted(read_range_csv(spark, str(tmp_path)).select("user_id", "folder").collect()) == [
+        (1, "results2018-01-01-2018-01-31"),
+        (4, "results2018-02-01-2018-02-28"),
+        (5, "results2018-03-01-2018-03-31"),
+    ]
+
+
+HEADER = "user_id,reg_label,binaryclass_label,multiclass_label"
+
+
+def test_each_label_file_is_read_by_its_own_header_even_where_it_is_split(spark, tmp_path):
+    many = "".join(f'"a, ""b""",0,{user},1,\n' for user in range(100, 300))
+    (tmp_path / "plain.csv").write_text(f"\ufeff{HEADER}\r\n1,2.5,1.0,2.0\r\n\r\n-2,1e-3,,-1\r\n")
+    (tmp_path / "empty.csv").write_text("")
+    (tmp_path / "other.csv").write_text(
+        f'note,"Multiclass_Label", user_id ,binaryclass_label,reg_label\n, 1,"3",0, "-7" \n{many}'
+    )
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        found = label_files.read_labels(spark, str(tmp_path)).collect()
+    expected = [(-2, 0.001, None, -1), (1, 2.5, 1, 2), (3, -7.0, 0, 1)]
+    assert sorted(found) == expected + [(user, None, 1, 0) for user in range(100, 300)]
+
+
+# The broken lines are made up for this test.
+@pytest.mark.parametrize(
+    "line",
+    ["1,ten,0,0", "1,2,0.5,0", "1,2,5,0,0", "1,2,0", ",2,0,0", "9" * 20 + ",2,0,0", "1,2d,,"],
+)
+def test_a_malformed_label_fails_even_a_job_that_does_not_use_it(spark, tmp_path, line):
+    (tmp_path / "labels.csv").write_text(f"{HEADER}\n{line}\n")
+    with pytest.raises(SparkRuntimeException, match="malformed line"):
+        label_files.read_labels(spark, str(tmp_path)).select(F.max("multiclass_label")).collect()
+
+
+def test_a_label_file_without_a_label_column_is_refused(spark, tmp_path):
+    (tmp_path / "short.csv").write_text("user_id,reg_label,multiclass_label\n")
+    with pytest.raises(ValueError, match="short.csv has no column binaryclass_label"):
+        label_files.read_labels(spark, str(tmp_path))
+
+
+def test_ingested_and_consolidated_labels_are_read_like_label_files(spark, tmp_path):
+    uploads = [(3, "b", "1,9,1,2"), (1, "a", "1,2,0,0"), (2, "a", "2,3,0,1"), (4, "b", "1;broken")]
+    lines = small_frame(spark, uploads, "line_id bigint, file_name string, line_text string")
+    uploaded = label_files.ingest_label_lines(lines, f"{tmp_path}/ingested")
+    ingested = label_files.read_labels(spark, f"{tmp_path}/ingested")
+    assert sorted(ingested.collect()) == [(1, 9.0, 1, 2), (2, 3.0, 0, 1)]
+
+    exported = small_frame(spark, [(2, 0.1 + 0.2, None, 7)], ingested.schema.simpleString())
+    both = label_files.consolidate_labels(exported, uploaded, f"{tmp_path}/all")
+    assert sorted(both.collect()) == [(1, 9.0, 1, 2, "upload"), (2, 0.1 + 0.2, None, 7, "export")]
+    assert_same_rows(label_files.read_labels(spark, f"{tmp_path}/all"), both.drop("source"))
+
+
 def test_broken_label_lines_are_quarantined_raw_or_fail_the_strict_reader(spark, tmp_path):
     # The broken line is made up for this test.
     upload = tmp_path / "upload.csv"
@@ -126,5 +214,5 @@ def test_broken_label_lines_are_quarantined_raw_or_fail_the_strict_reader(spark,
     (broken,) = spark.read.parquet(str(tmp_path / "out/quarantine")).drop("line_id").collect()
     assert tuple(valid) == ("upload.csv", 1, 2.5, 0, 1)
     assert tuple(broken) == ("upload.csv", "2;3;1;2")
-    with pytest.raises(Py4JJavaError, match="MALFORMED"):
+    with pytest.raises(SparkRuntimeException, match="malformed line in .*upload.csv: 2;3;1;2"):
         label_files.read_label_csv(spark, str(upload)).collect()
