@@ -5,19 +5,22 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from spyhop.entities.labels import ValueTiers
 from spyhop.entities.population import Population
+from spyhop.evaluation.thresholds import Nudge
 from spyhop.models.forest import ForestSettings
 from spyhop.models.problems import Problem
 from spyhop.models.saved import Model
-from spyhop.periods import DateRange, RollingCalendar
+from spyhop.periods import DateRange, Grain, RollingCalendar
 from spyhop.plans import scoring
+from spyhop.plans.comparison import VALIDATION_SHARE, compare_models
 from spyhop.plans.merging import DAILY
 from spyhop.plans.reports import write_report
 from spyhop.plans.rolling import train_and_score_monthly
-from spyhop.plans.training import TrainingSettings, train
+from spyhop.plans.training import LabelPeriod, TrainingSettings, train
 from spyhop.queries import all_queries
 from spyhop.session import build_session
 from spyhop.sources.database import Database
@@ -51,15 +54,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _train(options: argparse.Namespace) -> None:
     """Choose features, fit a model on a range of signups and save it."""
-    training = train(
-        _tables(options), _signups(options), options.model, _settings(options), options.labels
-    )
+    period = LabelPeriod(options.label_days, options.run_date) if options.label_days else None
+    tables, settings = _tables(options), _settings(options)
+    training = train(tables, _signups(options), options.model, settings, options.labels, period)
     if training.model is None:
         raise SystemExit("no model was saved: these signups give nothing to learn")
     for place, feature in enumerate(training.model.features, start=1):
         print(f"{place:2d}. {feature.label}")
     if options.report:
-        print(f"report in {options.report}: {', '.join(write_report(training, options.report))}")
+        nudge = Nudge(options.nudge_revenue, options.nudge_cost)
+        report = write_report(training, options.report, nudge)
+        print(f"report in {options.report}: {', '.join(report)}")
+
+
+def _compare(options: argparse.Namespace) -> None:
+    """Compare forests of three depths with boosted trees, and save the best whale model."""
+    settings = replace(_settings(options), validation_share=VALIDATION_SHARE)
+    training = train(_tables(options), _signups(options), settings=settings)
+    compared = compare_models(training, options.model)
+    compared.select("candidate", "validation_auc", "chosen").distinct().show()
 
 
 def _score(options: argparse.Namespace) -> None:
@@ -93,7 +106,7 @@ def _explain(options: argparse.Namespace) -> None:
     """Write the reasons for the predictions of a range of signups."""
     tables = _tables(options)
     model = Model.load(tables.spark, options.model)
-    reasons = scoring.explain_signups(tables, model, _signups(options), options.output)
+    reasons = scoring.explain_signups(tables, model, _signups(options), options.output, options.fit)
     print(f"{reasons.count()} reasons in {options.output}")
 
 
@@ -161,6 +174,7 @@ def _settings(options: argparse.Namespace) -> TrainingSettings:
         problem=options.problem,
         observed_days=options.observed_days,
         cohort_size=options.cohort_size or None,
+        grain=options.grain,
         cohort_totals=options.cohort_totals,
         tiers=ValueTiers(options.medium_value, options.high_value),
         kept_features=options.features,
@@ -187,8 +201,14 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add = command(_train, _add_signups, _add_source, _add_model, _add_settings).add_argument
-    add("--labels", metavar="PATH", help="label CSV files to use instead of fees to date")
+    add("--labels", metavar="PATH", help="label files to use instead of fees to date")
+    add("--label-days", type=int, help="label by the fees of so many days after the observed ones")
+    add("--run-date", type=date.fromisoformat, help="the date by which those must be over; today")
     add("--report", metavar="FOLDER", help="a new folder for the model's report")
+    add("--nudge-revenue", type=float, default=Nudge.revenue, help="the gain from a nudged whale")
+    add("--nudge-cost", type=float, default=Nudge.cost, help="the cost of nudging a user")
+
+    command(_compare, _add_signups, _add_source, _add_model, _add_settings)
 
     add = command(_score, _add_signups, _add_source, _add_model, _add_run_date).add_argument
     add("--csv", metavar="FOLDER", help="write the records here, in a folder named for the range")
@@ -196,7 +216,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--threshold", type=float, help="deliver decisions at this whale threshold")
 
     command(_backfill, _add_source, _add_model, _add_output)
-    command(_explain, _add_signups, _add_source, _add_model, _add_output)
+
+    add = command(_explain, _add_signups, _add_source, _add_model, _add_output).add_argument
+    add("--fit", action="store_true", help="add each explanation's intercept and R squared")
 
     add = command(_rolling, _add_source, _add_output, _add_settings, _add_run_date).add_argument
     add("first_month", type=_month, help="the first month to score, as YYYY-MM")
@@ -253,7 +275,8 @@ def _add_settings(parser: argparse.ArgumentParser) -> None:
 
     add("--problem", _DEFAULTS.problem.value, "what to predict", choices=[p.value for p in Problem])
     add("--observed-days", _DEFAULTS.observed_days, "days of activity seen per user", type=int)
-    add("--cohort-size", _DEFAULTS.cohort_size, "users drawn per month, 0 for all", type=int)
+    add("--cohort-size", _DEFAULTS.cohort_size, "users drawn per cohort, 0 for all", type=int)
+    add("--grain", _DEFAULTS.grain.value, "length of a cohort", choices=[g.value for g in Grain])
     add("--medium-value", _DEFAULTS.tiers.medium, "value from which a user is medium", type=float)
     add("--high-value", _DEFAULTS.tiers.high, "value from which a user is a whale", type=float)
     add("--features", _DEFAULTS.kept_features, "features to keep", type=int)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spyhop.entities.labels import WHALE_NAMES
 from spyhop.functions.numbers import or_zero
+from spyhop.operators.reshape import union_all
 from spyhop.operators.skew import broadcast_if_small
 from spyhop.periods import RollingCalendar
 from spyhop.scratch import materialize
@@ -78,6 +79,25 @@ def most_profitable(
     return best.select(*by, "best.*").withColumn("profitable", F.col("tenths") > 0)
 
 
+def profit_by_nudge(outcomes: DataFrame, nudges: Sequence[Nudge]) -> DataFrame:
+    """One model's nine thresholds under each nudge, with their ``profit`` and which is ``chosen``.
+
+    None is chosen for a nudge that never pays.
+    """
+
+    def profits(nudge: Nudge) -> DataFrame:
+        best = most_profitable(outcomes, nudge=nudge).select("tenths").scalar()
+        return outcomes.where("tenths > 0").select(
+            F.lit(nudge.revenue).alias("nudge_revenue"),
+            F.lit(nudge.cost).alias("nudge_cost"),
+            "*",
+            nudge.profit().alias("profit"),
+            (F.col("tenths") == best).alias("chosen"),
+        )
+
+    return union_all(map(profits, nudges))
+
+
 def confusion_by_stage(
     outcomes: DataFrame, by: Sequence[str] = (), nudge: Nudge = Nudge()
 ) -> DataFrame:

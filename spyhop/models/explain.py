@@ -73,11 +73,14 @@ def explain(
     neighbours: int = NEIGHBOURS,
     reasons: int = REASONS,
     seed: int = DEFAULT_SEED,
+    with_fit: bool = False,
 ) -> DataFrame:
     """``reasons`` rows per user: the ``keep`` columns and those of ``EXPLANATION_SCHEMA``.
 
     ``weight`` is how much having ``feature`` in (``bin_low``, ``bin_high``] adds to the
     probability of ``class_name``, the class that the forest finds likeliest for the user.
+    ``with_fit`` adds the linear model's ``intercept``, and its ``r2`` on the user's neighbours: the
+    lower that is, the less the reasons say about the forest.
     """
     if not forest.problem.class_names:
         raise ValueError("only the predictions of a classifier can be explained")
@@ -87,12 +90,13 @@ def explain(
     drawn = spark.sparkContext.broadcast(_score_neighbours(spark, forest, bins, neighbours, seed))
     fit_surrogates = surrogate.fit_surrogates
 
-    @F.pandas_udf("positions array<int>, weights array<double>")
+    @F.pandas_udf("positions array<int>, weights array<double>, intercept double, r2 double")
     def fit(user_bins: pd.Series, classes: pd.Series) -> pd.DataFrame:
-        positions, weights = fit_surrogates(
+        positions, weights, intercepts, r2 = fit_surrogates(
             np.stack(user_bins.to_numpy()), classes.to_numpy(), *drawn.value, reasons
         )
-        return pd.DataFrame({"positions": list(positions), "weights": list(weights)})
+        chosen = {"positions": list(positions), "weights": list(weights)}
+        return pd.DataFrame({**chosen, "intercept": intercepts, "r2": r2})
 
     values = ", ".join(f"double({identifier(name)})" for name in forest.inputs)
     all_edges = ", ".join(f"array({', '.join(map(literal, cuts))})" for cuts in edges)
@@ -121,6 +125,7 @@ def explain(
             F.expr(f"get(array({all_edges})[position], bins[position] - 1) AS bin_low"),
             F.expr(f"get(array({all_edges})[position], bins[position]) AS bin_high"),
             F.expr("fit.weights[reason] AS weight"),
+            *(["fit.intercept", "fit.r2"] if with_fit else []),
         )
     )
 

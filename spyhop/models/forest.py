@@ -10,7 +10,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,8 +33,8 @@ _CLASS_BINS = 32
 _AMOUNT_BINS = 128
 
 _TASK_ROWS = 250_000
-_SMALL_TASK_ROWS = 1_250
-_SMALL_TASK_ROWS_WITH_MANY_FITS = 40_000
+# A capped year of 36,000 users thus fills all the small tasks.
+_SMALL_TASK_ROWS = 4_500
 _MAX_SMALL_TASKS = 8
 
 
@@ -41,8 +46,10 @@ class ForestSettings:
         max_depth: At most 30. MLlib grows all trees level by level, at twice the cost per level.
         max_bins: The quantile bins between which a feature can be split. By default 32 for classes
             and 128 for amounts, whose error lies in a long tail that coarse bins lump together.
-        features_per_split: MLlib's ``featureSubsetStrategy``, such as ``all``. By default a split
-            looks at the square root of the features for classes and at a third for amounts.
+        features_per_split: MLlib's ``featureSubsetStrategy``, such as ``onethird``. By default a
+            split looks at the square root of the features for classes and at all for amounts.
+        learning_rate: If given, the trees are boosted one after another (Friedman, Annals of
+            Statistics 29, 2001) instead of grown side by side. Only whale models can be boosted.
     """
 
     trees: int = 50
@@ -50,6 +57,7 @@ class ForestSettings:
     max_bins: int | None = None
     features_per_split: str | None = None
     seed: int = DEFAULT_SEED
+    learning_rate: float | None = None
 
 
 @dataclass(frozen=True)
@@ -58,7 +66,11 @@ class Forest:
 
     problem: Problem
     inputs: tuple[str, ...]
-    model: RandomForestClassificationModel | RandomForestRegressionModel
+    model: RandomForestClassificationModel | RandomForestRegressionModel | GBTClassificationModel
+
+    @property
+    def boosted(self) -> bool:
+        return isinstance(self.model, GBTClassificationModel)
 
     def outputs(self, rows: DataFrame, name: str = "outputs") -> DataFrame:
         """Add an array with the probability of each class, or with the one predicted amount."""
@@ -81,31 +93,32 @@ class Forest:
 
     @classmethod
     def load(
-        cls, spark: SparkSession, path: str, problem: Problem, inputs: Sequence[str]
+        cls, spark: SparkSession, path: str, problem: Problem, inputs: Sequence[str], boosted: bool
     ) -> Forest:
         classifies = bool(problem.class_names)
         kind = RandomForestClassificationModel if classifies else RandomForestRegressionModel
-        return cls(problem, tuple(inputs), kind.read().session(spark).load(path))
+        reader = (GBTClassificationModel if boosted else kind).read()
+        return cls(problem, tuple(inputs), reader.session(spark).load(path))
 
 
-def arrange(examples: DataFrame, rows: int, many_fits: bool = False) -> DataFrame:
+def arrange(examples: DataFrame, rows: int, key: str = "user_id") -> DataFrame:
     """Store about ``rows`` examples in a layout that depends on nothing but their ids and number.
 
     MLlib draws its bootstrap samples per partition, in row order. With a fixed layout the same
     seed gives the same forest, however the input was divided and whichever tasks are run again.
 
     Every partition adds a full set of split statistics to each level's shuffle, so partitions are
-    large. A small set is still divided to keep cores busy, unless ``many_fits`` will do that.
+    large. A small set is still divided to keep cores busy. Every caller gets this one rule, so a
+    backtest fits the very forest that training would.
     """
-    small_task = _SMALL_TASK_ROWS_WITH_MANY_FITS if many_fits else _SMALL_TASK_ROWS
-    while_small = min(math.ceil(rows / small_task), _MAX_SMALL_TASKS)
+    while_small = min(math.ceil(rows / _SMALL_TASK_ROWS), _MAX_SMALL_TASKS)
     partitions = max(1, while_small, math.ceil(rows / _TASK_ROWS))
-    return materialize(examples.repartition(partitions, "user_id").sortWithinPartitions("user_id"))
+    return materialize(examples.repartition(partitions, key).sortWithinPartitions(key))
 
 
-def packed(examples: DataFrame, inputs: Sequence[str]) -> DataFrame:
+def packed(examples: DataFrame, inputs: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The examples with their inputs packed once, for many forests that all read those inputs."""
-    return _with_vector(examples, inputs).select("user_id", "label", _VECTOR)
+    return _with_vector(examples, inputs).select(*keep, "label", _VECTOR)
 
 
 def can_learn(examples: DataFrame, problem: Problem) -> bool:
@@ -125,9 +138,10 @@ def fit_forest(
 
     Each tree draws its own bootstrap sample, unless ``sample_counts`` gives the sample to use.
     """
+    if settings.learning_rate is not None and problem is not Problem.BINARY:
+        raise ValueError("only whale models can be boosted")
     options = {
         "featuresCol": _VECTOR,
-        "numTrees": settings.trees,
         "maxDepth": settings.max_depth,
         "maxBins": settings.max_bins or (_CLASS_BINS if problem.class_names else _AMOUNT_BINS),
         "seed": settings.seed,
@@ -141,32 +155,38 @@ def fit_forest(
         columns.append(sample_counts.alias("_weight"))
         options |= {"weightCol": "_weight", "bootstrap": False}
 
+    # Declared classes spare MLlib a pass and keep a place for a class that the rows lack.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": len(problem.class_names)}}
     label = F.col("label").cast("double")
-    if problem.class_names:
-        # Declared classes spare MLlib a pass and keep a place for a class that the rows lack.
-        declared = {"ml_attr": {"type": "nominal", "num_vals": len(problem.class_names)}}
-        columns.append(label.alias("label", metadata=declared))
-        estimator = RandomForestClassifier(
-            featureSubsetStrategy=settings.features_per_split or "sqrt",
-            probabilityCol=_RESULT,
-            rawPredictionCol="",
-            predictionCol="",
-            **options,
-        )
-    else:
-        columns.append(label)
-        estimator = RandomForestRegressor(
-            featureSubsetStrategy=settings.features_per_split or "onethird",
-            predictionCol=_RESULT,
-            **options,
-        )
+    columns.append(label.alias("label", metadata=classes if problem.class_names else None))
 
-    model = estimator.fit(examples.select(*columns))
-    if problem.class_names:
+    model = _estimator(problem, settings).setParams(**options).fit(examples.select(*columns))
+    if isinstance(model, RandomForestClassificationModel):
         _drop_training_summary(model, examples.sparkSession)
     return Forest(problem, tuple(inputs), model)
 
 
+def _estimator(
+    problem: Problem, settings: ForestSettings
+) -> RandomForestClassifier | RandomForestRegressor | GBTClassifier:
+    strategy = settings.features_per_split
+    if not problem.class_names:
+        return RandomForestRegressor(
+            numTrees=settings.trees, featureSubsetStrategy=strategy or "all", predictionCol=_RESULT
+        )
+    if settings.learning_rate is None:
+        trees = RandomForestClassifier(
+            numTrees=settings.trees, featureSubsetStrategy=strategy or "sqrt"
+        )
+    else:
+        trees = GBTClassifier(
+            maxIter=settings.trees,
+            stepSize=settings.learning_rate,
+            featureSubsetStrategy=strategy or "all",
+        )
+    return trees.setProbabilityCol(_RESULT).setRawPredictionCol("").setPredictionCol("")
+
+
 def _with_vector(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Add the feature vector that forests read, unless the rows are packed already.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
@@ -13,6 +12,7 @@ from spyhop.features.primitives import Aggregation, Transform
 from spyhop.models.explain import Bin, TrainingBins
 from spyhop.models.forest import Forest
 from spyhop.models.problems import Problem
+from spyhop.periods import Grain
 from spyhop.sources.files import Journal
 
 
@@ -25,6 +25,7 @@ class Model:
         importances: Their shares in the forest that saw all features and chose these.
         observed_days: How long users were observed for training; scoring must match it.
         bins: The training quartile bins, if the model is to explain its predictions.
+        grain: How long the cohorts of training were; scoring must match that too.
     """
 
     features: Sequence[Feature]
@@ -32,6 +33,7 @@ class Model:
     forest: Forest
     observed_days: int
     bins: TrainingBins | None = None
+    grain: Grain = Grain.MONTH
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Add a version to ``folder`` and, once it is complete, make it the current one.
@@ -39,19 +41,27 @@ class Model:
         A run that fails therefore never leaves new features beside an old forest.
         """
         journal = Journal(spark, f"{folder}/journal")
-        version = f"version-{journal.length + 1}-{uuid.uuid4().hex[:8]}"
+        version = journal.new_version()
         save_definitions(spark, f"{folder}/{version}/features.json", self.features)
         self.forest.save(spark, f"{folder}/{version}/forest")
         journal.append(
             {
                 "version": version,
                 "problem": self.forest.problem.value,
+                "boosted": self.forest.boosted,
                 "observed_days": self.observed_days,
+                "grain": self.grain.value,
                 "importances": list(self.importances),
                 "bins": self.bins and {k: list(map(asdict, v)) for k, v in self.bins.items()},
             }
         )
 
+    @staticmethod
+    def current_version(spark: SparkSession, folder: str) -> str | None:
+        """The name of the version that :meth:`load` would give, if there is one."""
+        entry = Journal(spark, f"{folder}/journal").last()
+        return entry and entry["version"]
+
     @classmethod
     def load(
         cls,
@@ -65,7 +75,8 @@ class Model:
             raise FileNotFoundError(f"no model has been saved in {folder}")
         version = f"{folder}/{entry['version']}"
         features = load_definitions(spark, f"{version}/features.json", custom_primitives)
-        problem = Problem(entry["problem"])
-        forest = Forest.load(spark, f"{version}/forest", problem, names_of(features))
+        problem, boosted = Problem(entry["problem"]), entry.get("boosted", False)
+        forest = Forest.load(spark, f"{version}/forest", problem, names_of(features), boosted)
         bins = entry["bins"] and {k: [Bin(**b) for b in v] for k, v in entry["bins"].items()}
-        return cls(features, entry["importances"], forest, entry["observed_days"], bins)
+        grain = Grain(entry.get("grain", Grain.MONTH))
+        return cls(features, entry["importances"], forest, entry["observed_days"], bins, grain)

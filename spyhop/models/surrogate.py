@@ -16,8 +16,9 @@ def fit_surrogates(
     neighbour_bins: np.ndarray,
     neighbour_outputs: np.ndarray,
     reasons: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each user, the positions and weights of their best features, by falling absolute weight.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each user, the positions and weights of their best features, by falling absolute weight,
+    and the intercept and weighted R squared of that fit.
 
     ``user_bins`` has a row per user. ``neighbour_bins`` has a row per feature and
     ``neighbour_outputs`` one per class, both with a column per neighbour. Users with the same
@@ -26,29 +27,38 @@ def fit_surrogates(
     distinct, inverse = np.unique(
         np.column_stack([user_classes, user_bins]), axis=0, return_inverse=True
     )
-    moments = np.stack(
-        [_moments(neighbour_bins == row[1:, None], neighbour_outputs[row[0]]) for row in distinct]
-    )
+    sums = [
+        _moments(neighbour_bins == row[1:, None], neighbour_outputs[row[0]]) for row in distinct
+    ]
+    means, moments = map(np.stack, zip(*sums))
     chosen = _forward_select(moments, reasons)
 
     each = np.arange(len(distinct))[:, None, None]
-    gram = moments[each, chosen[:, :, None], chosen[:, None, :]] + RIDGE_PENALTY * np.eye(reasons)
-    weights = np.linalg.solve(gram, moments[each, chosen[:, :, None], -1])[:, :, 0]
+    gram = moments[each, chosen[:, :, None], chosen[:, None, :]]
+    products = moments[each, chosen[:, :, None], -1]
+    slopes = np.linalg.solve(gram + RIDGE_PENALTY * np.eye(reasons), products)
+    weights = slopes[:, :, 0]
+
+    intercepts = means[:, -1] - (weights * np.take_along_axis(means, chosen, 1)).sum(axis=1)
+    explained = (slopes * (2 * products - gram @ slopes)).sum(axis=(1, 2))
+    total = moments[:, -1, -1]
+    r2 = np.divide(explained, total, out=np.ones_like(total), where=total > _NO_VARIANCE)
 
     order = np.argsort(-np.abs(weights), axis=1, kind="stable")
     ranked = np.take_along_axis(chosen, order, 1), np.take_along_axis(weights, order, 1)
-    return ranked[0][inverse.ravel()], ranked[1][inverse.ravel()]
+    return tuple(part[inverse.ravel()] for part in (*ranked, intercepts, r2))
 
 
-def _moments(shares_bin: np.ndarray, outputs: np.ndarray) -> np.ndarray:
-    """Weighted, centred sums of products of the indicators and, last, the forest's output."""
+def _moments(shares_bin: np.ndarray, outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted means, and centred sums of products, of the indicators and the forest's output."""
     features = len(shares_bin)
     differing = features - shares_bin.sum(axis=0)
     closeness = np.exp(-differing / (2 * KERNEL_WIDTH**2 * features))
     columns = np.vstack([shares_bin, outputs])
-    columns -= (columns @ closeness / closeness.sum())[:, None]
+    means = columns @ closeness / closeness.sum()
+    columns -= means[:, None]
     columns *= np.sqrt(closeness)
-    return columns @ columns.T
+    return means, columns @ columns.T
 
 
 def _forward_select(moments: np.ndarray, count: int) -> np.ndarray:

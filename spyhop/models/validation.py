@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spyhop.concurrency import map_concurrently
+from spyhop.concurrency import PARALLEL_JOBS, map_concurrently
 from spyhop.evaluation.metrics import (
     BINARY_FIGURES,
     binary_outcomes,
@@ -30,6 +30,7 @@ def cross_predict(
     problem: Problem,
     settings: ForestSettings = ForestSettings(),
     folds: int = FOLDS,
+    key: str = "user_id",
 ) -> DataFrame:
     """Each user's ``fold``, ``label`` and the ``prediction`` of a forest fitted on the other folds.
 
@@ -37,8 +38,8 @@ def cross_predict(
     one fit per fold, and the fits run side by side. Materialize the examples first.
     """
     strata = ["label"] if problem.class_names else []
-    dealt = assign_folds(packed(examples, inputs), "user_id", strata, folds, settings.seed)
-    dealt = arrange(dealt, examples.count(), many_fits=True)
+    dealt = assign_folds(packed(examples, inputs, [key]), key, strata, folds, settings.seed)
+    dealt = arrange(dealt, examples.count(), key)
 
     def predict_fold(fold: int) -> DataFrame:
         own, others = dealt.where(F.col("fold") == fold), dealt.where(F.col("fold") != fold)
@@ -47,7 +48,7 @@ def cross_predict(
         else:
             predicted = fit_forest(others, inputs, problem, settings).predict(own)
         # Stored fold by fold, or every task of their union would carry all the forests.
-        return materialize(predicted.select("user_id", "fold", "label", "prediction"))
+        return materialize(predicted.select(key, "fold", "label", "prediction"))
 
     return union_all(map_concurrently(examples.sparkSession, predict_fold, range(1, folds + 1)))
 
@@ -71,24 +72,34 @@ def out_of_bag_predict(
     inputs: Sequence[str],
     problem: Problem,
     settings: ForestSettings = ForestSettings(),
+    key: str = "user_id",
 ) -> DataFrame:
     """Each user's ``label``, ``oob_trees`` that never saw them, and those trees' ``prediction``.
 
     MLlib does not tell which rows a tree drew. So each tree is fitted by itself, on a bootstrap
     sample that follows from the user's key, and all trees then score the rows in one pass without
-    a shuffle. Materialize the examples first.
+    a shuffle. The fits share one cached copy of the rows, and as many run at once as the cluster
+    has room for. Materialize the examples first.
     """
-    counts = [bootstrap_count(settings.seed, f"bag {n}", "user_id") for n in range(settings.trees)]
+    counts = [bootstrap_count(settings.seed, f"bag {n}", key) for n in range(settings.trees)]
     rows, *sample_sizes = examples.agg(F.count("*"), *map(F.sum, counts)).first()
-    examples = arrange(packed(examples, inputs), rows, many_fits=True)
+    examples = arrange(packed(examples, inputs, [key]), rows, key)
     numbers = [number for number, size in enumerate(sample_sizes) if size]
 
     def fit_tree(number: int) -> Forest:
         one_tree = replace(settings, trees=1, seed=settings.seed + number)
         return fit_forest(examples, inputs, problem, one_tree, sample_counts=counts[number])
 
+    spark = examples.sparkSession
+    room = spark.sparkContext.defaultParallelism // max(examples.rdd.getNumPartitions(), 1)
+    examples.persist().count()
+    try:
+        trees = map_concurrently(spark, fit_tree, numbers, max(room, PARALLEL_JOBS))
+    finally:
+        examples.unpersist()
+
     scored = examples
-    for number, tree in zip(numbers, map_concurrently(examples.sparkSession, fit_tree, numbers)):
+    for number, tree in zip(numbers, trees):
         scored = tree.outputs(scored, f"_tree_{number}")
 
     votes = F.array(*[F.when(counts[n] == 0, F.col(f"_tree_{n}")) for n in numbers])
@@ -97,7 +108,7 @@ def out_of_bag_predict(
         for n in range(len(problem.class_names) or 1)
     ]
     return scored.withColumn("votes", F.array_compact(votes.cast("array<array<double>>"))).select(
-        "user_id",
+        key,
         "label",
         F.size("votes").alias("oob_trees"),
         problem.prediction(F.array(*means)).alias("prediction"),

@@ -75,12 +75,14 @@ def write_report(training: Training, folder: str, nudge: Nudge = Nudge()) -> Rep
     return report
 
 
-def explain_extreme_users(training: Training, per_side: int = EXPLAINED_PER_SIDE) -> DataFrame:
+def explain_extreme_users(
+    training: Training, per_side: int = EXPLAINED_PER_SIDE, with_fit: bool = False
+) -> DataFrame:
     """Explain the test users who are highest and lowest on the most important feature."""
     forest = training.model.forest
     bins = training.model.bins or training_bins(training.subset("train"), forest.inputs)
-    users = extremes(training.subset("test"), forest.inputs[0], "user_id", per_side)
-    return explain(users, forest, bins, keep=["side", "place", "user_id"])
+    users = extremes(training.subset("test"), forest.inputs[0], training.key, per_side)
+    return explain(users, forest, bins, keep=["side", "place", training.key], with_fit=with_fit)
 
 
 def _top_features(training: Training) -> Report:
@@ -91,13 +93,13 @@ def _top_features(training: Training) -> Report:
 
 
 def _explanations(training: Training) -> Report:
-    return {"explanations": explain_extreme_users(training)}
+    return {"explanations": explain_extreme_users(training, with_fit=True)}
 
 
 def _cross_validation(training: Training) -> Report:
     forest = training.model.forest
     predictions = cross_predict(
-        training.examples, forest.inputs, forest.problem, training.settings.forest
+        training.examples, forest.inputs, forest.problem, training.settings.forest, key=training.key
     )
     figures = binary_fold_figures if forest.problem is Problem.BINARY else regression_fold_figures
     return {"cross_validation": figures(predictions)}

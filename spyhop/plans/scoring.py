@@ -5,22 +5,25 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spyhop.entities.linked import model_entities
 from spyhop.entities.population import Population
 from spyhop.evaluation.thresholds import decide
 from spyhop.features.encoding import filled_matrix
+from spyhop.features.schema import EntitySet
 from spyhop.models.explain import explain
 from spyhop.models.problems import Problem
 from spyhop.models.saved import Model
 from spyhop.operators.skew import partitioned_writer
-from spyhop.periods import DateRange
+from spyhop.periods import DateRange, DateRanges
 from spyhop.scratch import materialize
 from spyhop.sources.destinations import Destination
-from spyhop.sources.predictions import record_columns, write_range_csv
+from spyhop.sources.files import Journal
+from spyhop.sources.predictions import BOOSTED_MODEL_TYPE, record_columns, write_range_csv
 from spyhop.sources.tables import RawTables
 
 
@@ -33,20 +36,22 @@ class Delivery:
 
 
 def model_inputs(
-    tables: RawTables, model: Model, signups: DateRange | None = None, keep: Sequence[str] = ()
+    tables: RawTables,
+    model: Model,
+    signups: DateRange | DateRanges | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The model's own features for everyone who signed up in ``signups``, or at any time.
 
     There is no cohort cap and nothing is relearned. Cohort features describe the users in the
-    range, so pass whole months, once the observed days of their last signups have ended.
+    range, so pass whole cohorts, once the observed days of their last signups have ended.
     """
-    population = Population.of(tables["app_users"], signups, model.observed_days)
-    entities = model_entities(tables, population, model.features)
-    return filled_matrix(entities, "users", model.features, keep)
+    return filled_matrix(_entities(tables, model, signups), "users", model.features, keep)
 
 
-def score(
-    tables: RawTables,
+def score_on(
+    entities: EntitySet,
+    target: str,
     model: Model,
     signups: DateRange,
     *,
@@ -55,15 +60,18 @@ def score(
     table: Destination | None = None,
     threshold: float | None = None,
 ) -> Delivery:
-    """Score the signups of a range; deliver them as CSV, to a table, both or neither.
+    """Score every row of the entity ``target``; deliver them as CSV, to a table, both or neither.
+
+    Entities and links need the names that they had in training. The target's key becomes the
+    records' ``user_id``, and ``signups`` names their CSV folder.
 
     A whale model puts its probability in ``class_prediction``. Given a ``threshold``, it puts the
     decision there instead, and the probability in ``prob``.
     """
     if threshold is not None and model.forest.problem is not Problem.BINARY:
         raise ValueError("a threshold applies to whale models only")
-    predicted = model.forest.predict(model_inputs(tables, model, signups))
-    records = predicted.select(*record_columns("prediction", run_date))
+    inputs = filled_matrix(entities, target, model.features)
+    records = prediction_records(model, inputs, run_date, *entities[target].key)
     if threshold is not None:
         probability = F.col("class_prediction")
         records = records.withColumns(
@@ -75,20 +83,56 @@ def score(
     return Delivery(records, 0 if table is None else table.load(records))
 
 
+def score(tables: RawTables, model: Model, signups: DateRange, **delivery: Any) -> Delivery:
+    """Score the trading app's signups of a range; ``delivery`` is as for :func:`score_on`."""
+    return score_on(_entities(tables, model, signups), "users", model, signups, **delivery)
+
+
+def prediction_records(
+    model: Model, inputs: DataFrame, run_date: date | None = None, key: str = "user_id"
+) -> DataFrame:
+    """The six-column record of each row of the model's ``inputs``."""
+    model_type = F.lit(BOOSTED_MODEL_TYPE) if model.forest.boosted else None
+    columns = record_columns("prediction", run_date, model_type, key)
+    return model.forest.predict(inputs).select(*columns)
+
+
 def backfill(tables: RawTables, model: Model, folder: str) -> DataFrame:
-    """Score all users and store them by ``cohort_start``, in place of those months' old scores."""
+    """Score all users and store them by ``cohort_start``, in place of all earlier scores.
+
+    The scores go to a new version in ``folder``, which becomes the current one once it is whole.
+    So a reader never sees the rows of two runs together; see :func:`read_backfill`.
+    """
     columns = ["signup_ts", "cohort_start"]
     predicted = model.forest.predict(model_inputs(tables, model, keep=columns))
     scores = predicted.select("user_id", "prediction", *columns)
-    writer = partitioned_writer(scores, "cohort_start", "user_id")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
-    return tables.spark.read.schema(scores.schema).parquet(folder)
+    journal = Journal(tables.spark, f"{folder}/journal")
+    version = journal.new_version()
+    partitioned_writer(scores, "cohort_start", "user_id").parquet(f"{folder}/{version}")
+    journal.append({"version": version, "schema": scores.schema.toDDL()})
+    return read_backfill(tables.spark, folder)
+
 
+def read_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The scores of the last complete :func:`backfill` into ``folder``."""
+    entry = Journal(spark, f"{folder}/journal").last()
+    if entry is None:
+        raise FileNotFoundError(f"no backfill has been completed in {folder}")
+    return spark.read.schema(entry["schema"]).parquet(f"{folder}/{entry['version']}")
 
-def explain_signups(tables: RawTables, model: Model, signups: DateRange, path: str) -> DataFrame:
+
+def explain_signups(
+    tables: RawTables, model: Model, signups: DateRange, path: str, with_fit: bool = False
+) -> DataFrame:
     """Write the reasons for the prediction of every signup of a range as a new Parquet table."""
     if model.bins is None:
         raise ValueError("this model was saved without bins; train it with explainable=True")
-    reasons = explain(model_inputs(tables, model, signups), model.forest, model.bins)
+    inputs = model_inputs(tables, model, signups)
+    reasons = explain(inputs, model.forest, model.bins, with_fit=with_fit)
     reasons.write.parquet(path)
     return tables.spark.read.schema(reasons.schema).parquet(path)
+
+
+def _entities(tables: RawTables, model: Model, signups: DateRange | DateRanges | None) -> EntitySet:
+    population = Population.of(tables["app_users"], signups, model.observed_days, model.grain)
+    return model_entities(tables, population, model.features)

@@ -1,15 +1,25 @@
-"""The training job: generate every feature, keep the best, refit and save."""
+"""The training job: generate every feature, keep the best, refit and save.
+
+:func:`train_on` does this for any linked tables, and :func:`train` for those of the trading app.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spyhop.entities.labels import ValueTiers, labels_to_date
+from spyhop.entities.labels import (
+    LABEL_DAYS,
+    ValueTiers,
+    labels_of_later_period,
+    labels_to_date,
+    paid_trades,
+)
 from spyhop.entities.linked import model_entities
 from spyhop.entities.population import COHORT_SIZE, OBSERVED_DAYS, Population
 from spyhop.features import primitives
@@ -19,21 +29,19 @@ from spyhop.features.encoding import encode, zero_filled
 from spyhop.features.matrix import feature_matrix
 from spyhop.features.schema import Entity, EntitySet
 from spyhop.features.synthesis import MAX_DEPTH, synthesize
-from spyhop.functions.chance import DEFAULT_SEED
+from spyhop.functions.chance import DEFAULT_SEED, uniform
 from spyhop.models.explain import training_bins
 from spyhop.models.forest import ForestSettings, arrange, can_learn, fit_forest
 from spyhop.models.problems import Problem
 from spyhop.models.saved import Model
 from spyhop.models.selection import KEPT_FEATURES
 from spyhop.operators.sampling import TEST_SHARE, subset_of
-from spyhop.periods import DateRange
-from spyhop.sources.label_files import read_label_csv
+from spyhop.periods import DateRange, Grain
+from spyhop.sources.label_files import read_labels
 from spyhop.sources.tables import RawTables
 
 log = logging.getLogger(__name__)
 
-EXAMPLE_COLUMNS = ("user_id", "subset", "label")
-
 _GROWING_WITH_COHORT = (primitives.COUNT, primitives.SUM)
 
 
@@ -42,10 +50,12 @@ class TrainingSettings:
     """What to predict and how.
 
     Attributes:
-        cohort_size: The most users to learn from per signup month; None takes all.
+        cohort_size: The most users to learn from per cohort; None takes all.
+        grain: Whether a cohort is the signups of a day, a week or a month.
         cohort_totals: Whether cohort sums and counts may be features. Where the cap binds they are
             smaller in training than in scoring, which has no cap.
         whole_values: Whether a regression target loses its fraction.
+        validation_share: The share of the train rows that is set aside to compare models on.
         explainable: Whether to save the quartile bins that explanations draw from.
         seed: Decides the draw and the split. The forest has a seed of its own.
     """
@@ -53,6 +63,7 @@ class TrainingSettings:
     problem: Problem | str = Problem.BINARY
     observed_days: int = OBSERVED_DAYS
     cohort_size: int | None = COHORT_SIZE
+    grain: Grain | str = Grain.MONTH
     cohort_totals: bool = True
     tiers: ValueTiers = ValueTiers()
     whole_values: bool = True
@@ -61,12 +72,14 @@ class TrainingSettings:
     feature_depth: int = MAX_DEPTH
     kept_features: int = KEPT_FEATURES
     test_share: float = TEST_SHARE
+    validation_share: float = 0.0
     forest: ForestSettings = ForestSettings()
     explainable: bool = False
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "problem", Problem(self.problem))
+        object.__setattr__(self, "grain", Grain(self.grain))
 
     def draw(self, population: Population) -> Population:
         """The users of ``population`` that a model learns from or is tested on."""
@@ -74,9 +87,30 @@ class TrainingSettings:
             return population
         return population.capped(self.cohort_size, self.seed)
 
-    def split(self, users: DataFrame) -> DataFrame:
-        """Add ``subset``. One split serves both fits, so no test user helps to choose features."""
-        return users.withColumn("subset", subset_of("user_id", self.test_share, self.seed))
+    def split(self, rows: DataFrame, key: str = "user_id") -> DataFrame:
+        """Add ``subset``. One split serves both fits, so no test row helps to choose features."""
+        subset = subset_of(key, self.test_share, self.seed)
+        set_aside = uniform(self.seed, "validation", key) < self.validation_share
+        return rows.withColumn(
+            "subset", F.when((subset == "train") & set_aside, "validation").otherwise(subset)
+        )
+
+    def features(self, entities: EntitySet, target: str) -> list[Feature]:
+        """Every feature of ``target`` that these settings allow."""
+        found = synthesize(entities, target, self.transforms, self.aggregations, self.feature_depth)
+        return [own for own in found if self.cohort_totals or not _is_cohort_total(own)]
+
+
+@dataclass(frozen=True)
+class LabelPeriod:
+    """Label users by the fees of the ``days`` after their observed days, if those are over.
+
+    Unlike fees to date, such a label shares no trade with the features. ``as_of`` is the time of
+    the run, by default today.
+    """
+
+    days: int = LABEL_DAYS
+    as_of: date | None = None
 
 
 @dataclass(frozen=True)
@@ -84,70 +118,127 @@ class Training:
     """The result of a training run.
 
     Attributes:
-        model: None if the train users gave nothing to learn.
-        examples: The drawn users, as ``EXAMPLE_COLUMNS`` and the model's inputs.
+        model: None if the train rows gave nothing to learn.
+        key: The column that names a row.
+        drawn: The rows with features and a row in the label table, as ``key``, ``subset``,
+            ``label`` and the model's inputs. Those with a null label have the subset ``open``.
+        label_everyone: Gives the labels of all rows, drawn or not.
     """
 
     settings: TrainingSettings
     model: Model | None
-    examples: DataFrame
-    _label_everyone: Callable[[], DataFrame]
+    key: str
+    drawn: DataFrame
+    label_everyone: Callable[[], DataFrame]
+
+    @property
+    def examples(self) -> DataFrame:
+        """The drawn rows that have a label."""
+        return self.drawn.dropna(subset="label")
 
     def subset(self, name: str) -> DataFrame:
-        return self.examples.where(F.col("subset") == name)
+        return self.drawn.where(F.col("subset") == name)
+
+    def save(self, model_folder: str | None) -> Training:
+        """Save the model, if there is one and a folder for it."""
+        if self.model is None:
+            log.warning("the train rows give nothing to learn")
+        elif model_folder is not None:
+            self.model.save(self.drawn.sparkSession, model_folder)
+        return self
 
     def outcomes(self) -> DataFrame:
-        """Every labelled user of the range, with ``subset``, ``label`` and ``prediction``.
+        """Every row of the label table, with ``subset``, ``label`` and ``prediction``.
 
-        Users beyond the cohort cap have the subset ``unused`` and no prediction.
+        Rows that were not drawn have the subset ``unused`` and no prediction.
         """
         if self.model is None:
-            predicted = self.examples.withColumn("prediction", F.lit(None).cast("double"))
+            predicted = self.drawn.withColumn("prediction", F.lit(None).cast("double"))
         else:
-            predicted = self.model.forest.predict(self.examples)
+            predicted = self.model.forest.predict(self.drawn)
         return (
-            self._label_everyone()
-            .join(predicted.select("user_id", "subset", "prediction"), "user_id", "left")
+            self.label_everyone()
+            .join(predicted.select(self.key, "subset", "prediction"), self.key, "left")
             .fillna({"subset": "unused"})
-            .select(*EXAMPLE_COLUMNS, "prediction")
+            .select(self.key, "subset", "label", "prediction")
         )
 
 
+def train_on(
+    entities: EntitySet,
+    target: str,
+    labels: DataFrame,
+    model_folder: str | None = None,
+    settings: TrainingSettings = TrainingSettings(),
+) -> Training:
+    """Train on the rows of the entity ``target`` and save the model in ``model_folder``.
+
+    ``labels`` has the target's key, once each, and ``label``. Rows that it lacks or leaves null
+    are not learned from, though they count in the features of others. Draw the rows to learn from,
+    and cut their activity to what a model may see, before declaring the entities.
+    """
+    if len(entities[target].key) != 1:
+        raise ValueError(f"the target {target} needs a key of one column")
+    (key,) = entities[target].key
+    require_unique_keys(entities)
+    features = settings.features(entities, target)
+
+    labels = labels.select(key, "label")
+    subset = F.when(F.isnull("label"), "open").otherwise(F.col("subset"))
+    dealt = settings.split(labels, key).withColumn("subset", subset)
+    n_rows = entities[target].rows.count()
+    matrix = feature_matrix(entities, target, features)
+    examples = arrange(matrix.join(dealt, key, "left"), n_rows, key)
+    if examples.count() > n_rows:
+        raise ValueError(f"repeated keys: some {key} has several labels")
+
+    model = select_and_fit(examples, features, settings)
+    drawn = zero_filled(examples, model.features if model else [], [key, "subset", "label"])
+    training = Training(settings, model, key, drawn.dropna(subset="subset"), lambda: labels)
+    return training.save(model_folder)
+
+
 def train(
     tables: RawTables,
     signups: DateRange,
     model_folder: str | None = None,
     settings: TrainingSettings = TrainingSettings(),
     label_path: str | None = None,
+    label_period: LabelPeriod | None = None,
 ) -> Training:
     """Train on the users who signed up in ``signups`` and save the model in ``model_folder``.
 
-    Users are labelled by their fees to date, or by the CSV files at ``label_path``. Users that
-    those files lack drop out, though they still count in the features of their cohort.
+    Users are labelled by their fees to date, by those of a ``label_period``, or by the label files
+    at ``label_path``. Users that those files lack drop out, though they still count in the
+    features of their cohort.
     """
-    everyone = Population.of(tables["app_users"], signups, settings.observed_days)
+    if label_path is not None and label_period is not None:
+        raise ValueError("labels come from files or from a period, not from both")
+    everyone = Population.of(tables["app_users"], signups, settings.observed_days, settings.grain)
     drawn = settings.draw(everyone)
-    drawn_users = drawn.users.count()
-    if settings.cohort_totals and drawn_users < everyone.users.count():
+    if settings.cohort_totals and drawn.users.count() < everyone.users.count():
         log.warning("the cohort cap binds: cohort sums and counts will be larger when scoring")
+    supplied = None if label_path is None else read_labels(tables.spark, label_path)
 
     def label(population: Population) -> DataFrame:
-        if label_path is None:
-            labels = labels_to_date(population, tables["trades"], settings.tiers)
-        else:
-            labels = _supplied_labels(tables, population, label_path)
-        return labels.select("user_id", settings.problem.target(settings.whole_values))
+        if supplied is not None:
+            return supplied_labels(population, supplied, settings)
+        return _earned_labels(population, tables["trades"], settings, label_period)
+
+    entities = model_entities(tables, drawn)
+    training = train_on(entities, "users", label(drawn), model_folder, settings)
+    return replace(training, label_everyone=lambda: label(everyone))
 
-    matrix, features = all_features(tables, drawn, settings)
-    examples = arrange(settings.split(matrix.join(label(drawn), "user_id", "left")), drawn_users)
-    model = select_and_fit(examples, features, settings)
-    if model is None:
-        log.warning("nothing to learn from the signups of %s to %s", signups.first, signups.last)
-    elif model_folder is not None:
-        model.save(tables.spark, model_folder)
 
-    inputs = zero_filled(examples, model.features if model else [], EXAMPLE_COLUMNS)
-    return Training(settings, model, inputs.dropna(subset="label"), lambda: label(everyone))
+def supplied_labels(
+    population: Population, labels: DataFrame, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
+    """``user_id`` and ``label`` of the users that a table with all three label columns names."""
+    own = population.ever(labels)
+    require_unique_keys(EntitySet([Entity("the table of labels", own, ("user_id",))]))
+    is_whale = F.col("binaryclass_label").eqNullSafe(1).cast("int")
+    target = settings.problem.target(settings.whole_values)
+    return own.withColumn("binaryclass_label", is_whale).select("user_id", target)
 
 
 def all_features(
@@ -158,12 +249,9 @@ def all_features(
 ) -> tuple[DataFrame, list[Feature]]:
     """Build and check the entities; gives the unencoded matrix and its definitions."""
     entities = model_entities(tables, population)
-    require_unique_keys(entities)
-    features = synthesize(
-        entities, "users", settings.transforms, settings.aggregations, settings.feature_depth
-    )
-    if not settings.cohort_totals:
-        features = [feature for feature in features if not _is_cohort_total(feature)]
+    # These two have just been grouped by their keys.
+    require_unique_keys(entities, trusted=("cohorts", "tx"))
+    features = settings.features(entities, "users")
     return feature_matrix(entities, "users", features, keep), features
 
 
@@ -172,13 +260,13 @@ def select_and_fit(
 ) -> Model | None:
     """Fit one forest on all features and a second on the most important ones.
 
-    ``examples`` are arranged and hold ``EXAMPLE_COLUMNS`` and the unencoded features. All of them
-    count toward the category values, but only labelled train users are learned from.
+    ``examples`` are arranged and hold ``subset``, ``label`` and the unencoded features. All of them
+    count toward the category values, but only labelled train rows are learned from.
     """
     is_train = (F.col("subset") == "train") & F.col("label").isNotNull()
     if not can_learn(examples.where(is_train), settings.problem):
         return None
-    numbers, encoded = encode(examples, features, EXAMPLE_COLUMNS)
+    numbers, encoded = encode(examples, features, ["subset", "label"])
     rows = numbers.where(is_train)
 
     ranked = fit_forest(rows, names_of(encoded), settings.problem, settings.forest).importances()
@@ -188,15 +276,30 @@ def select_and_fit(
         importances=[ranked[name] for name in kept],
         forest=fit_forest(rows, kept, settings.problem, settings.forest),
         observed_days=settings.observed_days,
+        grain=settings.grain,
     )
     return replace(model, bins=training_bins(rows, kept)) if settings.explainable else model
 
 
-def _supplied_labels(tables: RawTables, population: Population, path: str) -> DataFrame:
-    labels = population.ever(read_label_csv(tables.spark, path))
-    require_unique_keys(EntitySet([Entity(path, labels, ("user_id",))]))
-    is_whale = F.col("binaryclass_label").eqNullSafe(1).cast("int")
-    return labels.withColumn("binaryclass_label", is_whale)
+def _earned_labels(
+    population: Population,
+    trades: DataFrame,
+    settings: TrainingSettings,
+    period: LabelPeriod | None,
+) -> DataFrame:
+    target = settings.problem.target(settings.whole_values)
+    if period is None:
+        return labels_to_date(population, trades, settings.tiers).select("user_id", target)
+    labels = labels_of_later_period(
+        population,
+        paid_trades(trades),
+        "fee",
+        distinct_on=("trade_id",),
+        label_days=period.days,
+        tiers=settings.tiers,
+        as_of=period.as_of,
+    )
+    return labels.select("user_id", F.when(F.col("window_closed"), target).alias("label"))
 
 
 def _is_cohort_total(feature: Feature) -> bool:

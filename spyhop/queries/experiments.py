@@ -17,7 +17,7 @@ from spyhop.models.forest import arrange, can_learn
 from spyhop.models.problems import Problem, with_targets
 from spyhop.operators.reshape import small_frame
 from spyhop.operators.sampling import FOLDS
-from spyhop.plans.training import EXAMPLE_COLUMNS, TrainingSettings, all_features
+from spyhop.plans.training import TrainingSettings, all_features
 from spyhop.scratch import materialize, new_folder
 from spyhop.sources.tables import RawTables
 
@@ -102,4 +102,4 @@ def _all_feature_examples(tables: RawTables) -> tuple[DataFrame, list[Feature]]:
     matrix, features = all_features(tables, population)
     labelled = matrix.join(_labels(tables, population, Problem.BINARY), "user_id")
     examples = arrange(TrainingSettings().split(labelled), population.users.count())
-    return encode(examples, features, EXAMPLE_COLUMNS)
+    return encode(examples, features, ["user_id", "subset", "label"])

@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spyhop.evaluation.thresholds import decide
+from spyhop.entities.linked import all_entities
+from spyhop.entities.population import Population
+from spyhop.evaluation.thresholds import Nudge, decide, profit_by_nudge
 from spyhop.models.explain import EXPLANATION_SCHEMA
 from spyhop.models.problems import Problem
 from spyhop.models.saved import Model
 from spyhop.operators.reshape import conform, small_frame
 from spyhop.operators.sampling import FOLDS
+from spyhop.periods import DateRange
 from spyhop.plans import reports, scoring
+from spyhop.plans.comparison import VALIDATION_SHARE, compare_models
 from spyhop.plans.rolling import train_and_score_monthly
-from spyhop.plans.training import Training, TrainingSettings, train
+from spyhop.plans.training import (
+    LabelPeriod,
+    Training,
+    TrainingSettings,
+    supplied_labels,
+    train,
+    train_on,
+)
 from spyhop.queries.standard import ROLLING_CALENDAR, RUN_DATE, SCORING_SIGNUPS, TRAINING_SIGNUPS
 from spyhop.scratch import new_folder
 from spyhop.sources.destinations import scratch_table
@@ -22,6 +35,9 @@ from spyhop.sources.tables import PREDICTION_SCHEMA, RawTables
 from spyhop.streaming.scores import read_streamed_scores, score_arriving_users
 from spyhop.streaming.sources import replay
 
+_LATER_VALUE_SIGNUPS = DateRange(date(2017, 1, 1), date(2017, 12, 31))
+_NUDGES = (Nudge(revenue=25, cost=5), Nudge(revenue=40, cost=15))
+
 
 def train_whale_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model that tells future whales from others; gives each user's score."""
@@ -48,6 +64,20 @@ def train_from_label_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.outcomes().withColumnRenamed("prediction", "score")
 
 
+def train_on_later_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a whale model on the fees of weeks 4 to 25, where those weeks are over."""
+    tables, folder = RawTables.in_folder(spark, data_dir), new_folder(spark, "model")
+    training = train(tables, _LATER_VALUE_SIGNUPS, folder, label_period=LabelPeriod(as_of=RUN_DATE))
+    return training.outcomes().withColumnRenamed("prediction", "score")
+
+
+def whale_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare forests of three depths and boosted trees on validation users, and save the best."""
+    settings = TrainingSettings(validation_share=VALIDATION_SHARE)
+    training = train(RawTables.in_folder(spark, data_dir), TRAINING_SIGNUPS, settings=settings)
+    return compare_models(training, new_folder(spark, "model"))
+
+
 def score_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """A month's new users with their whale probability, delivered as CSV and to a table."""
     return _score(spark, data_dir, Problem.BINARY)
@@ -89,9 +119,12 @@ def stream_score_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     model = _saved_model(tables, TrainingSettings())
     if model is None:
         return small_frame(spark, [], PREDICTION_SCHEMA)
-    users = replay(tables["app_users"].select("user_id", "signup_ts"), "signup_ts")
     first_signup = TRAINING_SIGNUPS.afterwards().first
-    score_arriving_users(users, tables, model, first_signup, folder, RUN_DATE).awaitTermination()
+    replay(
+        tables["app_users"].select("user_id", "signup_ts"),
+        "signup_ts",
+        lambda users: score_arriving_users(users, tables, model, first_signup, folder, RUN_DATE),
+    )
     return read_streamed_scores(spark, folder)
 
 
@@ -145,6 +178,34 @@ def value_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return folds.where(F.col("drawn_users") >= FOLDS)
 
 
+def deep_search_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on all depth-three features and write the report; gives each threshold's profit."""
+    schema = (
+        "nudge_revenue int, nudge_cost int, tenths int, labelled_users bigint, "
+        "labelled_whales bigint, test_users bigint, tn bigint, fp bigint, fn bigint, tp bigint, "
+        "profit bigint, chosen boolean, auc double"
+    )
+    tables, folder = RawTables.in_folder(spark, data_dir), new_folder(spark, "deep-search")
+    settings = TrainingSettings(feature_depth=3)
+    everyone = Population.of(tables["app_users"], TRAINING_SIGNUPS)
+    drawn = settings.draw(everyone)
+    labels = supplied_labels(drawn, tables["user_labels"])
+    training = train_on(all_entities(tables, drawn), "users", labels, f"{folder}/model", settings)
+    if training.model is None:
+        return small_frame(spark, [], schema)
+
+    report = reports.write_report(training, f"{folder}/report", _NUDGES[0])
+    labelled = supplied_labels(everyone, tables["user_labels"])
+    users, whales = labelled.agg(F.count("*"), F.sum("label")).first()
+    overall = {
+        "labelled_users": F.lit(users),
+        "labelled_whales": F.lit(whales),
+        "test_users": F.expr("tn + fp + fn + tp"),
+        "auc": F.lit(report["roc_area"].first().auc),
+    }
+    return conform(profit_by_nudge(report["thresholds"], _NUDGES).withColumns(overall), schema)
+
+
 def _train(
     spark: SparkSession, data_dir: str, problem: Problem, folder: str | None = None
 ) -> Training:

@@ -13,27 +13,39 @@ from spyhop.features.definitions import choose
 from spyhop.features.encoding import filled_matrix
 from spyhop.features.schema import Entity, EntitySet, Link
 from spyhop.features.synthesis import synthesize
-from spyhop.operators.skew import find_hot_keys
+from spyhop.functions.numbers import is_finite
+from spyhop.models.saved import Model
+from spyhop.operators.skew import hot_marker, join_parents
 from spyhop.periods import DateRange
-from spyhop.scratch import materialize
+from spyhop.plans.scoring import score_on
+from spyhop.plans.training import TrainingSettings, train_on
+from spyhop.queries.standard import RUN_DATE
+from spyhop.scratch import materialize, new_folder
 from spyhop.sources.tables import RawTables
 
 FIRST_ORDERS = DateRange(date(1995, 1, 1), date(1996, 12, 31))
 YEAR_DAYS = 52 * 7
 SPEND_TIERS = ValueTiers(medium=100_000, high=600_000)
 
+TRAINING_YEAR = DateRange(date(1995, 1, 1), date(1995, 12, 31))
+BIG_SPENDER_TOTAL = 3_000_000
+
+# Columns that name something and describe nothing.
+_IDENTIFIERS = dict.fromkeys(
+    ["c_name", "c_nationkey", "l_partkey", "l_suppkey", "l_linenumber", "signup_ts", "cohort_start"]
+)
+
 
 def order_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's orders, order lines and nation, as direct, stacked and inherited features."""
     tables = RawTables.in_folder(spark, data_dir)
     nations = tables["customer"].select("c_nationkey").distinct()
-    huge_orders = find_hot_keys(tables["lineitem"], "l_orderkey")
     entities = EntitySet(
         [
             Entity("nations", nations, ("c_nationkey",)),
             Entity("customers", tables["customer"], ("c_custkey",)),
             Entity("orders", tables["orders"], ("o_orderkey",)),
-            Entity("lines", tables["lineitem"], hot_parents={"l_orderkey": huge_orders}),
+            Entity("lines", tables["lineitem"]),
         ],
         [
             Link("nations", "customers", "c_nationkey", role="nation"),
@@ -90,3 +102,61 @@ def order_value_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     table = matrix.join(labels.drop("window_closed"), "user_id")
     return table.withColumnRenamed("user_id", "c_custkey")
+
+
+def order_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a model of big spenders on one year's new customers, reload it and score later ones."""
+    tables, folder = RawTables.in_folder(spark, data_dir), new_folder(spark, "order-model")
+    orders = tables["orders"].dropna(subset="o_orderdate").withColumnRenamed("o_custkey", "user_id")
+    orders = orders.withColumn("ts", F.col("o_orderdate").cast("timestamp_ntz")).drop("o_orderdate")
+    spent = F.sum(F.when(is_finite(F.col("o_totalprice")), F.col("o_totalprice")).otherwise(0))
+    histories = orders.groupBy("user_id").agg(
+        F.min("ts").alias("signup_ts"), (spent >= BIG_SPENDER_TOTAL).cast("int").alias("label")
+    )
+    details = tables["customer"].withColumnRenamed("c_custkey", "user_id")
+    customers = materialize(details.join(histories, "user_id"))
+
+    def labels_of(signups: DateRange) -> DataFrame:
+        own = customers.where(signups.contains(F.col("signup_ts")))
+        return own.select(F.col("user_id").alias("c_custkey"), "label")
+
+    settings, later = TrainingSettings(observed_days=YEAR_DAYS), TRAINING_YEAR.afterwards()
+    drawn = settings.draw(Population.of(customers.drop("label"), TRAINING_YEAR, YEAR_DAYS))
+    entities, labels = _first_year(drawn, orders, tables["lineitem"]), labels_of(TRAINING_YEAR)
+    training = train_on(entities, "customers", labels, f"{folder}/model", settings)
+
+    scored = labels_of(later).withColumn("subset", F.lit("scored"))
+    if training.model is not None:
+        newcomers = Population.of(customers.drop("label"), later, YEAR_DAYS)
+        records = score_on(
+            _first_year(newcomers, orders, tables["lineitem"]),
+            "customers",
+            Model.load(spark, f"{folder}/model"),
+            later,
+            run_date=RUN_DATE,
+            csv_folder=f"{folder}/scores",
+        ).records
+        scores = records.selectExpr("user_id AS c_custkey", "class_prediction AS prediction")
+        scored = scored.join(scores, "c_custkey", "left")
+    everyone = training.outcomes().unionByName(scored, allowMissingColumns=True)
+    return everyone.withColumnRenamed("prediction", "score")
+
+
+def _first_year(population: Population, orders: DataFrame, lines: DataFrame) -> EntitySet:
+    """Customers, the orders of their observed days and the lines of those orders."""
+    observed = materialize(population.observed(orders).drop(hot_marker("user_id")))
+    owners = observed.select(F.col("o_orderkey").alias("l_orderkey"), "user_id")
+    own_lines = join_parents(lines, owners, "l_orderkey")
+    own_lines = materialize(own_lines.drop(hot_marker("l_orderkey")))
+    customers = population.users.withColumnRenamed("user_id", "c_custkey")
+    return EntitySet(
+        [
+            Entity("customers", customers, ("c_custkey",), _IDENTIFIERS),
+            Entity("orders", observed, ("o_orderkey",), _IDENTIFIERS, stems={"ts": ""}),
+            Entity("lines", own_lines, kinds=_IDENTIFIERS, ancestor_keys={"customers": "user_id"}),
+        ],
+        [
+            Link("customers", "orders", "user_id", role="customer"),
+            Link("orders", "lines", "l_orderkey", role="order"),
+        ],
+    )

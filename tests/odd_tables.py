@@ -172,7 +172,7 @@ def invent(seed: int = 1, user_count: int = 160) -> dict[str, list[tuple]]:
         ],
         "customer": [(n, pick([None, 1, 1, 2]), pick(_DOUBLES)) for n in range(40)],
         "orders": [
-            (n, pick([None, 99, *range(35)]), pick(_TEXTS[:5]), pick([*_DOUBLES, 1e5, 6e5]))
+            (n, pick([None, 99, *range(35)]), pick(_TEXTS[:5]), pick([*_DOUBLES, 1e5, 6e5, 3e6]))
             + (pick(order_dates), pick([None, "1-URGENT", "1-urgent"]))
             for n in range(150)
         ],

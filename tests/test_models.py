@@ -175,13 +175,13 @@ def test_explaining_needs_no_shuffle_and_one_python_step(examples, forest):
 
 
 def weighted_fit(columns, outputs, closeness, penalty):
-    """Least squares with a free intercept; gives the weighted squared error and the slopes."""
+    """Least squares with a free intercept; gives the weighted squared error and the solution."""
     root = np.sqrt(closeness)
     design = np.column_stack([root, columns * root[:, None]])
     prior = np.sqrt(penalty) * np.eye(design.shape[1])[1:]
     target = np.concatenate([outputs * root, np.zeros(len(prior))])
     solution = np.linalg.lstsq(np.vstack([design, prior]), target, rcond=None)[0]
-    return ((design @ solution - outputs * root) ** 2).sum(), solution[1:]
+    return ((design @ solution - outputs * root) ** 2).sum(), solution
 
 
 def test_surrogates_equal_refitting_every_candidate():
@@ -191,7 +191,7 @@ def test_surrogates_equal_refitting_every_candidate():
     whale = random.normal(size=20) @ (neighbours == 3) / 10 + random.normal(size=600) / 20
     outputs = np.stack([1 - whale, whale])
     users, classes = random.integers(0, 4, (6, 20))[[0, 1, 2, 3, 4, 5, 0]], np.arange(7) % 2
-    positions, weights = fit_surrogates(users, classes, neighbours, outputs, 5)
+    positions, weights, intercepts, r2 = fit_surrogates(users, classes, neighbours, outputs, 5)
 
     for user, bins in enumerate(users):
         same = (neighbours.T == bins).astype(float)
@@ -203,7 +203,10 @@ def test_surrogates_equal_refitting_every_candidate():
                 for candidate in set(range(20)) - set(chosen)
             }
             chosen.append(min(errors, key=errors.get))
-        slopes = weighted_fit(same[:, chosen], *problem, penalty=1)[1]
+        error, solution = weighted_fit(same[:, chosen], *problem, penalty=1)
+        error_of_mean, slopes = weighted_fit(same[:, []], *problem, penalty=1)[0], solution[1:]
+        assert intercepts[user] == pytest.approx(solution[0])
+        assert r2[user] == pytest.approx(1 - error / error_of_mean)
         order = np.argsort(-np.abs(slopes))
         assert list(positions[user]) == [chosen[place] for place in order]
         assert weights[user] == pytest.approx(slopes[order])
@@ -211,6 +214,6 @@ def test_surrogates_equal_refitting_every_candidate():
 
 def test_surrogates_of_constant_features_are_distinct_and_weightless():
     zeros = np.zeros((6, 50), dtype=int)
-    positions, weights = fit_surrogates(zeros.T[:1], np.array([0]), zeros, np.ones((2, 50)), 5)
+    positions, weights, *_ = fit_surrogates(zeros.T[:1], np.array([0]), zeros, np.ones((2, 50)), 5)
     assert len(set(positions[0])) == 5
     assert weights[0] == pytest.approx(0)

@@ -8,17 +8,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from spyhop.entities.labels import ValueTiers
+from spyhop.features.definitions import names_of
+from spyhop.features.schema import Entity, EntitySet, Link
+from spyhop.functions.chance import uniform
 from spyhop.models.forest import ForestSettings
 from spyhop.models.saved import Model
 from spyhop.operators.sampling import subset_of
-from spyhop.periods import DateRange, RollingCalendar
+from spyhop.periods import DateRange, Grain, RollingCalendar
 from spyhop.plans import rolling, scoring
-from spyhop.plans.training import TrainingSettings, train
+from spyhop.plans.comparison import compare_models
+from spyhop.plans.reports import write_report
+from spyhop.plans.training import TrainingSettings, train, train_on
 from spyhop.queries.standard import RUN_DATE, SCORING_SIGNUPS, TRAINING_SIGNUPS
 from spyhop.sources.destinations import scratch_table
 from spyhop.sources.predictions import read_range_csv
 from spyhop.sources.tables import PREDICTION_SCHEMA, RawTables
-from tests.helpers import assert_same_rows, to_pandas
+from tests.helpers import assert_same_rows, pairwise_auc, to_pandas
 
 QUICK = TrainingSettings(forest=ForestSettings(trees=8, max_depth=4))
 
@@ -114,10 +119,63 @@ def test_a_threshold_delivers_decisions_beside_probabilities(tables, training):
     assert (records.class_prediction == (records.prob > 0.2)).all()
 
 
-def test_a_second_backfill_replaces_the_first(tables, training, tmp_path):
-    counts = [scoring.backfill(tables, training.model, str(tmp_path)).count() for _ in range(2)]
-    assert counts == [tables["app_users"].dropna(subset="signup_ts").count()] * 2
-    assert (tmp_path / "cohort_start=2018-04-01").is_dir()
+def test_a_second_backfill_replaces_the_first_even_where_a_month_is_gone(
+    spark, tables, training, tmp_path
+):
+    users = tables["app_users"].dropna(subset="signup_ts")
+    assert scoring.backfill(tables, training.model, str(tmp_path)).count() == users.count()
+    assert list(tmp_path.glob("*/cohort_start=2018-04-01"))
+    fewer = users.where(~SCORING_SIGNUPS.contains(F.col("signup_ts")))
+    again = scoring.backfill(changed(tables, app_users=fewer), training.model, str(tmp_path))
+    assert_same_rows(again.select("user_id"), fewer.select("user_id"))
+    assert_same_rows(scoring.read_backfill(spark, str(tmp_path)), again)
+
+
+def test_a_model_of_weekly_cohorts_scores_by_weekly_cohorts(spark, tables, tmp_path):
+    settings = replace(QUICK, grain="week", kept_features=60)
+    weekly = train(tables, TRAINING_SIGNUPS, str(tmp_path), settings)
+    loaded = Model.load(spark, str(tmp_path))
+    assert loaded.grain is Grain.WEEK and any("cohort_" in name for name in loaded.forest.inputs)
+    records = scoring.score(tables, loaded, TRAINING_SIGNUPS).records
+    scores = records.selectExpr("user_id", "class_prediction AS prediction")
+    assert_same_rows(scores, weekly.outcomes().select("user_id", "prediction"))
+
+
+def test_any_linked_tables_can_be_trained_on_reported_on_and_scored(spark, tmp_path):
+    """Made-up machines fail if one of their five readings is high."""
+
+    def plant(first, stop):
+        readings = spark.range(5 * first, 5 * stop).withColumn("heat", uniform(0, "heat", "id"))
+        readings = readings.withColumn("serial", F.expr("concat('M', id DIV 5)"))
+        labels = readings.groupBy("serial").agg((F.max("heat") > 0.9).cast("int").alias("label"))
+        machines = Entity("machines", labels.select("serial"), ("serial",))
+        link = Link("machines", "readings", "serial", role="machine")
+        return EntitySet([machines, Entity("readings", readings, ("id",))], [link]), labels
+
+    entities, labels = plant(0, 600)
+    run = train_on(entities, "machines", labels, f"{tmp_path}/model", QUICK)
+    report = write_report(run, f"{tmp_path}/report")
+    assert report["top_features"].where("place = 1").first().readable_name == "MAX(readings.heat)"
+    assert report["summary"].first().auc > 0.95
+    assert {"serial", "intercept", "r2"} < set(report["explanations"].columns)
+
+    later, truth = plant(600, 900)
+    model = Model.load(spark, f"{tmp_path}/model")
+    records = scoring.score_on(later, "machines", model, SCORING_SIGNUPS).records
+    scored = to_pandas(records.join(truth, F.col("user_id") == F.col("serial")))
+    assert len(scored) == 300 and pairwise_auc(scored.label, scored.class_prediction) > 0.95
+
+
+def test_the_best_candidate_is_saved_and_a_tie_goes_to_the_first(spark, tables, tmp_path):
+    boosted = ForestSettings(trees=6, max_depth=3, learning_rate=0.3)
+    candidates = {"stump": ForestSettings(trees=1, max_depth=0), "first": boosted, "same": boosted}
+    run = train(tables, TRAINING_SIGNUPS, settings=replace(QUICK, validation_share=0.25))
+    chosen = compare_models(run, str(tmp_path), candidates).where("chosen")
+    assert {row.candidate for row in chosen.collect()} == {"first"}
+    records = scoring.score(tables, Model.load(spark, str(tmp_path)), TRAINING_SIGNUPS).records
+    assert records.first().model_type == "boostedtrees"
+    scores = records.selectExpr("user_id", "class_prediction AS score")
+    assert_same_rows(scores, chosen.select("user_id", "score"))
 
 
 class TestRollingRun:
@@ -157,13 +215,58 @@ class TestRollingRun:
         assert self.files(tmp_path, self.JANUARY) == january
         assert self.files(tmp_path, self.MARCH) == march
 
-    def test_a_month_equals_the_single_jobs_on_what_was_known_then(self, spark, tables, tmp_path):
-        known = tables["trades"].where("loaded_ts < TIMESTAMP_NTZ '2018-03-01'")
-        signups = RollingCalendar(self.MARCH, self.MARCH).training_range(self.MARCH)
-        model = train(changed(tables, trades=known), signups, None, self.SETTINGS).model
-        expected = scoring.score(tables, model, DateRange.month_of(self.MARCH), run_date=RUN_DATE)
+    def test_a_redo_that_stopped_after_saving_its_model_is_completed_by_a_restart(
+        self, tables, tmp_path, monkeypatch
+    ):
+        save = Model.save
+        self.run(tables, tmp_path, first=self.MARCH)
+        stale = self.files(tmp_path, self.MARCH)
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="2018-03 failed"):
+            patch.setattr(Model, "save", lambda *arguments: save(*arguments) or 1 / 0)
+            self.run(tables, tmp_path, first=self.MARCH, redo=[self.MARCH])
+        assert self.files(tmp_path, self.MARCH) == stale
+
+        self.run(tables, tmp_path, first=self.MARCH)
+        fresh = self.files(tmp_path, self.MARCH)
+        self.run(tables, tmp_path, first=self.MARCH)
+        assert fresh.isdisjoint(stale) and self.files(tmp_path, self.MARCH) == fresh
+
+    def test_only_due_months_are_built_and_only_with_kept_features(
+        self, spark, tables, tmp_path, monkeypatch
+    ):
+        built, compute = [], rolling.feature_matrix
 
-        found = self.run(with_rich_late_trades(tables, F.lit(True)), tmp_path, first=self.MARCH)
-        assert_same_rows(found.select(expected.records.columns), expected.records)
+        def remembered(*arguments):
+            built.append(compute(*arguments))
+            return built[-1]
+
+        only_february = RollingCalendar(self.FEBRUARY, self.FEBRUARY)
+        rolling.train_and_score_monthly(tables, only_february, str(tmp_path), self.SETTINGS)
+        monkeypatch.setattr(rolling, "feature_matrix", remembered)
+        self.run(tables, tmp_path)
+
+        (matrix,), due = built, {self.JANUARY, self.MARCH}
+        models = [Model.load(spark, rolling.model_folder(str(tmp_path), month)) for month in due]
+        kept = [name for model in models for name in names_of(model.features)]
+        assert set(to_pandas(matrix).cohort_start) == due
+        assert all(any(name.startswith(own) for name in kept) for own in matrix.columns[2:])
+
+    def test_a_month_equals_the_single_jobs_on_what_was_known_then(
+        self, spark, large_dir, tmp_path
+    ):
+        tables, settings = RawTables.in_folder(spark, large_dir), replace(QUICK, cohort_size=500)
+        known = tables["trades"].where("loaded_ts < TIMESTAMP_NTZ '2018-03-01'")
+        calendar = RollingCalendar(self.MARCH, self.MARCH)
+        signups = calendar.training_range(self.MARCH)
+        single = train(changed(tables, trades=known), signups, None, settings)
+        assert single.examples.count() > 5000 and single.examples.rdd.getNumPartitions() > 1
+        march = DateRange.month_of(self.MARCH)
+        expected = scoring.score(tables, single.model, march, run_date=RUN_DATE).records
+
+        richer = with_rich_late_trades(tables, F.lit(True))
+        found = rolling.train_and_score_monthly(
+            richer, calendar, str(tmp_path), settings, run_date=RUN_DATE
+        )
+        assert_same_rows(found.select(expected.columns), expected)
         saved = Model.load(spark, rolling.model_folder(str(tmp_path), self.MARCH))
-        assert saved.features == model.features
+        assert saved.features == single.model.features
