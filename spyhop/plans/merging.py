@@ -9,13 +9,16 @@ from spyhop.entities.population import Population
 from spyhop.entities.transactions import DAILY_KEY, DAILY_SCHEMA, daily_totals, observed_trades
 from spyhop.evaluation.logged import latest_prediction
 from spyhop.functions.numbers import is_finite
-from spyhop.functions.times import moment
 from spyhop.operators.skew import broadcast_if_small
 from spyhop.scratch import materialize
-from spyhop.sources.store import StoredTable, TableStore
+from spyhop.sources.store import StoredTable, TableStore, day_of
 
-DAILY = StoredTable("daily", f"{DAILY_SCHEMA}, first_load bigint, last_load bigint", DAILY_KEY)
-COUNTED_TRADES = StoredTable("counted_trades", "trade_id bigint, loaded_ts timestamp_ntz")
+DAILY = StoredTable(
+    "daily", f"{DAILY_SCHEMA}, first_load bigint, last_load bigint", DAILY_KEY, "trade_date"
+)
+COUNTED_TRADES = StoredTable(
+    "counted_trades", "trade_id bigint, loaded_ts timestamp_ntz", dated_by="loaded_ts"
+)
 
 CURRENT_SCORES = StoredTable(
     "current_scores",
@@ -29,14 +32,11 @@ def uncounted_trades(store: TableStore, trades: DataFrame) -> DataFrame:
     """Those of the distinct ``trades`` that the store's ``COUNTED_TRADES`` do not hold yet.
 
     Add them to that table in the commit that counts them, and no trade is ever counted twice. A
-    copy shares its ``loaded_ts`` with the original, so only that span of the table is read.
+    copy shares its ``loaded_ts`` with the original, so only those days of the table are read.
     """
     arrived = materialize(trades)
-    first, last = arrived.selectExpr("string(min(loaded_ts))", "string(max(loaded_ts))").first()
-    if first is None:
-        return arrived
-    in_span = F.col("loaded_ts").between(moment(first), moment(last))
-    counted = broadcast_if_small(store.read(COUNTED_TRADES).where(in_span).select("trade_id"))
+    (days,) = arrived.agg(F.collect_set(day_of("loaded_ts"))).first()
+    counted = broadcast_if_small(store.read_days(COUNTED_TRADES, days).select("trade_id"))
     return arrived.join(counted, "trade_id", "anti")
 
 
@@ -48,14 +48,12 @@ def merge_trades(store: TableStore, population: Population, trades: DataFrame, l
     columns = ["trade_id", "loaded_ts", "user_id", "ts", "amount", "fee", "is_real"]
     fresh = uncounted_trades(store, observed_trades(population, trades).select(columns))
     added = materialize(daily_totals(fresh))
-    first, last = added.selectExpr("string(min(trade_date))", "string(max(trade_date))").first()
-    if first is None:
+    if added.isEmpty():
         return
 
-    stored = store.lookup(DAILY, added).where(F.col("trade_date").between(first, last))
     merged = (
         added.withColumns({"first_load": F.lit(load), "last_load": F.lit(load)})
-        .unionByName(stored)
+        .unionByName(store.lookup(DAILY, added))
         .groupBy(*DAILY_KEY)
         .agg(
             *[F.sum(name).alias(name) for name in ("trade_count", "amount", "fee")],

@@ -20,9 +20,9 @@ from spyhop.streaming.windows import RELEASED, release_window_features
 def stream_daily_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily transaction table, kept current while trades stream in."""
     tables, folder = RawTables.in_folder(spark, data_dir), new_folder(spark, "daily")
-    trades = _replay_trades(tables, "ts", "amount", "fee", "is_real")
+    trades = _trades(tables, "ts", "amount", "fee", "is_real")
     population = Population.of(tables["app_users"])
-    maintain_daily_transactions(trades, population, folder).awaitTermination()
+    replay(trades, "loaded_ts", lambda new: maintain_daily_transactions(new, population, folder))
     daily = TableStore(spark, folder).read(DAILY)
     return decimals_as_doubles(daily.drop("first_load", "last_load"))
 
@@ -32,26 +32,25 @@ def stream_time_to_event(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, folder = RawTables.in_folder(spark, data_dir), new_folder(spark, "milestones")
     events = tables["app_events"].select("user_id", "ts", "received_ts", "event_type")
     population = Population.of(tables["app_users"]).with_hot_users_of(events)
-    track_milestones(replay(events, "received_ts"), population, folder).awaitTermination()
+    replay(events, "received_ts", lambda new: track_milestones(new, population, folder))
     return TableStore(spark, folder).read(MILESTONE_TIMES)
 
 
 def stream_value_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trader's value, tier and the load that made them a whale, kept current by a stream."""
     tables, folder = RawTables.in_folder(spark, data_dir), new_folder(spark, "values")
-    trades = _replay_trades(tables, "fee")
-    maintain_value_labels(trades, Population(tables["app_users"]), folder).awaitTermination()
+    trades, population = _trades(tables, "fee"), Population(tables["app_users"])
+    replay(trades, "loaded_ts", lambda new: maintain_value_labels(new, population, folder))
     return TableStore(spark, folder).read(USER_VALUES).drop("fees", "last_loaded_ts")
 
 
 def stream_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trader's features, released once when their three weeks and two days' grace are over."""
     tables, folder = RawTables.in_folder(spark, data_dir), new_folder(spark, "released")
-    trades = _replay_trades(tables, "ts", "amount", "fee")
-    release_window_features(trades, Population.of(tables["app_users"]), folder).awaitTermination()
+    trades, population = _trades(tables, "ts", "amount", "fee"), Population.of(tables["app_users"])
+    replay(trades, "loaded_ts", lambda new: release_window_features(new, population, folder))
     return TableStore(spark, folder).read(RELEASED)
 
 
-def _replay_trades(tables: RawTables, *columns: str) -> DataFrame:
-    history = tables["trades"].select("trade_id", "user_id", "loaded_ts", *columns)
-    return replay(history, "loaded_ts")
+def _trades(tables: RawTables, *columns: str) -> DataFrame:
+    return tables["trades"].select("trade_id", "user_id", "loaded_ts", *columns)

@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, TypedDict
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spyhop.concurrency import map_concurrently
-from spyhop.operators.reshape import conform, small_frame
+from spyhop.operators.reshape import conform, small_frame, union_all
 from spyhop.operators.skew import broadcast_if_small
 from spyhop.sources.files import Journal
 
 PARTS_PER_LEVEL = 8
+DAYS_PER_FOLDER = 28
 
 
 class _Part(TypedDict):
@@ -28,11 +29,15 @@ class StoredTable:
     """A table's definition.
 
     With a ``key``, a commit holds at most one row per key, which supersedes any older one.
+
+    A table ``dated_by`` a column, which must be part of any key, has a folder for every four weeks,
+    sorted by that column. A read of some days opens only their folders, and skips within them.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    dated_by: str | None = None
 
 
 class TableStore:
@@ -56,15 +61,30 @@ class TableStore:
     def read(self, table: StoredTable) -> DataFrame:
         return self._read(table, lambda versions: versions)
 
+    def read_days(self, table: StoredTable, days: Sequence[int]) -> DataFrame:
+        """The rows of a dated table on some ``days``, as :func:`day_of` numbers them."""
+        return self._read(table, lambda versions: versions.where(_on_days(table, days)))
+
     def lookup(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """The stored rows that share their key with one of ``rows``; materialize those first.
 
-        The keys of a small batch are broadcast, so the table is only scanned, never shuffled.
+        The batch's days and the range of its ids reach the scan, and parts are sorted so that
+        the scan can skip by them. The keys of a small batch are broadcast.
         """
         if not self._parts(table):
             return self.read(table)
+        ids = [name for name, kind in rows.dtypes if name in table.key and kind == "bigint"]
+        days, *ranges = rows.agg(
+            F.collect_set(day_of(table.dated_by) if table.dated_by else F.lit(0)),
+            *[F.struct(F.min(name), F.max(name)) for name in ids],
+        ).first()
+        in_reach = _on_days(table, days) if table.dated_by else F.lit(True)
+        for name, (lowest, highest) in zip(ids, ranges):
+            in_reach &= F.col(name).between(lowest, highest)
         wanted = broadcast_if_small(rows.select(*table.key))
-        return self._read(table, lambda versions: versions.join(wanted, list(table.key), "semi"))
+        return self._read(
+            table, lambda versions: versions.where(in_reach).join(wanted, list(table.key), "semi")
+        )
 
     def commit(
         self,
@@ -88,7 +108,7 @@ class TableStore:
 
     def _read(self, table: StoredTable, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         parts = self._parts(table)
-        versions = narrow(self._read_parts(table, parts))
+        versions = narrow(self._read_parts(table, parts)).drop("_period")
         return self._newest(table, versions) if len(parts) > 1 else versions.drop("_version")
 
     def _extend(self, table: StoredTable, rows: DataFrame, parts: list[_Part]) -> list[_Part]:
@@ -101,21 +121,23 @@ class TableStore:
         while sum(part["level"] == level for part in kept) == PARTS_PER_LEVEL - 1:
             kept, level = [part for part in kept if part["level"] > level], level + 1
         if level:
-            folded = self._read_parts(table, parts[len(kept) :])
+            folded = self._read_parts(table, parts[len(kept) :]).drop("_period")
             rows = self._newest(table, folded.unionByName(self._stamp(table, rows)))
         path = f"{table.name}/{self._journal.length + 1:08d}-{uuid.uuid4().hex[:8]}"
-        self._stamp(table, rows).write.parquet(f"{self._folder}/{path}")
+        _sorted_writer(table, self._stamp(table, rows)).parquet(f"{self._folder}/{path}")
         return [*kept, {"path": path, "level": level}]
 
     def _stamp(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         return conform(rows, table.schema).withColumn("_version", F.lit(self._journal.length + 1))
 
     def _read_parts(self, table: StoredTable, parts: list[_Part]) -> DataFrame:
-        schema = f"{table.schema}, _version int"
+        schema = f"{table.schema}, _version int, _period int"
         paths = [f"{self._folder}/{part['path']}" for part in parts]
         if not paths:
             return small_frame(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(*paths)
+        # Spark finds partition folders under one root at a time.
+        roots = [[path] for path in paths] if table.dated_by else [paths]
+        return union_all(self._spark.read.schema(schema).parquet(*own) for own in roots)
 
     @staticmethod
     def _newest(table: StoredTable, versions: DataFrame) -> DataFrame:
@@ -123,3 +145,33 @@ class TableStore:
             age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("_version")))
             versions = versions.withColumn("_age", age).where(F.col("_age") == 1)
         return versions.drop("_version", "_age")
+
+
+def day_of(column: str) -> Column:
+    """A date or time as the number of its day since 1970."""
+    return F.unix_date(F.col(column).cast("date"))
+
+
+def _on_days(table: StoredTable, days: Sequence[int]) -> Column:
+    if not days:
+        return F.lit(False)
+    time = F.col(table.dated_by)
+    first, end = (F.date_from_unix_date(F.lit(day)) for day in (min(days), max(days) + 1))
+    periods = {day - day % DAYS_PER_FOLDER for day in days}
+    listed = F.expr(
+        f"_period IN ({', '.join(map(str, periods))}) "
+        f"AND unix_date(date({table.dated_by})) IN ({', '.join(map(str, days))})"
+    )
+    return listed & (time >= first) & (time < end)
+
+
+def _sorted_writer(table: StoredTable, rows: DataFrame) -> DataFrameWriter:
+    if table.dated_by is None:
+        return (rows.sortWithinPartitions(*table.key) if table.key else rows).write
+    day = day_of(table.dated_by)
+    return (
+        rows.withColumn("_period", day - F.pmod(day, DAYS_PER_FOLDER))
+        .hint("rebalance", "_period")
+        .sortWithinPartitions("_period", table.dated_by, *table.key)
+        .write.partitionBy("_period")
+    )

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spyhop.models.saved import Model
-from spyhop.periods import DateRange, shift_month
-from spyhop.plans.scoring import model_inputs
+from spyhop.operators.skew import broadcast_if_small
+from spyhop.periods import DateRange, DateRanges
+from spyhop.plans.scoring import model_inputs, prediction_records
 from spyhop.scratch import materialize
-from spyhop.sources.predictions import record_columns
+from spyhop.sources.store import StoredTable, TableStore
 from spyhop.sources.tables import PREDICTION_SCHEMA, RawTables
-from spyhop.streaming.runner import start
+from spyhop.streaming.runner import Changes, commit_batches, start
+
+PREDICTIONS = StoredTable("predictions", PREDICTION_SCHEMA)
 
 
 def score_arriving_users(
@@ -27,26 +30,29 @@ def score_arriving_users(
 ) -> StreamingQuery:
     """Append a prediction record for each streamed user who signed up from ``first_signup`` on.
 
-    The job runs until it has caught up; start it again for the next arrivals. Each start computes
-    features once, for whole cohorts of ``tables``, so a score does not depend on who shares its
-    batch. A user whom the tables lack fails the batch, to be scored by a later start. Spark's file
-    sink logs the files of each batch, so none is ever added twice.
+    The job runs until it has caught up; start it again for the next arrivals. A batch builds the
+    features of only those cohorts of ``tables`` that its users belong to, but of all their members,
+    so a score does not depend on who shares its batch. A user whom the tables lack fails the batch,
+    to be scored by a later start.
     """
-    cohorts = DateRange(shift_month(first_signup, 0))
-    features = materialize(model_inputs(tables, model, cohorts, keep=["cohort_start"]))
-    unknown = F.raise_error(F.format_string("user %d is not in the static tables", "user_id"))
-    known_id = F.when(F.isnull("cohort_start"), unknown).otherwise(F.col("user_id"))
-    due = (
-        users.where(DateRange(first_signup).contains(F.col("signup_ts")))
-        .select("user_id")
-        .join(features, "user_id", "left")
-        .withColumn("user_id", known_id)
-    )
-    predicted = model.forest.predict(due)
-    records = predicted.select(*record_columns("prediction", run_date))
-    writer = records.writeStream.format("parquet").option("path", f"{folder}/predictions")
-    return start(users.sparkSession, writer, folder, every=None)
+
+    def changes_for(batch: DataFrame, _: TableStore) -> Changes:
+        signup = F.col("signup_ts")
+        due = batch.where(DateRange(first_signup).contains(signup))
+        ends = F.array(model.grain.start(signup), F.date_sub(model.grain.next_start(signup), 1))
+        days = due.select(F.explode(ends).alias("day"))
+        (months,) = days.agg(F.collect_set(F.trunc("day", "month"))).first()
+        if not months:
+            return Changes()
+        cohorts = model_inputs(tables, model, DateRanges.of_months(months))
+        arrived = due.select("user_id")
+        inputs = materialize(cohorts.join(broadcast_if_small(arrived), "user_id"))
+        if unknown := arrived.join(inputs, "user_id", "anti").first():
+            raise LookupError(f"user {unknown.user_id} is not in the static tables")
+        return Changes(add={PREDICTIONS: prediction_records(model, inputs, run_date)})
+
+    return start(users.sparkSession, commit_batches(users, folder, changes_for), folder, None)
 
 
 def read_streamed_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(PREDICTION_SCHEMA).parquet(f"{folder}/predictions")
+    return TableStore(spark, folder).read(PREDICTIONS)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-import time
+from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from spyhop.functions.times import moment
 from spyhop.scratch import new_folder
-from spyhop.sources.files import list_names, set_modified
 
 REPLAY_BATCHES = 3
 
@@ -24,24 +26,25 @@ def landing_stream(
     return reader.parquet(folder)
 
 
-def replay(table: DataFrame, arrival: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, in the order of ``arrival``.
+def replay(
+    table: DataFrame,
+    arrival: str,
+    job: Callable[[DataFrame], StreamingQuery],
+    batches: int = REPLAY_BATCHES,
+) -> None:
+    """Let a streaming job catch up on a stored table, in up to ``batches`` ranges of ``arrival``.
 
-    This lets a streaming job catch up on history. Rows that arrived together may be cut apart, so
-    that one huge load does not become one huge file.
+    One range at a time is written to a landing folder, without a shuffle. Then ``job`` is started
+    on that folder's stream, resumes from its checkpoint and must end when it has caught up. Rows
+    without an arrival time come first.
     """
-    spark = table.sparkSession
+    spark, time = table.sparkSession, F.col(arrival)
     folder = new_folder(spark, "replay")
-    files_per_batch = max(1, table.rdd.getNumPartitions())
-    (
-        table.withColumn("_row", F.monotonically_increasing_id())
-        .repartitionByRange(batches * files_per_batch, arrival, "_row")
-        .drop("_row")
-        .write.parquet(folder)
-    )
-    # A file stream goes by modification time, while the ranges go by the number in a file's name.
-    names = sorted(list_names(spark, folder), key=lambda name: int(name.split("-")[1]))
-    first_second = int(time.time()) - len(names)
-    for position, name in enumerate(names):
-        set_modified(spark, f"{folder}/{name}", (first_second + position // files_per_batch) * 1000)
-    return landing_stream(spark, folder, table.schema, files_per_batch)
+    shares = [number / batches for number in range(1, batches + 1)]
+    (ends,) = table.agg(F.percentile_approx(time, shares, 1000).cast("array<string>")).first()
+    cuts = [moment(end) for end in dict.fromkeys(ends or [])][:-1]
+    for after, until in pairwise([None, *cuts, None]):
+        rows = table if after is None else table.where(time > after)
+        rows = rows if until is None else rows.where((time <= until) | time.isNull())
+        rows.write.parquet(folder, mode="append")
+        job(landing_stream(spark, folder, table.schema)).awaitTermination()

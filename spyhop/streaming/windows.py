@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +14,10 @@ from spyhop.functions.times import days, moment
 from spyhop.sources.store import StoredTable, TableStore
 from spyhop.streaming.runner import Changes, commit_batches, start
 
+log = logging.getLogger(__name__)
+
 GRACE_DAYS = 2
+MISSED_TRADES = "missed_trades"
 
 RELEASED = StoredTable("released", f"user_id bigint, deadline timestamp_ntz, {ACTIVITY_SCHEMA}")
 _WAITING = StoredTable(
@@ -35,6 +40,9 @@ def release_window_features(
     ``loaded_ts`` of any trade, and each batch releases the deadlines that it moved the clock past,
     so none is released twice. Until then a user's trades wait in a table. That table is cleared of
     released users once per day of the clock, so it does not grow with history.
+
+    If files land out of order, a trade that was loaded in time can arrive after its user's
+    release. Such trades are logged, and counted in the store's note ``MISSED_TRADES``.
     """
     deadline, allowed = F.col("deadline"), days(population.observed_days + grace_days)
 
@@ -42,7 +50,11 @@ def release_window_features(
         before = store.notes.get("clock")
         latest = F.max("loaded_ts")
         latest = latest if before is None else F.greatest(latest, moment(before))
-        clock, day = batch.select(latest.cast("string"), latest.cast("date").cast("string")).first()
+        clock, day, goes_back = batch.select(
+            latest.cast("string"),
+            latest.cast("date").cast("string"),
+            F.lit(False) if before is None else F.min("loaded_ts") < moment(before),
+        ).first()
         if clock is None:
             return Changes()
 
@@ -53,9 +65,13 @@ def release_window_features(
             .where(F.col("loaded_ts") < deadline)
             .select(waiting.columns)
         )
-        unreleased = waiting.unionByName(counted)
+        unreleased, missed = waiting.unionByName(counted), 0
         if before is not None:
             unreleased = unreleased.where(deadline >= moment(before))
+        if goes_back:
+            missed = counted.where(deadline < moment(before)).distinct().count()
+        if missed:
+            log.warning("%d trades arrived out of order, after their users' release", missed)
         is_due = deadline < moment(clock)
         released = (
             unreleased.where(is_due)
@@ -64,6 +80,7 @@ def release_window_features(
             .agg(*activity_features(population.observed_days))
         )
         notes = {"clock": clock, "day": day}
+        notes[MISSED_TRADES] = store.notes.get(MISSED_TRADES, 0) + missed
         if day == store.notes.get("day"):
             return Changes({RELEASED: released, _WAITING: counted.where(~is_due)}, notes=notes)
         return Changes({RELEASED: released}, {_WAITING: unreleased.where(~is_due)}, notes)

@@ -1,5 +1,7 @@
 """Stored tables survive stopped, repeated and reordered merges."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from spyhop.operators.reshape import decimals_as_doubles, small_frame
 from spyhop.plans.merging import CURRENT_SCORES, DAILY, merge_scores, merge_trades
 from spyhop.sources import store as store_module
 from spyhop.sources.files import Journal
-from spyhop.sources.store import StoredTable, TableStore
+from spyhop.sources.store import DAYS_PER_FOLDER, StoredTable, TableStore
 from spyhop.sources.tables import RawTables
 from tests.helpers import assert_same_rows, run_plain_sql
 
@@ -62,6 +64,35 @@ def test_overlapping_stopped_and_repeated_loads_count_each_trade_once(
     assert_same_rows(totals, run_plain_sql("daily_transactions", odd_dir))
 
 
+def test_merging_one_day_opens_no_file_of_other_weeks(spark, tiny_dir, tmp_path):
+    tables, store = RawTables.in_folder(spark, tiny_dir), TableStore(spark, str(tmp_path))
+    population, trades = Population.of(tables["app_users"]), tables["trades"]
+    day = date(2017, 3, 20)
+    is_new = F.expr(f"date(ts) <=> '{day}' AND date(loaded_ts) = '{day}' AND trade_id % 2 = 0")
+    merge_trades(store, population, trades.where(~is_new), load=1)
+
+    # The files of all other weeks are corrupted on purpose, so reading one would fail.
+    period = (day - date(1970, 1, 1)).days // DAYS_PER_FOLDER * DAYS_PER_FOLDER
+    others = [f for f in tmp_path.rglob("*.parquet") if f.parent.name != f"_period={period}"]
+    contents = [file.read_bytes() for file in others]
+    for file in others:
+        file.write_bytes(b"unreadable")
+    merge_trades(store, population, trades.where(is_new), load=2)
+    for file, content in zip(others, contents):
+        file.write_bytes(content)
+
+    assert len(others) > 50 and not store.read(DAILY).where("first_load < last_load").isEmpty()
+    totals = decimals_as_doubles(store.read(DAILY).drop("first_load", "last_load"))
+    assert_same_rows(totals, run_plain_sql("daily_transactions", tiny_dir))
+
+
+def test_a_journal_finds_its_last_entry_at_every_length(spark, tmp_path):
+    for number in range(10):
+        journal = Journal(spark, str(tmp_path))
+        assert (journal.length, journal.last()) == (number, number or None)
+        journal.append(number + 1)
+
+
 def test_score_batches_merge_in_any_order_and_a_repeat_writes_nothing(spark, odd_dir, tmp_path):
     log = RawTables.in_folder(spark, odd_dir)["prediction_log"]
     store = TableStore(spark, str(tmp_path))

@@ -3,6 +3,7 @@
 import os
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,11 +22,12 @@ from spyhop.sources.store import TableStore
 from spyhop.sources.tables import SCHEMAS, RawTables
 from spyhop.streaming.daily import maintain_daily_transactions
 from spyhop.streaming.milestones import MILESTONE_TIMES, track_milestones
+from spyhop.streaming.runner import start
 from spyhop.streaming.scores import read_streamed_scores, score_arriving_users
 from spyhop.streaming.sources import landing_stream, replay
 from spyhop.streaming.values import USER_VALUES, maintain_value_labels
-from spyhop.streaming.windows import RELEASED, release_window_features
-from tests.helpers import assert_same_rows, raw_rows, run_plain_sql
+from spyhop.streaming.windows import MISSED_TRADES, RELEASED, release_window_features
+from tests.helpers import assert_same_rows, raw_rows, run_plain_sql, run_side_by_side
 
 # By the name of its plain SQL: the job, its table, its source and the order that it needs.
 JOBS = {
@@ -125,6 +127,7 @@ def test_a_user_is_released_once_when_any_trade_is_loaded_after_their_deadline(s
     assert released_after((4, 1, deadline, 8)) == []
     assert released_after((5, None, deadline + 1, 16)) == [7]
     assert released_after((6, 1, 3, 32), (7, None, deadline + 50, 64)) == [7]
+    assert TableStore(spark, folder).notes[MISSED_TRADES] == 1
 
 
 def test_a_replay_is_whole_ordered_and_in_several_batches(spark, tiny_dir, tmp_path):
@@ -133,17 +136,64 @@ def test_a_replay_is_whole_ordered_and_in_several_batches(spark, tiny_dir, tmp_p
     def note(batch, _):
         spans.append(batch.selectExpr("min(loaded_ts)", "max(loaded_ts)", "count(*)").first())
 
-    writer = replay(table, "loaded_ts").writeStream.foreachBatch(note).trigger(availableNow=True)
-    writer.option("checkpointLocation", str(tmp_path)).start().awaitTermination()
+    def job(stream):
+        return start(spark, stream.writeStream.foreachBatch(note), str(tmp_path), every=None)
+
+    replay(table, "loaded_ts", job)
     assert len(spans) == 3 and sum(span[2] for span in spans) == table.count()
     assert all(earlier[1] <= later[0] for earlier, later in zip(spans, spans[1:]))
 
 
-def test_streamed_users_are_scored_once_and_unknown_ones_wait(spark, tiny_dir, tmp_path):
-    tables = RawTables.in_folder(spark, tiny_dir)
-    folder, first = str(tmp_path / "job"), date(2018, 1, 1)
+@pytest.fixture(scope="module")
+def tables(spark, tiny_dir):
+    return RawTables.in_folder(spark, tiny_dir)
+
+
+@pytest.fixture(scope="module")
+def model(tables):
     settings = TrainingSettings(forest=ForestSettings(trees=5, max_depth=3), kept_features=3)
-    model = train(tables, TRAINING_SIGNUPS, settings=settings).model
+    return train(tables, TRAINING_SIGNUPS, settings=settings).model
+
+
+REPLAYS = [(name, batches) for batches in (7, 3, 2) for name in (*JOBS, "scores")]
+FIRST_SCORED = date(2016, 1, 1)
+
+
+@pytest.fixture(scope="module")
+def replayed(spark, tables, model, tmp_path_factory):
+    root, everyone = tmp_path_factory.mktemp("replays"), Population(tables["app_users"])
+
+    def run(case):
+        name, batches = case
+        folder = f"{root}/{name}-{batches}"
+        if name == "scores":
+            job = partial(
+                score_arriving_users, tables=tables, model=model, first_signup=FIRST_SCORED
+            )
+            replay(tables["app_users"], "signup_ts", partial(job, folder=folder), batches)
+            return read_streamed_scores(spark, folder)
+        job, table, source, _ = JOBS[name]
+        arrival = "loaded_ts" if source == "trades" else "received_ts"
+        replay(tables[source], arrival, lambda rows: job(rows, everyone, folder), batches)
+        return decimals_as_doubles(TableStore(spark, folder).read(table))
+
+    return run_side_by_side(run, REPLAYS)
+
+
+@pytest.mark.parametrize(("name", "batches"), REPLAYS)
+def test_the_number_of_batches_changes_nothing(replayed, tables, model, tiny_dir, name, batches):
+    if name == "scores":
+        records = score(tables, model, DateRange(FIRST_SCORED)).records
+        expected = records.drop("report_date").toArrow()
+    else:
+        expected = run_plain_sql(name, tiny_dir)
+    assert_same_rows(replayed((name, batches)).select(expected.column_names), expected)
+
+
+def test_streamed_users_are_scored_once_and_unknown_ones_wait(
+    spark, tables, model, tiny_dir, tmp_path
+):
+    folder, first = str(tmp_path / "job"), date(2018, 1, 1)
     users = pq.read_table(f"{tiny_dir}/app_users.parquet")
     landing = Landing(spark, tmp_path, "app_users")
 
