@@ -56,9 +56,15 @@ def feature_matrix(
 
 
 def indicator_sql(indicator: Indicator, value: str) -> str:
-    """The indicator as SQL, given the SQL of the value that it tests."""
+    """The indicator as SQL, given the SQL of the value that it tests.
+
+    Unlike a list after IN, an array stays out of the generated code. So models with different
+    category values share one compiled class.
+    """
     listed = ", ".join(map(literal, indicator.values))
-    test = f"{value} IN ({listed})" if listed else "false"
+    if any(isinstance(known, str) for known in indicator.values):
+        value = f"string({value})"
+    test = f"array_contains(array({listed}), {value})" if listed else "false"
     return f"if({test}, 0, 1)" if indicator.unknown else f"if({test}, 1, 0)"
 
 

@@ -17,7 +17,6 @@ MAX_HOT_KEYS = 10_000
 MAX_BROADCAST_BYTES = 16 * 2**20
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_WRITERS_PER_FOLDER = 8
 
 
 def find_hot_keys(rows: DataFrame, key: str, with_null: bool = False) -> list:
@@ -154,15 +153,13 @@ def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     return F.broadcast(frame) if size <= max_bytes else frame
 
 
-def partitioned_writer(rows: DataFrame, column: str, spread_by: str) -> DataFrameWriter:
+def partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     """A writer with one folder per value of ``column``, and few files in each.
 
-    Rows are gathered by ``column`` so that not every task writes to every folder. A large value is
-    divided by ``spread_by``, and adaptive execution divides whatever is still too large.
+    Rows are gathered by ``column`` so that not every task writes to every folder. This is a
+    rebalance, so adaptive execution divides a large value among as many tasks as it needs.
     """
-    piece = F.pmod(F.xxhash64(spread_by), _WRITERS_PER_FOLDER)
-    gathered = rows.withColumn("_piece", piece).hint("rebalance", column, "_piece").drop("_piece")
-    return gathered.write.partitionBy(column)
+    return rows.hint("rebalance", column).write.partitionBy(column)
 
 
 def _without_null(keys: Sequence) -> list:

@@ -108,7 +108,7 @@ def backfill(tables: RawTables, model: Model, folder: str) -> DataFrame:
     scores = predicted.select("user_id", "prediction", *columns)
     journal = Journal(tables.spark, f"{folder}/journal")
     version = journal.new_version()
-    partitioned_writer(scores, "cohort_start", "user_id").parquet(f"{folder}/{version}")
+    partitioned_writer(scores, "cohort_start").parquet(f"{folder}/{version}")
     journal.append({"version": version, "schema": scores.schema.toDDL()})
     return read_backfill(tables.spark, folder)
 

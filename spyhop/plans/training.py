@@ -25,7 +25,7 @@ from spyhop.entities.population import COHORT_SIZE, OBSERVED_DAYS, Population
 from spyhop.features import primitives
 from spyhop.features.audit import require_unique_keys
 from spyhop.features.definitions import Aggregated, Feature, Inherited, choose, names_of
-from spyhop.features.encoding import encode, zero_filled
+from spyhop.features.encoding import learn_vocabulary, with_indicators, zero_filled
 from spyhop.features.matrix import feature_matrix
 from spyhop.features.schema import Entity, EntitySet
 from spyhop.features.synthesis import MAX_DEPTH, synthesize
@@ -266,11 +266,12 @@ def select_and_fit(
     is_train = (F.col("subset") == "train") & F.col("label").isNotNull()
     if not can_learn(examples.where(is_train), settings.problem):
         return None
-    numbers, encoded = encode(examples, features, ["subset", "label"])
-    rows = numbers.where(is_train)
+    encoded = with_indicators(features, learn_vocabulary(examples, features))
+    wide = zero_filled(examples.where(is_train), encoded, ["label"])
+    ranked = fit_forest(wide, names_of(encoded), settings.problem, settings.forest).importances()
 
-    ranked = fit_forest(rows, names_of(encoded), settings.problem, settings.forest).importances()
     kept = list(ranked)[: settings.kept_features]
+    rows = zero_filled(examples.where(is_train), choose(encoded, kept), ["label"])
     model = Model(
         features=choose(encoded, kept),
         importances=[ranked[name] for name in kept],

@@ -67,8 +67,7 @@ def write_monthly_csv(records: DataFrame, folder: str) -> None:
     spark, run = records.sparkSession, uuid.uuid4().hex[:12]
     staged = f"{folder}/_export-{run}"
     days = F.concat_ws("-", "cohort_start", F.last_day("cohort_start")).alias("days")
-    writer = partitioned_writer(records.select(*RECORD_COLUMNS, days), "days", "user_id")
-    writer.csv(staged, **_CSV_OPTIONS)
+    partitioned_writer(records.select(*RECORD_COLUMNS, days), "days").csv(staged, **_CSV_OPTIONS)
     for partition in list_names(spark, staged):
         name = _RANGE_PREFIX + partition.removeprefix("days=")
         if exists(spark, f"{folder}/{name}"):
