@@ -54,7 +54,8 @@ def test_the_signal_ranks_first_and_predicts_unseen_rows(spark, problem, quality
     fitted = fit_forest(arrange(planted(spark, problem), 1500), INPUTS, problem, SMALL)
     importances = fitted.importances()
     assert next(iter(importances)) == "x1"
-    assert list(importances.items())[-2:] == [("flat", 0), ("still", 0)]
+    unused = [name for name in INPUTS if importances[name] == 0]
+    assert {"flat", "still"} <= set(unused) and list(importances)[-len(unused) :] == unused
     assert sum(importances.values()) == pytest.approx(1)
     unseen = to_pandas(fitted.predict(planted(spark, problem, ids=(2000, 2500))))
     assert quality(unseen.label, unseen.prediction) > 0.95
