@@ -23,7 +23,9 @@ from spyhop.llm.texts import TextBlock
 
 # Each distinct pre-token of a block is looked up once, so blocks are larger than elsewhere.
 _ENCODING_BLOCK_BYTES = 2**21
-_REMEMBERED_MERGES = 2**18
+# A worker remembers the ids of so many pre-tokens, if they are no longer than this.
+_REMEMBERED_PIECES = 2**18
+_REMEMBERED_BYTES = 32
 _ROWS_DECODED_AT_ONCE = 256
 
 
@@ -72,7 +74,11 @@ class Vocabulary:
         """The perfect hash finds the pieces that are tokens; the others are merged from bytes."""
         guesses = self._id_in_slot[self._perfect_hash.slots(_hashes(pieces))]
         missed = pc.not_equal(self._tokens.take(guesses), pieces).to_numpy(zero_copy_only=False)
-        merged = list(map(self._merge, pieces.filter(missed).to_numpy(zero_copy_only=False)))
+        remembering, rank_of = self._merge, self._ranks.get
+        merged = [
+            remembering(piece) if len(piece) <= _REMEMBERED_BYTES else _merge_bytes(rank_of, piece)
+            for piece in pieces.filter(missed).to_numpy(zero_copy_only=False)
+        ]
         counts = np.ones(len(pieces), np.int64)
         counts[missed] = np.fromiter(map(len, merged), np.int64, len(merged)) // guesses.itemsize
         ids = np.repeat(guesses, counts)
@@ -81,7 +87,7 @@ class Vocabulary:
 
     @cached_property
     def _merge(self) -> Callable[[bytes], bytes]:
-        return lru_cache(_REMEMBERED_MERGES)(partial(_merge_bytes, self._ranks.get))
+        return lru_cache(_REMEMBERED_PIECES)(partial(_merge_bytes, self._ranks.get))
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_merge"}
