@@ -113,7 +113,9 @@ def jaccard_join(
     stand_ins = stand_ins.selectExpr(
         "content", "coalesce(first_twin, id) AS id", "coalesce(copies, exact) AS copies"
     )
-    return linked_groups(members, stand_ins, tallies, scratch).select(
+    groups = linked_groups(members, stand_ins, tallies, scratch)
+    scratch.discard(candidates, compared)
+    return groups.select(
         F.col("id").alias(key),
         "n_links",
         F.col("group").alias("class_id"),

@@ -100,7 +100,8 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's links and class, at a similarity of 0.8 or more on five-word n-grams."""
-    return jaccard_join(_table(spark, data_dir, "documents"))
+    classes = jaccard_join(_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "n_links", "kept")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
