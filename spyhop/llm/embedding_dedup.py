@@ -27,6 +27,8 @@ THRESHOLD = 0.98
 TILE_ROWS = 4096
 
 _MAX_TILE_VALUES = 2**20
+# Keeps the broadcast rotation within 32 MB.
+_MAX_ROTATED_LENGTH = 2048
 _ROWS_COMPARED_AT_ONCE = 256
 # The shares of the dimensions after which hopeless rows and columns are dropped.
 _CHECKPOINTS = (0.25, 0.5, 1.0)
@@ -100,9 +102,11 @@ def _principal_axes(points: DataFrame) -> np.ndarray:
     """The principal axes, as columns, of all unit vectors of the most common length.
 
     The axis along which the vectors spread most comes first; the others follow by the share of the
-    vectors' length that they hold.
+    vectors' length that they hold. Vectors of other or very great lengths are compared without a
+    rotation, which is slower but as exact.
     """
     lengths = points.groupBy(F.size("vector").alias("length")).count()
+    lengths = lengths.where(F.col("length") <= _MAX_ROTATED_LENGTH)
     usual = lengths.orderBy(F.desc("count"), "length").first()
     if usual is None:
         return np.eye(0)
