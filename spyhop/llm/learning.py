@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from spyhop.functions.chance import random_bits
 from spyhop.llm.tasks import utf8
-from spyhop.scratch import Scratch
 
 _NEWTON_STEPS = 50
 _RIDGE = 1e-6
@@ -32,7 +31,7 @@ def draw_examples(
 
     The draw goes by a hash of the key, so it does not depend on the order or division of rows.
     Labels other than 0 and 1 and rows without a key are ignored. A key or a text that comes several
-    times is one example, with the larger label.
+    times is one example, with the larger label. Store the result before reading it twice.
     """
     known = (
         labels.select(F.col(key).alias("id"), F.col(label).try_cast("double").alias("label"))
@@ -46,14 +45,13 @@ def draw_examples(
         .orderBy(random_bits(seed, "examples", "id"), "id")
         .limit(max_examples)
     )
-    examples = (
+    return (
         texts.join(F.broadcast(drawn), "id")
         .groupBy("id", "label")
         .agg(F.max("bytes").alias("bytes"))
         .groupBy("bytes")
         .agg(F.max("label").alias("label"))
     )
-    return Scratch(docs.sparkSession, "examples").store(examples)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -50,6 +50,14 @@ class Banding:
         return hashes.T.view(np.int64)
 
 
+def smallest_ngrams(block: TextBlock, n: int) -> np.ndarray:
+    """One MinHash value per text, which most of its near copies share; 0 without words."""
+    hashes, bounds = word_ngrams(block, n)
+    minima, has_words = np.zeros(len(block), np.uint64), np.diff(bounds) > 0
+    minima[has_words] = np.minimum.reduceat(mix(hashes), bounds[:-1][has_words])
+    return minima.view(np.int64)
+
+
 def word_ngrams(block: TextBlock, n: int) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all word n-grams, and where each text's begin.
 

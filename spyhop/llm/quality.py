@@ -15,6 +15,7 @@ from spyhop.llm.network import Network
 from spyhop.llm.random_indexing import SUMMARIES, WordVectors
 from spyhop.llm.tasks import Columns, matrix, with_text_columns
 from spyhop.llm.texts import TextBlock
+from spyhop.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -74,13 +75,21 @@ def fit_quality_model(
     examples have one label, every text scores that; with no examples nothing speaks against any
     text, and all score 1.
     """
-    examples = draw_examples(docs, labels, label, settings.max_examples, settings.seed, key, text)
+    scratch = Scratch(docs.sparkSession, "quality")
+    drawn = draw_examples(docs, labels, label, settings.max_examples, settings.seed, key, text)
+    examples = scratch.store(drawn)
+    model = _fit(examples, settings)
+    scratch.discard(examples)
+    return model
+
+
+def _fit(examples: DataFrame, settings: QualitySettings) -> QualityModel | ConstantModel:
     lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return ConstantModel(1.0 if lowest is None else float(lowest))
 
     words = WordVectors.learn(examples, settings.known_words, settings.dimensions, settings.seed)
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+    shared = examples.sparkSession.sparkContext.broadcast(words)
 
     def pool(texts: TextBlock) -> Columns:
         pooled = shared.value.pool(texts)

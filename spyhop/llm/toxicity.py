@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from spyhop.functions.chance import DEFAULT_SEED
 from spyhop.llm.folding import fold
 from spyhop.llm.learning import draw_examples, fit_logistic, sigmoid
+from spyhop.llm.minhash import smallest_ngrams
 from spyhop.llm.tasks import Columns, map_batches, with_text_columns
 from spyhop.llm.texts import TextBlock
+from spyhop.scratch import Scratch
 
 # English abuse to start from, by weight: unmistakable, usual, and often harmless.
 _STARTING_TERMS = {
@@ -42,6 +44,7 @@ EXCEPTIONS = (
 _PRIOR_WORDS = 100
 _STEM_LENGTHS = (3, 5, 7)
 _MAX_TERM_LENGTH = 40
+_FAMILY_NGRAM = 5
 
 
 @dataclass(frozen=True)
@@ -138,7 +141,26 @@ def fit_lexicon(
     Null and repeated labels are treated as in :func:`draw_examples`. Without examples of both
     classes the result is ``start``.
     """
-    examples = draw_examples(docs, labels, label, settings.max_examples, settings.seed, key, text)
+    scratch = Scratch(docs.sparkSession, "toxicity")
+    drawn = draw_examples(docs, labels, label, settings.max_examples, settings.seed, key, text)
+    examples = scratch.store(_without_near_copies(drawn))
+    lexicon = _fit(examples, start, settings)
+    scratch.discard(examples)
+    return lexicon
+
+
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Else every rare word of a much copied toxic text would look toxic."""
+    families = with_text_columns(
+        examples,
+        "bytes",
+        lambda texts: {"family": smallest_ngrams(texts, _FAMILY_NGRAM)},
+        "family long",
+    )
+    return families.groupBy("family", "label").agg(F.max("bytes").alias("bytes"))
+
+
+def _fit(examples: DataFrame, start: Lexicon, settings: LexiconSettings) -> Lexicon:
     (toxic_share,) = examples.agg(F.avg("label")).first()
     if toxic_share in (None, 0, 1):
         return start

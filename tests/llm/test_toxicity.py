@@ -7,7 +7,7 @@ import pytest
 from spyhop.llm.folding import fold
 from spyhop.llm.toxicity import Lexicon, fit_lexicon, score_toxicity
 from spyhop.operators.reshape import small_frame
-from tests.llm.corpus import ODD_TEXTS, block_of, documents, prose, rows_by, with_clashes
+from tests.llm.corpus import ODD_TEXTS, block_of, documents, edited, prose, rows_by, with_clashes
 
 
 def measure(text, lexicon=Lexicon()):
@@ -61,10 +61,13 @@ def test_a_learned_lexicon_finds_unseen_words_of_an_invented_language(spark):
         insults = [f"grxzk{prose(chance.random(), 1)}" for _ in range(3 * (number % 8 == 0))]
         return " ".join([prose(number, 60), *insults, prose(-number - 999, 40)])
 
-    docs = documents(spark, [text(number) for number in range(600)] + ODD_TEXTS)
-    known = [(number, int(number % 8 == 0)) for number in range(400)] + [(600, 0), (601, None)]
+    much_copied = f"{text(8)} harmless {prose(1000, 400)}"
+    copies = [edited(much_copied, seed, 1) for seed in range(12)]
+    docs = documents(spark, [*map(text, range(600)), *copies, *ODD_TEXTS])
+    known = [(number, int(number % 8 == 0)) for number in range(400)] + [(612, 0), (613, None)]
+    known += [(number, 1) for number in range(600, 612)]
     lexicon = fit_lexicon(docs, small_frame(spark, known, "doc_id long, toxic int"))
-    assert lexicon.weights["grxzk*"] > 0.9
+    assert lexicon.weights["grxzk*"] > 0.9 and "harmless" not in lexicon.weights
     unseen = rows_by(score_toxicity(docs, lexicon))[400:600]
     assert [row["score"] >= 0.7 for row in unseen] == [row["doc_id"] % 8 == 0 for row in unseen]
 
