@@ -96,9 +96,10 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
     """Add ``token_ids``, the ids of each whole text. Nothing is shuffled.
 
-    There are no special tokens. A null or empty text has no ids, and bytes that are not UTF-8
-    count as U+FFFD. Every row is encoded, repeated ones too. Other columns pass through, but for
-    one named ``token_ids``.
+    There are no special tokens, and of joins with one rank the leftmost comes first. A null or
+    empty text has no ids, a long one is never cut, and bytes that are not UTF-8 count as U+FFFD.
+    Every row is encoded, repeated ones too, and an empty table stays empty. Other columns pass
+    through, but for one named ``token_ids``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     return with_text_columns(

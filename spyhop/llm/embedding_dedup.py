@@ -55,8 +55,9 @@ def embedding_duplicates(
     own. Equal vectors always link and cost no comparison.
 
     A row links with nothing if its ``within`` value is null, or its vector is null, empty, zero or
-    has a null or non-finite component. Rows with one key count once: if they differ, the usable
-    one with the greatest hash. Rows without a key are left out. Other columns are ignored.
+    has a null or non-finite component. Rows with one key count once: if they differ, the usable one
+    with the greatest hash. Rows without a key are left out. Other columns are ignored, and no rows
+    give no components.
     """
     if not -1 <= threshold <= 1 or tile_rows < 1:
         raise ValueError("a cosine lies between -1 and 1, and a tile has at least one row")

@@ -84,10 +84,10 @@ def jaccard_join(
     Exact copies and twins cost no comparisons. Counting the links among m near copies that are
     neither takes m * m / 2 of them, spread over the tiles.
 
-    Words stand between ASCII white space and keep their case. A text of fewer than ``n`` words is
-    one n-gram, and one without words, or null, links with nothing. Rows with one key are one
-    document: if their texts differ, that with the greatest hash counts. Rows without a key are
-    left out. Other columns are ignored.
+    Words stand between ASCII white space and keep their case. A long text takes part with all its
+    n-grams, one of fewer than ``n`` words is one n-gram, and one without words, or null, links with
+    nothing. Rows with one key are one document: if their texts differ, that with the greatest hash
+    counts. Rows without a key are left out. Other columns are ignored, and no rows give no classes.
     """
     scratch = Scratch(docs.sparkSession, "jaccard")
     texts = docs.select(

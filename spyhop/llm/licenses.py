@@ -94,8 +94,9 @@ def scan_licenses(
     The new columns are ``n_words``, ``detections`` in text order (label, first and last word from
     0, confidence, and whether the rule is pinned) and ``score``, their highest confidence or 0.
 
-    A null or empty text has no words and no detections. Every row is scanned, repeated ones too.
-    Other columns pass through, unless a new column takes their name.
+    A null or empty text has no words and no detections; a long one is scanned to its end. Of rules
+    that tie, the earlier wins. Every row is scanned, repeated ones too, and an empty table stays
+    empty. Other columns pass through, unless a new column takes their name.
     """
     scanner = Scanner(standard_rules() if rules is None else rules)
     shared = docs.sparkSession.sparkContext.broadcast(scanner)

@@ -60,10 +60,11 @@ def plan_mix(
     The result has ``key``, ``source``, ``fingerprint``, ``n_rows``, ``size`` (words),
     ``source_size``, ``target``, ``copies`` and ``taken`` (words, repeats counted).
 
-    Rows equal in key, source and text are drawn together: they make one result row, and each of
-    the ``n_rows`` is taken ``copies`` times. Ties in size are broken by a hash of the key. A null
-    text has size 0; a null key or source is a value like any other. A source without words, or
-    without a positive weight, is not taken; of several weights the largest holds.
+    Rows equal in key, source and text are drawn together: they make one result row, and each of the
+    ``n_rows`` is taken ``copies`` times. Ties in size are broken by a hash of the key. A null or
+    empty text has size 0, and a long one is taken whole or not at all. A null key or source is a
+    value like any other. A source without words, or without a positive weight, is not taken; of
+    several weights the largest holds. Other columns are ignored, and no rows give no plan.
     """
     scratch = Scratch(docs.sparkSession, "mix")
     named = docs.select(

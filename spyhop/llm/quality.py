@@ -116,8 +116,9 @@ def score_quality(
 ) -> DataFrame:
     """Add ``score``, the chance of label 1, from each whole text alone. Nothing is shuffled.
 
-    A null or empty text pools to the zero vector and is scored like any other. Every row is
-    scored, and equal texts score alike. Other columns pass through, but for one named ``score``.
+    A null or empty text pools to the zero vector and is scored like any other; a long one is pooled
+    to its last word. Every row is scored, equal texts alike, and an empty table stays empty. Other
+    columns pass through, but for one named ``score``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_text_columns(

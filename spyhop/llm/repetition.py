@@ -57,8 +57,9 @@ def judge_repetition(
       lines or n-grams that repeat an earlier one, each character counted once;
     - ``failed_rules``, by name, and ``kept``, which is true if there are none.
 
-    A null or empty text has 0 in every measure and is too short. Every row is judged by itself,
-    repeated ones too. Other columns pass through, unless a new column takes their name.
+    A null or empty text has 0 in every measure and is too short; a long one is measured whole.
+    Every row is judged by itself, repeated ones too, and an empty table stays empty. A measure
+    exactly at its limit passes. Other columns pass through, unless a new column takes their name.
     """
     shares = ["line_coverage", *(f"ngram_coverage_{n}" for n in rules.max_ngram_coverage)]
     schema = ", ".join([f"{name} long" for name in _COUNTS] + [f"{name} double" for name in shares])

@@ -118,9 +118,10 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = Lexicon(), text: str = "t
     """Score each whole text, after :func:`fold`, by the lexicon. Nothing is shuffled.
 
     The new columns are the ``toxic_terms`` found, their ``density`` (summed weight per word) and
-    ``score``, the chance that the text is toxic. A null or empty text has no terms and the score
-    of any text without them. Every row is scored, and equal texts score alike. Other columns pass
-    through, unless a new column takes their name.
+    ``score``, the chance that the text is toxic. A null or empty text has no terms and the score of
+    any text without them; a long one is read to its end. Every row is scored, equal texts alike,
+    and an empty table stays empty. Other columns pass through, unless a new column takes their
+    name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(replace(lexicon))
     schema = "toxic_terms array<string>, density double, score double"

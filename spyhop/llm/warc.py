@@ -65,9 +65,10 @@ class WarcCollection:
 
         Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id
         gets a response and the others get revisits of it. Rows that tie for that id, repeated rows
-        among them, all get responses; a null id is the smallest. Null html is an empty payload.
-        Blanks and control characters in a record's URL are percent-encoded, and a null or empty
-        URL is read back as null. Other columns are ignored. No pages give an empty index.
+        among them, all get responses; a null id is the smallest. Null html is an empty payload, and
+        a long page is one record. Blanks and control characters in a record's URL are
+        percent-encoded, and a null or empty URL is read back as null. Other columns are ignored.
+        No pages give an empty index.
 
         Every task attempt writes archives under names of its own, and Spark commits the index rows
         of one attempt. So what a lost executor leaves behind is never read.
