@@ -1,7 +1,9 @@
 """From raw documents to token ids: filter, de-duplicate, mix and encode a training corpus.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and
-works on all that the stage before it kept. All but the last return the columns they were given.
+works on all that the stage before it kept. All but the last return the columns they were given,
+further ones unchanged whatever their names. Every stage reads long texts whole, takes a null in any
+column, and turns an empty table into an empty table.
 """
 
 from __future__ import annotations
