@@ -1,6 +1,7 @@
 """Dates, constants, concurrent jobs and the shared folder."""
 
 import time
+from contextlib import ExitStack
 from datetime import date
 from types import SimpleNamespace
 
@@ -8,8 +9,10 @@ import pytest
 
 from spyhop.concurrency import map_concurrently
 from spyhop.functions.quoting import literal
-from spyhop.periods import DateRange, RollingCalendar
-from spyhop.scratch import new_folder, shared_folder
+from spyhop.periods import DateRange, DateRanges, RollingCalendar
+from spyhop.scratch import Scratch, new_folder, shared_folder
+from spyhop.session import session_settings
+from spyhop.sources.files import exists
 
 
 @pytest.mark.parametrize(
@@ -67,3 +70,31 @@ def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_consecutive_months_become_one_range():
+    days = [date(2018, 1, 31), date(2017, 12, 5), date(2018, 3, 1), date(2018, 1, 1), date.max]
+    assert DateRanges.of_months(days).extended(1).ranges == (
+        DateRange(date(2017, 12, 1), date(2018, 2, 1)),
+        DateRange(date(2018, 3, 1), date(2018, 4, 1)),
+        DateRange(date(9999, 12, 1)),
+    )
+
+
+def test_scratch_deletes_only_the_tables_that_it_stored(spark):
+    own, other = Scratch(spark, "test"), Scratch(spark, "test")
+    first, second = own.store(spark.range(3)), own.store(spark.range(4))
+    with pytest.raises(KeyError):
+        other.discard(second)
+    files = first.inputFiles()
+    own.discard(first)
+    assert not any(exists(spark, file) for file in files) and second.count() == 4
+
+
+def test_overlapping_changes_of_a_setting_end_with_the_sessions_own_value(spark):
+    first, second = (session_settings(spark, {"spark.spyhop.test": value}) for value in "ab")
+    with ExitStack() as later:
+        with first:
+            later.enter_context(second)
+        assert spark.conf.get("spark.spyhop.test") == "b"
+    assert spark.conf.get("spark.spyhop.test", None) is None
