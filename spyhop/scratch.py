@@ -62,6 +62,7 @@ class Scratch:
         path = f"{self._folder}/{uuid.uuid4().hex[:12]}"
         with session_settings(self._spark, _DROP_SHUFFLES):
             frame.write.parquet(path, compression="zstd")
+        _release_finished_step(self._spark)
         table = self._spark.read.schema(frame.schema).parquet(path)
         self._paths[table] = path
         return table
@@ -73,8 +74,21 @@ class Scratch:
             system.delete(location, True)
 
 
+def _release_finished_step(spark: SparkSession) -> None:
+    """Spark frees a step's broadcasts only after a garbage collection in the session's own JVM.
+
+    On a cluster that JVM runs no tasks and rarely collects, so a job of many steps piles them up.
+    """
+    if not _is_local(spark.sparkContext.master):
+        spark._jvm.System.gc()
+
+
+def _is_local(master: str) -> bool:
+    return master == "local" or master.startswith("local[")
+
+
 def _temporary_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+    if not _is_local(master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     folder = tempfile.mkdtemp(prefix="spyhop-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
