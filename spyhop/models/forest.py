@@ -33,8 +33,8 @@ _CLASS_BINS = 32
 _AMOUNT_BINS = 128
 
 _TASK_ROWS = 250_000
-# A capped year of 36,000 users thus fills all the small tasks.
-_SMALL_TASK_ROWS = 4_500
+# A capped year of 36,000 users is thus fitted by four tasks.
+_SMALL_TASK_ROWS = 9_000
 _MAX_SMALL_TASKS = 8
 
 

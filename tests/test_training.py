@@ -254,12 +254,12 @@ class TestRollingRun:
     def test_a_month_equals_the_single_jobs_on_what_was_known_then(
         self, spark, large_dir, tmp_path
     ):
-        tables, settings = RawTables.in_folder(spark, large_dir), replace(QUICK, cohort_size=500)
+        tables, settings = RawTables.in_folder(spark, large_dir), QUICK
         known = tables["trades"].where("loaded_ts < TIMESTAMP_NTZ '2018-03-01'")
         calendar = RollingCalendar(self.MARCH, self.MARCH)
         signups = calendar.training_range(self.MARCH)
         single = train(changed(tables, trades=known), signups, None, settings)
-        assert single.examples.count() > 5000 and single.examples.rdd.getNumPartitions() > 1
+        assert single.examples.count() > 9000 and single.examples.rdd.getNumPartitions() > 1
         march = DateRange.month_of(self.MARCH)
         expected = scoring.score(tables, single.model, march, run_date=RUN_DATE).records
 
