@@ -5,8 +5,9 @@ h bytes. Sorting the pairs ``(rank[p], rank[p + h])`` and ranking them anew doub
 whose rank is its own drops out, and the steps end when none is left or h reaches the length.
 
 One row per position would be dozens of times the size of the text. But along a copied passage,
-consecutive positions have consecutive ranks. So a row ``(address, count, rank)`` holds a run: the
-``count`` positions from ``address`` have the ranks from ``rank`` upwards. Ranks are therefore
+consecutive positions have consecutive ranks, and periodic text has the same ranks over and over. So
+a row ``(places, skip, count, rank)`` holds a run and its repeats in one region: ``skip`` bytes
+after each of ``places``, ``count`` positions have the ranks from ``rank`` upwards. Ranks are thus
 equal exactly where the bytes are, but not in the bytes' alphabetical order.
 
 Addresses and ranks are both a base, which is a multiple of ``span``, plus an offset below ``span``.
@@ -15,7 +16,7 @@ Work is grouped by base, so no group grows with the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -40,6 +41,7 @@ from spyhop.scratch import Scratch
 
 _PARTITION_BITS = 21
 _SEGMENT_BLOCK_BYTES = 2**22
+_RUNS_AT_ONCE = 2**17
 
 
 def new_base(span: int) -> Column:
@@ -64,28 +66,42 @@ def repeated_positions(
     while known < length:
         offset = min(known, length - known)
         known += offset
-        pairs = scratch.store(_rank_pairs(ranks, span, offset, length - known + 1))
+        pair_up = partial(_pair_up, span=span, offset=offset, min_count=length - known + 1)
+        schema = "places array<long>, count int, rank long, distance long"
+        pairs = scratch.store(_map_runs(ranks, span, pair_up, schema))
         scratch.discard(*sources)
         if pairs.isEmpty():
-            return pairs.select("address", "count")
+            return pairs.selectExpr("places[0] AS address", "count")
         ranks, sources = _rerank(pairs, span, scratch)
-    return ranks.select("address", "count")
+    return _map_runs(ranks, span, _join_up, "address long, count int")
 
 
-def _rank_pairs(ranks: DataFrame, span: int, offset: int, min_count: int) -> DataFrame:
-    """Runs of positions with their ``rank``, and the ``distance`` to the rank ``offset`` on."""
-    return map_groups(
-        ranks.withColumn("region", F.expr(f"address DIV {span}")),
-        ["region"],
-        partial(_pair_up, offset=offset, min_count=min_count),
-        "address long, count int, rank long, distance long",
-        order=["address"],
-    )
+def _map_runs(ranks: DataFrame, span: int, step: Callable[..., Columns], schema: str) -> DataFrame:
+    """Apply ``step`` to the starts, ends and ranks of whole regions' runs, in order of address."""
+
+    def transform(batch: pa.RecordBatch) -> Iterator[Columns]:
+        skips, counts, first_ranks = numbers(batch, "skip", "count", "rank")
+        rows = np.repeat(np.arange(len(batch)), batch["places"].value_lengths().to_numpy())
+        starts = batch["places"].flatten().to_numpy() + skips[rows]
+        rows, starts = rows[np.argsort(starts)], np.sort(starts)
+        cuts = np.searchsorted(starts, starts[_RUNS_AT_ONCE::_RUNS_AT_ONCE] // span * span)
+        for own, addresses in zip(np.split(rows, cuts), np.split(starts, cuts)):
+            yield step(addresses, addresses + counts[own], first_ranks[own])
 
+    by_region = ranks.withColumn("region", F.expr(f"places[0] DIV {span}"))
+    return map_groups(by_region, ["region"], transform, schema)
 
-def _pair_up(runs: pa.RecordBatch, offset: int, min_count: int) -> Iterator[Columns]:
-    addresses, counts, ranks = numbers(runs, "address", "count", "rank")
-    ends, lifts = addresses + counts, ranks - addresses
+
+def _pair_up(
+    addresses: np.ndarray,
+    ends: np.ndarray,
+    ranks: np.ndarray,
+    span: int,
+    offset: int,
+    min_count: int,
+) -> Columns:
+    """Runs of positions with their ``rank``, and the ``distance`` to the rank ``offset`` on."""
+    lifts = ranks - addresses
     opens = changes(lifts) | (addresses != np.roll(ends, 1))
     addresses, ends, lifts = addresses[opens], ends[np.roll(opens, -1)], lifts[opens]
     here, ahead, starts, stops = intersect_intervals(
@@ -94,12 +110,18 @@ def _pair_up(runs: pa.RecordBatch, offset: int, min_count: int) -> Iterator[Colu
     # A repeat of the full length leaves at least min_count neighbouring positions in the running.
     firsts, lasts = merge_intervals(starts, stops)
     promising = (lasts - firsts >= min_count)[np.searchsorted(firsts, starts, "right") - 1]
-    yield {
-        "address": starts[promising],
-        "count": (stops - starts)[promising],
-        "rank": (starts + lifts[here])[promising],
-        "distance": (lifts[ahead] - lifts[here] + offset)[promising],
-    }
+
+    distances = lifts[ahead] - lifts[here] + offset
+    runs = np.stack([stops - starts, starts + lifts[here], distances, starts // span])[:, promising]
+    order = np.lexsort(runs)
+    distinct = np.flatnonzero(np.any([changes(values[order]) for values in runs], axis=0))
+    places = pa.ListArray.from_arrays(np.append(distinct, len(order)), starts[promising][order])
+    return {"places": places, **dict(zip(("count", "rank", "distance"), runs[:, order[distinct]]))}
+
+
+def _join_up(addresses: np.ndarray, ends: np.ndarray, _: np.ndarray) -> Columns:
+    starts, stops = merge_intervals(addresses, ends)
+    return {"address": starts, "count": stops - starts}
 
 
 def _rerank(pairs: DataFrame, span: int, scratch: Scratch) -> tuple[DataFrame, list[DataFrame]]:
@@ -112,14 +134,15 @@ def _rerank(pairs: DataFrame, span: int, scratch: Scratch) -> tuple[DataFrame, l
     line = ["rank_base", "distance"]
     first = F.col("rank") % span
     placed = pairs.select(
-        "address",
+        "places",
         "distance",
         (F.col("rank") - first).alias("rank_base"),
         first.alias("first"),
         (first + F.col("count")).alias("stop"),
     )
     steps = (
-        placed.select(*line, F.expr("stack(2, first, 1, stop, -1) AS (at, step)"))
+        placed.withColumn("n", F.size("places"))
+        .select(*line, F.expr("stack(2, first, n, stop, -n) AS (at, step)"))
         .groupBy(*line, "at")
         .agg(F.sum("step").alias("step"))
     )
@@ -138,7 +161,8 @@ def _rerank(pairs: DataFrame, span: int, scratch: Scratch) -> tuple[DataFrame, l
         placed.join(ties, line)
         .where(start < stop)
         .select(
-            (F.col("address") + start - F.col("first")).alias("address"),
+            "places",
+            (start - F.col("first")).alias("skip"),
             (stop - start).alias("count"),
             (F.col("new_base") + start).alias("rank"),
         )
@@ -158,7 +182,8 @@ def _seed_ranks(
         map_batches(
             regions.select("base", "bytes"),
             partial(_cut_segments, length=length),
-            "bucket long, segment long, bytes binary, has_copies boolean, copies array<long>",
+            "bucket long, segment long, bytes binary, has_copies boolean, "
+            "copies array<array<long>>",
         )
     )
     crowded = scratch.store(sampled_hot_keys(segments, "bucket").select("bucket"))
@@ -172,12 +197,8 @@ def _seed_ranks(
         )
 
     copied = segments.where("has_copies").select("segment", "copies")
-    places = F.coalesce(F.array_append("copies", F.col("segment")), F.array("segment"))
-    ranks = (
-        ranked.join(copied, "segment", "left")
-        .select(F.explode(places).alias("place"), "skip", "count", "rank")
-        .select((F.col("place") + F.col("skip")).alias("address"), "count", "rank")
-    )
+    places = F.explode(F.coalesce("copies", F.array(F.array("segment")))).alias("places")
+    ranks = ranked.join(copied, "segment", "left").select(places, "skip", "count", "rank")
     return ranks, [segments, crowded]
 
 
@@ -194,15 +215,18 @@ def _cut_segments(regions: pa.RecordBatch, length: int) -> Iterator[Columns]:
         segments = TextBlock(data, running_sum(sizes)).to_arrow()
 
         kinds, firsts = first_occurrences(segments)
-        n_copies = np.bincount(kinds) - 1
-        later = np.delete(np.arange(len(kinds)), firsts)
-        copies = addresses[later[np.argsort(kinds[later], kind="stable")]]
+        has_copies = np.bincount(kinds) > 1
+        copies = np.flatnonzero(has_copies[kinds])
+        copies = copies[np.argsort(kinds[copies], kind="stable")]
+        opens = np.flatnonzero(changes(kinds[copies]) | changes(runs.rows[copies]))
+        by_region = pa.ListArray.from_arrays(np.append(opens, len(copies)), addresses[copies])
+        bounds = np.searchsorted(kinds[copies[opens]], np.arange(len(firsts) + 1))
         yield {
             "bucket": runs.fingerprints[firsts],
             "segment": addresses[firsts],
             "bytes": segments.take(firsts),
-            "has_copies": n_copies > 0,
-            "copies": pa.ListArray.from_arrays(running_sum(n_copies), copies),
+            "has_copies": has_copies,
+            "copies": pa.ListArray.from_arrays(bounds, by_region),
         }
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spyhop.llm.arrays import expand, merge_intervals, running_sum
+from spyhop.llm.arrays import changes, expand, merge_intervals, running_sum
 from spyhop.llm.minimizers import minimizer_runs
 from spyhop.llm.prefix_doubling import new_base, repeated_positions
 from spyhop.llm.tasks import Columns, map_batches, spare_name, utf8, with_computed_columns
@@ -48,9 +48,10 @@ def remove_repeats(
     ``seed_length`` bytes decides on all the rest. Neither hashes nor ``seed_length`` change the
     result.
 
-    A null text counts as empty. Every row is a text of its own: repeated rows repeat each other,
-    and a key may be null or shared, since it only spreads equal texts over tasks. Other columns
-    pass through, unless a new column takes their name.
+    A null text counts as empty, a long one is searched whole, and an empty table stays empty. Every
+    row is a text of its own: repeated rows repeat each other, and a key may be null or shared,
+    since it only spreads equal texts over tasks. Other columns pass through, unless a new column
+    takes their name.
     """
     if not 0 < min_length <= 2**14 or seed_length < 1:
         raise ValueError("min_length lies between 1 and 16384, and seed_length is positive")
@@ -106,11 +107,14 @@ def _fingerprint(texts: pa.RecordBatch, length: int) -> Iterator[Columns]:
     docs = texts["doc"]
     for block in TextBlock.of(texts["bytes"]).split(2**20):
         runs = minimizer_runs(block, length, length - length // 3)
+        # Periodic text has the same minimizer over and over; two rows show that it repeats.
+        is_new = changes(runs.fingerprints) | changes(runs.rows)
+        kept = np.flatnonzero(is_new | np.roll(is_new, 1))
         yield {
-            "doc": docs.take(runs.rows),
-            "start": runs.starts - block.offsets[runs.rows],
-            "count": runs.counts,
-            "fingerprint": runs.fingerprints,
+            "doc": docs.take(runs.rows[kept]),
+            "start": (runs.starts - block.offsets[runs.rows])[kept],
+            "count": np.add.reduceat(runs.counts, kept),
+            "fingerprint": runs.fingerprints[kept],
         }
         docs = docs[len(block) :]
 
@@ -166,7 +170,7 @@ def _widened(
 
 
 def _collect_spans(start: Column, stop: Column) -> Column:
-    """A text's distinct spans; it cannot have more of them than it has bytes."""
+    """A text's distinct spans, which take less room than the text itself."""
     return F.collect_set(start.cast("long") * _HALF + stop).alias("spans")
 
 

@@ -50,7 +50,7 @@ def corpus():
         *(edited(prose(3, 400), seed, 3) for seed in range(15)),
         *(prose(4, 200)[:300], prose(4, 200)[300:600], prose(4, 200)),
         *("a" * 400, "b" * 401, "ha " * 300 + "ho " * 100, prose(5, 90) + "|" + prose(5, 90)),
-        *(long_text, edited(long_text, 1, 4)),
+        *(long_text, edited(long_text, 1, 4), f"<{'=' * 100_000}>"),
     ]
 
 
