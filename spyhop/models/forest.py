@@ -14,15 +14,15 @@ from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
     RandomForestClassificationModel,
-    RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spyhop.functions.chance import DEFAULT_SEED
 from spyhop.functions.quoting import identifier
+from spyhop.models.estimators import ForestClassifier, ForestRegressor
 from spyhop.models.problems import Problem
 from spyhop.scratch import materialize
 
@@ -168,16 +168,14 @@ def fit_forest(
 
 def _estimator(
     problem: Problem, settings: ForestSettings
-) -> RandomForestClassifier | RandomForestRegressor | GBTClassifier:
+) -> ForestClassifier | ForestRegressor | GBTClassifier:
     strategy = settings.features_per_split
     if not problem.class_names:
-        return RandomForestRegressor(
+        return ForestRegressor(
             numTrees=settings.trees, featureSubsetStrategy=strategy or "all", predictionCol=_RESULT
         )
     if settings.learning_rate is None:
-        trees = RandomForestClassifier(
-            numTrees=settings.trees, featureSubsetStrategy=strategy or "sqrt"
-        )
+        trees = ForestClassifier(numTrees=settings.trees, featureSubsetStrategy=strategy or "sqrt")
     else:
         trees = GBTClassifier(
             maxIter=settings.trees,

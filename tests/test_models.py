@@ -61,6 +61,13 @@ def test_the_signal_ranks_first_and_predicts_unseen_rows(spark, problem, quality
     assert quality(unseen.label, unseen.prediction) > 0.95
 
 
+@pytest.mark.parametrize("problem", [Problem.BINARY, Problem.REGRESSION])
+def test_a_fit_leaves_its_trees_in_the_jvm_until_they_are_asked_for(examples, problem):
+    model = fit_forest(examples, INPUTS, problem, SMALL).model
+    assert "trees" not in vars(model)
+    assert sum(tree.numNodes for tree in model.trees) == model.totalNumNodes > SMALL.trees
+
+
 def test_the_forest_does_not_depend_on_how_rows_were_divided(spark):
     rows = planted(spark, ids=(0, 6000))
     first, second = (
