@@ -5,9 +5,11 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from spyhop.llm.suffix_dedup import remove_repeats
 from spyhop.operators.reshape import small_frame
+from spyhop.scratch import Scratch
 from tests.helpers import run_side_by_side
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, rows_by, with_clashes
 
@@ -99,3 +101,12 @@ def test_whole_characters_leave_valid_text(spark):
     docs = documents(spark, ["1é shared part è2", "3ũ shared part ê4"])
     kept = [row["kept_bytes"] for row in rows_by(remove_repeats(docs, 8, whole_characters=True))]
     assert kept == [b"12", b"34"]
+
+
+def test_texts_without_repeats_are_not_shuffled(spark, as_if_large):
+    texts = [*(prose(seed, 150) for seed in range(60)), prose(0, 150)]
+    docs = Scratch(spark, "texts").store(documents(spark, texts).coalesce(1))
+    result = remove_repeats(docs).withColumn("place", F.monotonically_increasing_id())
+    rows = result.toArrow().sort_by("place").to_pylist()
+    assert [row["text"] for row in rows if not row["n_removed"]] == texts[1:-1]
+    assert_exact(rows, 400)
