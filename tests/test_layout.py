@@ -56,3 +56,8 @@ def assert_spread_and_right(spark, name, data_dir):
 
 def test_daily_totals_stay_spread_out(spark, tiny_dir):
     assert_spread_and_right(spark, "daily_transactions", tiny_dir)
+
+
+@pytest.mark.parametrize("name", ["trade_aggregates", "calendar_activity_features"])
+def test_aggregates_meet_their_parents_in_many_tasks(spark, tiny_dir, name):
+    assert_spread_and_right(spark, name, tiny_dir)
