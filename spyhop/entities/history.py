@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spyhop.entities.population import Population
 from spyhop.functions.numbers import or_zero, ratio, variance
+from spyhop.operators.layout import spread, task_count
 from spyhop.scratch import materialize
 
 _SUMMED = ("trades", "fee", "real", "amounts", "amount", "instruments", "events", "screens")
@@ -47,16 +48,17 @@ def features_at_cutoffs(cutoffs: DataFrame, trades: DataFrame, events: DataFrame
         _first_seen(known_events, "screen", "screens"),
     ):
         days = days.unionByName(news, allowMissingColumns=True)
+    days = spread(days, "user_id", task_count(days))
 
     so_far = Window.partitionBy("user_id").orderBy("day")
     totals = days.select("*", *[F.sum(name).over(so_far).alias(f"all_{name}") for name in _SUMMED])
     highest, lowest = F.max("highest").over(so_far), F.min("lowest").over(so_far)
-    spread = F.sqrt(ratio(F.sum(_added_squares()).over(so_far), F.col("all_amounts")))
+    deviation = F.sqrt(ratio(F.sum(_added_squares()).over(so_far), F.col("all_amounts")))
     figures = {
         "trade_count": F.col("all_trades"),
         "sum_fee": F.col("all_fee").cast("double"),
         "mean_amount": ratio(F.col("all_amount").cast("double"), F.col("all_amounts")),
-        "std_amount": F.when(highest > lowest, spread),
+        "std_amount": F.when(highest > lowest, deviation),
         "max_amount": highest.cast("double"),
         "min_amount": lowest.cast("double"),
         "percent_true_is_real": ratio(F.col("all_real"), F.col("all_trades")),

@@ -61,3 +61,7 @@ def test_daily_totals_stay_spread_out(spark, tiny_dir):
 @pytest.mark.parametrize("name", ["trade_aggregates", "calendar_activity_features"])
 def test_aggregates_meet_their_parents_in_many_tasks(spark, tiny_dir, name):
     assert_spread_and_right(spark, name, tiny_dir)
+
+
+def test_running_totals_at_cutoffs_take_many_tasks(spark, tiny_dir):
+    assert_spread_and_right(spark, "point_in_time_features", tiny_dir)
