@@ -2,11 +2,14 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from spyhop.llm.prefix_doubling import _cut_segments
 from spyhop.llm.suffix_dedup import remove_repeats
 from spyhop.operators.reshape import small_frame
 from spyhop.scratch import Scratch
@@ -110,3 +113,16 @@ def test_texts_without_repeats_are_not_shuffled(spark, as_if_large):
     rows = result.toArrow().sort_by("place").to_pylist()
     assert [row["text"] for row in rows if not row["n_removed"]] == texts[1:-1]
     assert_exact(rows, 400)
+
+
+def test_periodic_text_is_cut_into_segments_in_little_memory():
+    # The regions are made up for this test; every position in them starts a segment.
+    regions = pa.record_batch({"base": range(0, 2**21, 2**13), "bytes": [b"a" * 8_000] * 2**8})
+    tracemalloc.start()
+    try:
+        places = sum(len(part["copies"].flatten().flatten()) for part in _cut_segments(regions, 50))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert places == 2**8 * (8_000 - 49)
+    assert peak < 200 * 2**20
