@@ -16,6 +16,7 @@ from spyhop.features.encoding import filled_matrix
 from spyhop.features.primitives import MAX, MEAN, NUM_UNIQUE, SUM
 from spyhop.features.synthesis import synthesize
 from spyhop.functions.numbers import or_zero
+from spyhop.operators.skew import aggregate_children
 
 # Every aggregate of the single trades, and a short list that leads most models.
 TRADE_FEATURES = (
@@ -81,13 +82,9 @@ def activity_by_window_length(population: Population, trades: DataFrame, weeks:
     Trades are read once, for the longest window, and no trade is repeated for the others.
     """
     windows = F.array(*[F.struct(*activity_features(7 * week)) for week in range(1, weeks + 1)])
-    activity = (
-        observed_trades(replace(population, observed_days=7 * weeks), trades)
-        .groupBy("user_id")
-        .agg(windows.alias("windows"))
-    )
+    observed = observed_trades(replace(population, observed_days=7 * weeks), trades)
     return (
-        population.users.join(activity, "user_id", "left")
+        population.users_with(aggregate_children(observed, "user_id", [windows.alias("windows")]))
         .withColumn("window_weeks", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
         .withColumn("window", F.element_at("windows", F.col("window_weeks")))
         .select("user_id", "window_weeks", "window.*")

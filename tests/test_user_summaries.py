@@ -3,6 +3,7 @@
 import pytest
 
 from spyhop.entities.population import Population
+from spyhop.entities.profiles import activity_by_window_length
 from spyhop.entities.users import DETAILS, user_table
 from spyhop.operators.layout import task_count
 from spyhop.scratch import Scratch, materialize
@@ -10,6 +11,8 @@ from spyhop.session import session_settings
 from tests.helpers import assert_same_rows
 from tests.test_layout import TINY_TASKS
 
+ROWS_OF_USER = "CASE WHEN user_id = 0 THEN 2004L WHEN user_id < 1000 THEN 4L ELSE 0L END"
+
 
 @pytest.fixture
 def population(spark, as_if_large):
@@ -37,6 +40,12 @@ def assert_spread_and_equal(result, activity, expected):
     assert_same_rows(result.select(expected.columns), expected)
 
 
+def test_activity_by_window_length_is_joined_in_many_tasks(population, activity):
+    weeks = population.users.selectExpr("user_id", "explode(array(1, 2)) window_weeks")
+    expected = weeks.selectExpr("*", f"if(window_weeks = 2, {ROWS_OF_USER}, 0) trade_count")
+    assert_spread_and_equal(activity_by_window_length(population, activity, 2), activity, expected)
+
+
 def test_the_user_table_is_joined_in_many_tasks(population, activity):
     deposits = activity.selectExpr(
         "*", "trade_id deposit_id", "'settled' pay_status", "'card' pay_method"
