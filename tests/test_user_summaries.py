@@ -2,6 +2,7 @@
 
 import pytest
 
+from spyhop.entities.labels import labels_to_date
 from spyhop.entities.population import Population
 from spyhop.entities.profiles import activity_by_window_length
 from spyhop.entities.users import DETAILS, user_table
@@ -57,3 +58,8 @@ def test_the_user_table_is_joined_in_many_tasks(population, activity):
         "user_id < 1000 reached_tutorial_done",
     )
     assert_spread_and_equal(user_table(population, deposits, events), activity, expected)
+
+
+def test_labels_are_joined_in_many_tasks(population, activity):
+    expected = population.users.selectExpr("user_id", f"double({ROWS_OF_USER}) reg_label")
+    assert_spread_and_equal(labels_to_date(population, activity), activity, expected)
