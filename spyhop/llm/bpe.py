@@ -93,22 +93,26 @@ class Vocabulary:
         return {name: value for name, value in vars(self).items() if name != "_merge"}
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", packed: bool = False
+) -> DataFrame:
     """Add ``token_ids``, the ids of each whole text. Nothing is shuffled.
 
     There are no special tokens, and of joins with one rank the leftmost comes first. A null or
     empty text has no ids, a long one is never cut, and bytes that are not UTF-8 count as U+FFFD.
     Every row is encoded, repeated ones too, and an empty table stays empty. Other columns pass
-    through, but for one named ``token_ids``.
+    through, unless a new column takes their name.
+
+    With ``packed``, the binary ``packed_ids`` also holds the ids, as little-endian 32-bit words.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    return with_text_columns(
-        docs,
-        F.make_valid_utf8(text),
-        lambda texts: {"token_ids": shared.value.encode(texts)},
-        "token_ids array<int>",
-        _ENCODING_BLOCK_BYTES,
-    )
+
+    def compute(texts: TextBlock) -> Columns:
+        ids = shared.value.encode(texts)
+        return {"token_ids": ids, "packed_ids": _pack(ids)} if packed else {"token_ids": ids}
+
+    schema = "token_ids array<int>, packed_ids binary" if packed else "token_ids array<int>"
+    return with_text_columns(docs, F.make_valid_utf8(text), compute, schema, _ENCODING_BLOCK_BYTES)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> DataFrame:
@@ -139,6 +143,12 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> D
     return with_text_columns(docs, valid, there_and_back, schema, _ENCODING_BLOCK_BYTES)
 
 
+def _pack(ids: pa.Array) -> pa.Array:
+    words = ids.flatten().to_numpy().astype("<u4")
+    bounds = running_sum(ids.value_lengths().to_numpy())
+    return TextBlock(words.view(np.uint8), bounds * words.itemsize).to_arrow()
+
+
 def _hashes(pieces: pa.Array) -> np.ndarray:
     block = TextBlock.of(pieces)
     return hash_slices(block.data, block.offsets[:-1], block.offsets[1:])

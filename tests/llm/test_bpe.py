@@ -3,6 +3,7 @@
 import base64
 import os
 import pickle
+import struct
 import sys
 import unicodedata
 from pathlib import Path
@@ -16,7 +17,7 @@ from hypothesis import strategies as st
 
 from spyhop.llm import bpe
 from spyhop.llm.pretokens import STANDARD_PATTERN, pretokens
-from spyhop.llm.queries import RANK_FILE, standard_vocabulary
+from spyhop.llm.queries import RANK_FILE, bpe_round_trip, standard_vocabulary, token_digests
 from tests.helpers import plan_of
 from tests.llm.corpus import ODD_TEXTS, block_of, documents, prose, rows_by, with_clashes
 
@@ -83,6 +84,32 @@ def test_odd_long_and_repeated_rows_go_there_and_back(spark, vocabulary, expecte
     assert rows_by(in_one_pass) == rows and "Exchange" not in plan_of(in_one_pass)
 
 
+def test_packed_ids_are_digested_without_another_python_worker(spark, vocabulary, expected_ids):
+    texts = [*ODD_TEXTS, prose(1, 500)]
+    encoded = bpe.encode(documents(spark, texts), vocabulary, packed=True)
+    lists = [expected_ids(text or "") for text in texts]
+    packed = [struct.pack(f"<{len(ids)}I", *ids) for ids in lists]
+    assert [row["packed_ids"] for row in rows_by(encoded)] == packed
+    assert plan_of(token_digests(bpe.decode(encoded, vocabulary))).count(") ArrowEvalPython") == 2
+
+
+def test_the_round_trip_of_a_large_file_takes_small_batches(spark, tmp_path, monkeypatch):
+    docs = spark.range(2_500, numPartitions=1).selectExpr("id doc_id", "repeat('ab ', 1500) text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    with_computed_columns = bpe.with_computed_columns
+
+    def with_checked_batches(frame, argument, compute, schema):
+        def checked(batch):
+            if batch.nbytes > 2**22:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            return compute(batch)
+
+        return with_computed_columns(frame, argument, checked, schema)
+
+    monkeypatch.setattr(bpe, "with_computed_columns", with_checked_batches)
+    assert bpe_round_trip(spark, str(tmp_path)).toArrow().num_rows == 2_500
+
+
 def test_broken_utf8_null_lists_and_empty_tables(spark, vocabulary):
     broken = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
     assert bpe.round_trip(broken, vocabulary).select("decoded").first()[0] == "a�b".encode()
