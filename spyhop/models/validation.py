@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -23,6 +24,9 @@ from spyhop.operators.reshape import small_frame, union_all
 from spyhop.operators.sampling import FOLDS, assign_folds
 from spyhop.scratch import materialize
 
+# So many tasks per core keep a cluster busy while one fit waits for its slowest task.
+_TASKS_PER_CORE = 3
+
 
 def cross_predict(
     examples: DataFrame,
@@ -35,7 +39,8 @@ def cross_predict(
     """Each user's ``fold``, ``label`` and the ``prediction`` of a forest fitted on the other folds.
 
     Classes are dealt evenly over the folds. Every figure comes from these predictions, so there is
-    one fit per fold, and the fits run side by side. Materialize the examples first.
+    one fit per fold. Each fit caches its own copy of the rows, so only as many run side by side as
+    it takes to keep the cores busy. Materialize the examples first.
     """
     strata = ["label"] if problem.class_names else []
     dealt = assign_folds(packed(examples, inputs, [key]), key, strata, folds, settings.seed)
@@ -50,7 +55,10 @@ def cross_predict(
         # Stored fold by fold, or every task of their union would carry all the forests.
         return materialize(predicted.select(key, "fold", "label", "prediction"))
 
-    return union_all(map_concurrently(examples.sparkSession, predict_fold, range(1, folds + 1)))
+    spark = examples.sparkSession
+    tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    at_once = min(math.ceil(tasks / max(dealt.rdd.getNumPartitions(), 1)), PARALLEL_JOBS)
+    return union_all(map_concurrently(spark, predict_fold, range(1, folds + 1), at_once))
 
 
 def binary_fold_figures(predictions: DataFrame, folds: int = FOLDS) -> DataFrame:
