@@ -88,7 +88,9 @@ def out_of_bag_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labels(tables: RawTables, population: Population, problem: Problem) -> DataFrame:
-    return labels_to_date(population, tables["trades"]).select("user_id", problem.target())
+    """Stored apart, or one task would hold its users' trades for both features and labels."""
+    labels = labels_to_date(population, tables["trades"])
+    return materialize(labels.select("user_id", problem.target()))
 
 
 def _trade_examples(tables: RawTables, problem: Problem) -> DataFrame:
