@@ -24,6 +24,7 @@ SELECT
     n_bytes,
     (n_bytes - sum(stop - first))::BIGINT AS n_removed,
     count(*) FILTER (is_repeat) AS n_spans,
-    sha256(unhex(string_agg(hex(bytes[first + 1 : stop]), '' ORDER BY first))) AS kept_sha256
+    sha256(unhex(string_agg(hex(bytes[first + 1 : stop]), '' ORDER BY first))) AS kept_sha256,
+    bool_or(is_repeat) AS has_repeats
 FROM gaps JOIN texts USING (doc_id)
 GROUP BY doc_id, n_bytes

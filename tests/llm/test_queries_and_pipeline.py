@@ -12,7 +12,7 @@ import corpus_pipeline
 from spyhop.llm import queries
 from spyhop.operators.reshape import small_frame
 from tests.helpers import assert_same_rows, run_side_by_side
-from tests.llm.corpus import ODD_TEXTS, block_of, edited, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, block_of, documents, edited, prose, with_clashes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -147,3 +147,17 @@ def test_the_pipeline_encodes_what_all_stages_kept(stage_results):
     assert not any(b"%%%" in text or prose(999, 90).encode() in text for text in texts)
     assert not {260, 261} & set(found["doc_id"].to_pylist())
     assert (nothing.num_rows, nothing.schema.names) == (0, found.schema.names)
+
+
+def test_a_document_is_marked_by_what_it_loses_and_not_by_its_length(spark, tmp_path):
+    # Made-up texts: one pair shares exactly 400 bytes, another one byte fewer.
+    enough, too_few, twice = (
+        hashlib.shake_128(seed).hexdigest(200)[:size]
+        for seed, size in [(b"a", 400), (b"b", 399), (b"c", 400)]
+    )
+    texts = [f"({enough})", f"[{enough}]", f"{twice} {twice}", f"({too_few})", f"[{too_few}]"]
+    texts += [prose(1, 2_000), "", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.repeated_passages(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.n_removed for row in rows] == [400, 400, 800, 0, 0, 0, 0, 0]
+    assert [row.has_repeats for row in rows] == [True] * 3 + [False] * 5
