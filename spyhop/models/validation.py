@@ -55,9 +55,7 @@ def cross_predict(
         # Stored fold by fold, or every task of their union would carry all the forests.
         return materialize(predicted.select(key, "fold", "label", "prediction"))
 
-    spark = examples.sparkSession
-    tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    at_once = min(math.ceil(tasks / max(dealt.rdd.getNumPartitions(), 1)), PARALLEL_JOBS)
+    spark, at_once = examples.sparkSession, _fits_at_once(dealt)
     return union_all(map_concurrently(spark, predict_fold, range(1, folds + 1), at_once))
 
 
@@ -86,8 +84,8 @@ def out_of_bag_predict(
 
     MLlib does not tell which rows a tree drew. So each tree is fitted by itself, on a bootstrap
     sample that follows from the user's key, and all trees then score the rows in one pass without
-    a shuffle. The fits share one cached copy of the rows, and as many run at once as the cluster
-    has room for. Materialize the examples first.
+    a shuffle. The fits read one cached copy of the rows, but each also caches its own sample, so
+    only as many run at once as it takes to keep the cores busy. Materialize the examples first.
     """
     counts = [bootstrap_count(settings.seed, f"bag {n}", key) for n in range(settings.trees)]
     rows, *sample_sizes = examples.agg(F.count("*"), *map(F.sum, counts)).first()
@@ -102,7 +100,7 @@ def out_of_bag_predict(
     room = spark.sparkContext.defaultParallelism // max(examples.rdd.getNumPartitions(), 1)
     examples.persist().count()
     try:
-        trees = map_concurrently(spark, fit_tree, numbers, max(room, PARALLEL_JOBS))
+        trees = map_concurrently(spark, fit_tree, numbers, max(room, _fits_at_once(examples)))
     finally:
         examples.unpersist()
 
@@ -123,6 +121,12 @@ def out_of_bag_predict(
     )
 
 
+def _fits_at_once(examples: DataFrame) -> int:
+    """How many fits on the arranged ``examples`` keep the cores busy: the larger, the fewer."""
+    tasks = _TASKS_PER_CORE * examples.sparkSession.sparkContext.defaultParallelism
+    return min(math.ceil(tasks / max(examples.rdd.getNumPartitions(), 1)), PARALLEL_JOBS)
+
+
 def _with_fold_summary(folds: DataFrame, figures: Sequence[str]) -> DataFrame:
     summary = {
         f"{figure}_{name}": statistic(F.col(figure))
